@@ -14,9 +14,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from currant.plans import detail, marts, reports, staging
+from currant.plans import audits, detail, history, insights, marts, reports, staging
 from currant.plans.common import following_run
-from currant.sources.intake import Intake
+from currant.sources.intake import INTAKE_TABLES, Intake
 
 TREND_GRAIN = "week"
 
@@ -253,3 +253,137 @@ def metrics_by_academic_year(spark, intake_dir):
 def description_coverage(spark, intake_dir):
     layers = Layers(spark, intake_dir)
     return reports.description_coverage(layers.plans, layers.intake.plan_descriptions)
+
+
+# -- histories and change feeds ----------------------------------------------
+
+def plan_version_history(spark, intake_dir):
+    return history.plan_version_history(Intake(spark, intake_dir).plan_fetches)
+
+
+def wp_status_history(spark, intake_dir):
+    return history.wp_status_history(Intake(spark, intake_dir).plan_fetches)
+
+
+def editor_history(spark, intake_dir):
+    return history.editor_history(Intake(spark, intake_dir).unit_fetches)
+
+
+def status_transitions(spark, intake_dir):
+    return history.status_transitions(Intake(spark, intake_dir).plan_fetches)
+
+
+def plan_program_changes(spark, intake_dir):
+    return history.plan_program_changes(Intake(spark, intake_dir).plan_fetches)
+
+
+def unit_program_changes(spark, intake_dir):
+    return history.unit_program_changes(Intake(spark, intake_dir).unit_fetches)
+
+
+# -- audits -------------------------------------------------------------------
+
+def duplicate_landings(spark, intake_dir):
+    intake = Intake(spark, intake_dir)
+    return audits.duplicate_landings({name: getattr(intake, name) for name in INTAKE_TABLES})
+
+
+def late_landings(spark, intake_dir):
+    return audits.late_landings(Intake(spark, intake_dir).plan_fetches)
+
+
+def failed_requests(spark, intake_dir):
+    intake = Intake(spark, intake_dir)
+    return audits.failed_requests(intake.plan_detail_responses, intake.markup_responses)
+
+
+def detail_response_validation(spark, intake_dir):
+    return audits.detail_response_validation(Intake(spark, intake_dir).plan_detail_responses)
+
+
+def quarantine_malformed_json(spark, intake_dir):
+    i = Intake(spark, intake_dir)
+    return audits.quarantine_malformed_json(i.plan_fetches, i.unit_fetches, i.assessment_pages,
+                                            i.plan_detail_responses, i.markup_responses)
+
+
+def practice_width_violations(spark, intake_dir):
+    return audits.practice_width_violations(Intake(spark, intake_dir).practice_records)
+
+
+def constraint_violations(spark, intake_dir):
+    layers = Layers(spark, intake_dir)
+    return audits.constraint_violations(layers.intake.unit_fetches, layers.plans, layers.versions)
+
+
+def editor_conflicts(spark, intake_dir):
+    return audits.editor_conflicts(Intake(spark, intake_dir).unit_fetches)
+
+
+def unit_title_conflicts(spark, intake_dir):
+    return audits.unit_title_conflicts(Intake(spark, intake_dir).unit_fetches)
+
+
+def shared_discipline_codes(spark, intake_dir):
+    return audits.shared_discipline_codes(Intake(spark, intake_dir).plan_fetches)
+
+
+def orphan_program_references(spark, intake_dir):
+    layers = Layers(spark, intake_dir)
+    return audits.orphan_program_references(layers.assessments, layers.markup,
+                                            layers.intake.plan_fetches, layers.intake.unit_fetches)
+
+
+def latest_plan_snapshot(spark, intake_dir):
+    return audits.latest_plan_snapshot(Intake(spark, intake_dir).plan_fetches)
+
+
+def assessments_by_wp(spark, intake_dir):
+    return audits.assessments_by_wp(Layers(spark, intake_dir).assessments)
+
+
+def wp_in_several_states(spark, intake_dir):
+    return audits.wp_in_several_states(Layers(spark, intake_dir).wps)
+
+
+# -- analyses -----------------------------------------------------------------
+
+def approx_state_counts(spark, intake_dir):
+    layers = Layers(spark, intake_dir)
+    return insights.approx_state_counts(layers.plans, layers.wp_up, layers.wps, layers.states)
+
+
+def approx_unmarked_count(spark, intake_dir):
+    layers = Layers(spark, intake_dir)
+    return insights.approx_unmarked_count(layers.markup, layers.wp_up, layers.plans, year=2022)
+
+
+def approx_editors_per_unit(spark, intake_dir):
+    return insights.approx_editors_per_unit(Intake(spark, intake_dir).unit_fetches)
+
+
+def annotation_history_trend(spark, intake_dir):
+    return insights.annotation_history_trend(Layers(spark, intake_dir).versions, TREND_GRAIN)
+
+
+def approval_history_trend(spark, intake_dir):
+    return insights.approval_history_trend(Layers(spark, intake_dir).versions, TREND_GRAIN)
+
+
+def annotation_trend_by_unit(spark, intake_dir):
+    layers = Layers(spark, intake_dir)
+    return insights.annotation_trend_by_unit(layers.versions, layers.units_full, TREND_GRAIN)
+
+
+def approval_trend_by_unit(spark, intake_dir):
+    layers = Layers(spark, intake_dir)
+    return insights.approval_trend_by_unit(layers.versions, layers.units_full, TREND_GRAIN)
+
+
+def editor_program_shares(spark, intake_dir):
+    layers = Layers(spark, intake_dir)
+    return insights.editor_program_shares(layers.wp_editor, layers.wps, layers.states)
+
+
+def prerequisite_closure(spark, intake_dir):
+    return insights.prerequisite_closure(Layers(spark, intake_dir).markup)

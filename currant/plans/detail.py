@@ -69,21 +69,30 @@ def build_editors(units: DataFrame, target: DataFrame | None = None) -> Loaded:
     return Loaded(upsert_strict(target, good, ["id"]), tuples.where(bad))
 
 
-def build_states(versions: DataFrame) -> DataFrame:
-    """Status dimension rebuilt from the distinct status codes of all versions.
-
-    At most five codes can pass the label rule (four named codes and one
-    other), which bounds the table's size; it is broadcast wherever it joins.
-    """
+def state_candidates(versions: DataFrame) -> DataFrame:
+    """Distinct non-NULL status codes with their labels, numbered 1, 2, ... in
+    code-point order of the code; no label rule applied yet."""
     codes = (version_programs(versions).select(F.col("status").alias("cop_state"))
              .where(F.col("cop_state").isNotNull()).distinct()
              .withColumn("state_name", state_label(F.col("cop_state"))))
-    shared = codes.groupBy("state_name").count().where(F.col("count") > 1)
-    fail_if_any(shared, "status codes share a label", "state_name")
     return surrogate_keys(codes, [F.col("cop_state")]).select(
         F.col("id").cast("int").alias("id"), "cop_state", "state_name")
 
 
+def build_states(versions: DataFrame) -> DataFrame:
+    """Status dimension rebuilt from the distinct status codes of all versions.
+
+    Two codes may not share a label, so at most five codes pass (four named
+    codes and one other): that bounds the table's size, and it is broadcast
+    wherever it joins.
+    """
+    states = state_candidates(versions)
+    shared = states.groupBy("state_name").count().where(F.col("count") > 1)
+    fail_if_any(shared, "status codes share a label", "state_name")
+    # Bounded by the label rule just checked, so it is held as a local table.
+    return versions.sparkSession.createDataFrame(states.collect(), states.schema)
+
+
 def build_units(units: DataFrame, plan_descriptions: DataFrame,
                 target: DataFrame | None = None) -> Loaded:
     """Unit dimension: one row per unit with the smallest integer faculty id of
