@@ -45,12 +45,19 @@ def parsed(c) -> Column:
     return F.try_parse_json(_col(c))
 
 
+_JSON_BLANKS = " \t\n\r"
+
+
+def _trimmed(c: Column) -> Column:
+    return F.btrim(c, F.lit(_JSON_BLANKS))
+
+
 def _first_char(c: Column) -> Column:
-    return F.regexp_extract(c, r"^[ \t\n\r]*([\s\S])", 1)
+    return F.substring(_trimmed(c), 1, 1)
 
 
 def _last_char(c: Column) -> Column:
-    return F.regexp_extract(c, r"([\s\S])[ \t\n\r]*$", 1)
+    return F.substring(_trimmed(c), -1, 1)
 
 
 def is_valid_json(c, variant: Column | None = None) -> Column:
@@ -61,9 +68,10 @@ def is_valid_json(c, variant: Column | None = None) -> Column:
     """
     c = _col(c)
     v = parsed(c) if variant is None else variant
-    first, last = _first_char(c), _last_char(c)
+    t = _trimmed(c)
+    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
     closes = (((first == "[") & (last == "]")) | ((first == "{") & (last == "}"))
-              | ((first == '"') & (last == '"')) | c.rlike(JSON_SCALAR))
+              | ((first == '"') & (last == '"')) | t.rlike(JSON_SCALAR))
     return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(v.isNotNull() & closes)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from currant.plans import audits, detail, history, insights, marts, reports, staging
 from currant.plans.common import following_run
+from currant.session import checkpoint_root
 from currant.sources.intake import INTAKE_TABLES, Intake
 
 TREND_GRAIN = "week"
@@ -38,7 +39,11 @@ class Layers:
     # staging
     @cached_property
     def versions(self) -> DataFrame:
-        return staging.plan_versions(self.intake.plan_fetches)
+        """Staged plan versions, written once to the shared checkpoint folder:
+        the detail layer reads them in several branches, and parsing the
+        landed JSON is the costliest step of the chain."""
+        checkpoint_root(self.spark)
+        return staging.plan_versions(self.intake.plan_fetches).checkpoint()
 
     @cached_property
     def units_full(self) -> DataFrame:

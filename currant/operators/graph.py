@@ -21,13 +21,14 @@ def transitive_closure(edges: DataFrame, max_rounds: int | None = None) -> DataF
     spark = edges.sparkSession
     checkpoint_root(spark)
     e = edges.select("src", "dst").distinct().checkpoint()
+    step_edges = e.select(F.col("src").alias("mid"), F.col("dst").alias("next"))
     reached = e.withColumn("steps", F.lit(1))
     frontier = e
     step = 1
     while max_rounds is None or step < max_rounds:
         step += 1
-        nxt = (frontier.alias("f").join(e.alias("e"), F.col("f.dst") == F.col("e.src"))
-               .select(F.col("f.src").alias("src"), F.col("e.dst").alias("dst"))
+        nxt = (frontier.select("src", F.col("dst").alias("mid")).join(step_edges, "mid")
+               .select("src", F.col("next").alias("dst"))
                .where(F.col("src") != F.col("dst")).distinct()
                .join(reached.select("src", "dst"), ["src", "dst"], "left_anti")
                .checkpoint())

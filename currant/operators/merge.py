@@ -101,6 +101,6 @@ class JobFailed(RuntimeError):
 
 def fail_if_any(offenders: DataFrame, what: str, key: str, sample: int = 20) -> None:
     """Raise ``JobFailed`` naming up to ``sample`` offending keys if there are any."""
-    found = [r[0] for r in offenders.select(key).limit(sample).collect()]
+    found = [r[0] for r in offenders.select(key).orderBy(key).limit(sample).collect()]
     if found:
         raise JobFailed(f"{what}: {key} {', '.join(map(str, found))}")

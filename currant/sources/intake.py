@@ -63,9 +63,25 @@ SCHEMAS: dict[str, T.StructType] = {
 INTAKE_TABLES = list(SCHEMAS)
 
 
+# Tables whose rows carry long JSON text; parsing them is CPU-heavy.
+JSON_TABLES = {"plan_fetches", "unit_fetches", "plan_detail_responses", "assessment_pages",
+               "markup_responses"}
+
+
 def read_intake(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One landed intake table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """One landed intake table with its declared schema.
+
+    A JSON-heavy table whose scan yields fewer splits than the cluster has
+    cores (a small landing, or one file with a single row group) is spread
+    round-robin over the cores before any parsing.  A large landing already
+    scans as many splits, so it is read as is and never shuffled here.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if name in JSON_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 class Intake:
