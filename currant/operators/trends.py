@@ -40,3 +40,28 @@ def cumulative_share(rows: DataFrame, ts: str, matched: Column, grain: str,
 def filled(c: str) -> Column:
     """A description counts as filled when it is neither NULL nor empty."""
     return F.col(c).isNotNull() & (F.col(c) != "")
+
+
+def running_counts(rows: DataFrame, ts: str, matched: Column) -> DataFrame:
+    """Row-level running totals in time order: for every row, the number of
+    rows and of matched rows whose timestamp is at most its own (equal
+    timestamps share a value; NULL timestamps count after all others).
+
+    A window over all rows would run in one task, so the window runs within
+    each day and adds the totals of the earlier days, taken from a per-day
+    aggregate that has one row per day.
+    """
+    flag = F.when(matched, 1).otherwise(0)
+    day = F.coalesce(F.to_date(F.col(ts)).cast("string"), F.lit("~"))
+    r = rows.withColumn("_day", day).withColumn("_m", flag)
+    within = (Window.partitionBy("_day").orderBy(F.col(ts).asc_nulls_last())
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    r = r.withColumn("_n_in", F.count(F.lit(1)).over(within)).withColumn("_m_in", F.sum("_m").over(within))
+    days = r.groupBy("_day").agg(F.count(F.lit(1)).alias("_n_day"), F.sum("_m").alias("_m_day"))
+    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    prior = days.select("_day", F.coalesce(F.sum("_n_day").over(before), F.lit(0)).alias("_n_prior"),
+                        F.coalesce(F.sum("_m_day").over(before), F.lit(0)).alias("_m_prior"))
+    return (r.join(prior, "_day")
+            .withColumn("running_total", (F.col("_n_prior") + F.col("_n_in")).cast("bigint"))
+            .withColumn("running_matched", (F.col("_m_prior") + F.col("_m_in")).cast("bigint"))
+            .drop("_day", "_m", "_n_in", "_m_in", "_n_prior", "_m_prior"))

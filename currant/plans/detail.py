@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from currant.functions import jsontext as J
 from currant.operators.merge import conflicting_keys, fail_if_any, surrogate_keys, upsert_strict
+from currant.operators.nested import zip_explode
 from currant.plans.common import Loaded, run_timestamp
 from currant.plans.staging import AP, version_programs
 
@@ -156,15 +157,13 @@ def build_wp_plan(versions: DataFrame) -> DataFrame:
     surviving program then links to every field of study of every version of
     the same plan, duplicates kept.  This is an equi-join on the plan id.
     """
-    empty_progs = F.array().cast(J.PLAN_PROGRAMS)
-    empty_fields = F.array().cast(J.FIELDS_OF_STUDY)
     v = versions.select(
         F.col("id").alias("plan_id"),
-        F.coalesce(J.elements(AP, J.FIELDS_OF_STUDY), empty_fields).alias("fields"),
-        F.coalesce(J.elements("wp_in_academic_plan", J.PLAN_PROGRAMS), empty_progs).alias("progs"))
-    pairs = (v.select("plan_id", F.explode(F.arrays_zip("progs", "fields")).alias("z"))
-             .select("plan_id", J.as_integer("z.progs.id").alias("wp_id"),
-                     J.as_integer("z.fields.ap_isu_id").alias("ap"))
+        J.elements(AP, J.FIELDS_OF_STUDY).alias("fields"),
+        J.elements("wp_in_academic_plan", J.PLAN_PROGRAMS).alias("progs"))
+    pairs = (zip_explode(v, "progs", "fields", keep=["plan_id"])
+             .select("plan_id", J.as_integer("progs.id").alias("wp_id"),
+                     J.as_integer("fields.ap_isu_id").alias("ap"))
              .where(F.col("wp_id").isNotNull() & F.col("ap").isNotNull())
              .select("plan_id", "wp_id"))
     fields = (v.select("plan_id", F.explode("fields").alias("f"))

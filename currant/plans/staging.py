@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from currant.functions import jsontext as J
-from currant.operators.merge import first_per_key, new_keys, upsert_last
+from currant.operators.merge import first_per_key, new_keys, new_versions, upsert_last
 from currant.plans.common import Loaded, run_date, run_timestamp
 
 AP = "academic_plan_in_field_of_study"
@@ -109,19 +109,25 @@ def version_programs(versions: DataFrame) -> DataFrame:
                     F.col("e.status").alias("status")))
 
 
-def load_wp_details(versions: DataFrame, run_ts) -> DataFrame:
+def load_wp_details(versions: DataFrame, run_ts, target: DataFrame | None = None,
+                    only_new: bool = False) -> DataFrame:
     """Distinct complete work-program rows of the staged plan arrays.
 
     Code and status are cut to 20 characters; a row with any NULL field is
     dropped (so programs without a description vanish while an empty
-    description stays); every row is stamped with the run time.
+    description stays); every row is stamped with the run time.  Each run
+    appends all of them; with ``only_new`` a row already stored (same five
+    fields) is not appended again.
     """
     progs = version_programs(versions).select(
         F.col("wp_id").alias("id"),
         F.substring("discipline_code", 1, 20).alias("discipline_code"),
         "title", "description",
         F.substring("status", 1, 20).alias("status"))
-    return progs.distinct().na.drop("any").withColumn("update_ts", run_timestamp(run_ts))
+    rows = progs.distinct().na.drop("any")
+    if only_new and target is not None:
+        rows = new_versions(target, rows, ["id", "discipline_code", "title", "description", "status"])
+    return rows.withColumn("update_ts", run_timestamp(run_ts))
 
 
 # -- structural units ---------------------------------------------------------
