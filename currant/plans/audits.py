@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from currant.functions import jsontext as J
@@ -16,15 +16,25 @@ from currant.plans.staging import AP, PRACTICE_WIDTHS, WP, valid_plan_records
 MAX_DELAY_SECONDS = 3600
 
 
+def row_digest(df: DataFrame) -> Column:
+    """A 256-bit digest of a whole row.  Each value is rendered as text with
+    its length in front (NULL as a marker of its own), so the rendering of
+    distinct rows differs and equal rows, NULLs included, share a digest."""
+    parts = [F.coalesce(F.concat(F.length(F.col(c).cast("string")).cast("string"), F.lit(":"),
+                                 F.col(c).cast("string")), F.lit("~")) for c in df.columns]
+    return F.sha2(F.concat_ws("|", *parts), 256)
+
+
 def duplicate_landings(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, distinct rows and exact repeats of each intake table.
 
-    Each table is grouped by all its columns once (NULL equals NULL), with
-    map-side partial counts, and the seven one-row results are unioned.
+    Rows are compared through a digest of all their columns, so the shuffle
+    carries 32-byte digests with map-side partial counts instead of whole
+    rows of JSON text; the seven one-row results are unioned.
     """
     parts = []
     for name, df in tables.items():
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        per_row = df.groupBy(row_digest(df).alias("_d")).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(per_row.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
                                  F.count(F.lit(1)).alias("distinct_rows"))
                      .select(F.lit(name).alias("table_name"), "rows", "distinct_rows",

@@ -2,8 +2,9 @@
 
 Each job reads an intake table as a stream, keeps its progress in a
 checkpoint, and writes to warehouse tables that make replays harmless:
-versions are appended only when new, late rows and counts are written once
-per batch id.  The ``(spark, intake_dir)`` functions run a job until it has
+versions are appended only when new; late rows and the keys whose counts a
+batch changed are written once per batch id, and readers take each key's
+latest batch.  The ``(spark, intake_dir)`` functions run a job until it has
 caught up with the landed files and return the resulting table.
 """
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from currant.functions import jsontext as J
-from currant.operators.merge import upsert_last
+from currant.operators.merge import last_per_key
 from currant.plans.common import run_date
 from currant.plans.staging import AP, WP, payload_digest, plan_records
 from currant.session import scratch_path
@@ -140,12 +141,16 @@ def _read_batches(wh: Warehouse, name: str, schema: T.StructType) -> DataFrame:
 COUNT_ORDER = ["batch_id"]
 
 
-def _upsert_counts(wh: Warehouse, name: str, updated: DataFrame, keys: list[str], batch_id: int) -> None:
-    """Merge a batch's updated aggregate rows into a table by key; the row of
-    the latest batch wins, so replaying a batch leaves the table unchanged."""
-    incoming = updated.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    current = wh.read(name, incoming.schema) if wh.exists(name) else None
-    wh.replace(name, upsert_last(current, incoming, keys, COUNT_ORDER))
+def _append_updates(wh: Warehouse, name: str, updated: DataFrame, batch_id: int) -> None:
+    """Land a batch's updated aggregate rows once, tagged with the batch id.
+    Each batch writes only the keys it changed; readers take each key's row
+    from the latest batch (see ``_current_counts``)."""
+    _write_once(wh, name, batch_id, updated.withColumn("batch_id", F.lit(batch_id).cast("long")))
+
+
+def _current_counts(wh: Warehouse, name: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    rows = _read_batches(wh, name, schema)
+    return last_per_key(rows, keys, COUNT_ORDER)
 
 
 def count_unit_listings(spark: SparkSession, intake_dir: str, wh: Warehouse, checkpoint: str) -> None:
@@ -159,7 +164,7 @@ def count_unit_listings(spark: SparkSession, intake_dir: str, wh: Warehouse, che
            .agg(F.count_if("_listed").alias("rows"), F.collect_set("_wp").alias("_programs")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _upsert_counts(wh, "unit_listing_counts", batch, ["run_date", "fak_id"], batch_id)
+        _append_updates(wh, "unit_listing_counts", batch, batch_id)
 
     run_until_caught_up(agg, process, checkpoint, output_mode="update")
 
@@ -168,7 +173,11 @@ def stream_unit_listing_counts(spark: SparkSession, intake_dir: str) -> DataFram
     root = scratch_path(spark, "stream-unit-counts")
     wh = Warehouse(spark, f"{root}/warehouse")
     count_unit_listings(spark, intake_dir, wh, f"{root}/checkpoint")
-    return wh.read("unit_listing_counts").select(
+    schema = T.StructType([T.StructField("run_date", T.DateType()), T.StructField("fak_id", T.LongType()),
+                           T.StructField("rows", T.LongType()),
+                           T.StructField("_programs", T.ArrayType(T.LongType())),
+                           T.StructField("batch_id", T.LongType())])
+    return _current_counts(wh, "unit_listing_counts", schema, ["run_date", "fak_id"]).select(
         "run_date", "fak_id", F.col("rows").cast("bigint").alias("rows"),
         F.size("_programs").cast("bigint").alias("programs"))
 
@@ -187,7 +196,7 @@ def count_statuses(spark: SparkSession, intake_dir: str, wh: Warehouse, checkpoi
            .agg(F.max_by("status", F.struct("fetch_ts", "page", "position", "pos")).alias("status")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _upsert_counts(wh, "program_status_by_run", batch, ["run_date", "wp_id"], batch_id)
+        _append_updates(wh, "program_status_by_run", batch, batch_id)
 
     run_until_caught_up(agg, process, checkpoint, output_mode="update")
 
@@ -196,5 +205,8 @@ def stream_status_counts(spark: SparkSession, intake_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-status-counts")
     wh = Warehouse(spark, f"{root}/warehouse")
     count_statuses(spark, intake_dir, wh, f"{root}/checkpoint")
-    return (wh.read("program_status_by_run").groupBy("run_date", "status")
+    schema = T.StructType([T.StructField("run_date", T.DateType()), T.StructField("wp_id", T.LongType()),
+                           T.StructField("status", T.StringType()), T.StructField("batch_id", T.LongType())])
+    return (_current_counts(wh, "program_status_by_run", schema, ["run_date", "wp_id"])
+            .groupBy("run_date", "status")
             .agg(F.count(F.lit(1)).alias("programs")))
