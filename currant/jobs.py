@@ -392,3 +392,14 @@ def editor_program_shares(spark, intake_dir):
 
 def prerequisite_closure(spark, intake_dir):
     return insights.prerequisite_closure(Layers(spark, intake_dir).markup)
+
+
+def plan_detail_drift(spark, intake_dir):
+    """Stored plan details that later responses contradict."""
+    layers = Layers(spark, intake_dir)
+    return audits.plan_detail_drift(layers.intake.plan_detail_responses, layers.details)
+
+
+def markup_history(spark, intake_dir):
+    """Type 2 history of each program's prerequisites and outcomes."""
+    return history.markup_history(Intake(spark, intake_dir).markup_responses)

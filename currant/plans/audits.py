@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from currant.functions import jsontext as J
+from currant.operators.quality import unique_violations, width_violations
 from currant.plans.common import run_date
 from currant.plans.detail import EDITOR_FIELDS, EDITOR_WIDTHS, UNIT_TITLE_WIDTH, editor_tuples, state_candidates
 from currant.plans.history import editor_observations, program_elements
@@ -97,7 +98,7 @@ def quarantine_malformed_json(plan_fetches: DataFrame, unit_fetches: DataFrame,
     return reduce(DataFrame.unionByName, parts)
 
 
-def practice_width_violations(practice_records: DataFrame) -> DataFrame:
+def practicewidth_violations(practice_records: DataFrame) -> DataFrame:
     """One row per practice record and column whose value exceeds its width.
     All five columns are checked in one pass over the records."""
     checks = F.array(*[F.struct(F.lit(c).alias("column_name"), F.length(c).alias("length"),
@@ -107,24 +108,6 @@ def practice_width_violations(practice_records: DataFrame) -> DataFrame:
             .select("id", "fetch_ts", "page", "position", "c.column_name", F.col("c.length").cast("int").alias("length")))
 
 
-def _unique_violations(rows: DataFrame, table: str, key: str) -> DataFrame:
-    return (rows.distinct().where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-            .where(F.col("rows") > 1)
-            .select(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
-                    F.lit("unique").alias("rule"), F.col(key).cast("string").alias("value"), "rows"))
-
-
-def _width_violations(rows: DataFrame, table: str, widths: dict[str, int]) -> DataFrame:
-    distinct = rows.distinct()
-    checks = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
-                                F.lit(w).alias("width")) for c, w in widths.items()])
-    return (distinct.select(F.explode(checks).alias("c"))
-            .where(F.length("c.value") > F.col("c.width"))
-            .groupBy("c.column_name", "c.value").agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(table).alias("table_name"), "column_name", F.lit("max_length").alias("rule"),
-                    "value", "rows"))
-
-
 def constraint_violations(unit_fetches: DataFrame, plans: DataFrame, versions: DataFrame) -> DataFrame:
     """Rows that break the warehouse's unique and column-width rules.
 
@@ -136,13 +119,13 @@ def constraint_violations(unit_fetches: DataFrame, plans: DataFrame, versions: D
     plan_rows = plans
     states = state_candidates(versions)
     parts = [
-        _unique_violations(editors, "editors", "id"),
-        _width_violations(editors, "editors", EDITOR_WIDTHS),
-        _unique_violations(units, "units", "id"),
-        _width_violations(units, "units", {"fak_title": UNIT_TITLE_WIDTH}),
-        _width_violations(plan_rows, "plans", {"on_check": 20, "qualification": 20}),
-        _unique_violations(states, "states", "state_name"),
-        _width_violations(states, "states", {"cop_state": 2, "state_name": 20}),
+        unique_violations(editors, "editors", "id"),
+        width_violations(editors, "editors", EDITOR_WIDTHS),
+        unique_violations(units, "units", "id"),
+        width_violations(units, "units", {"fak_title": UNIT_TITLE_WIDTH}),
+        width_violations(plan_rows, "plans", {"on_check": 20, "qualification": 20}),
+        unique_violations(states, "states", "state_name"),
+        width_violations(states, "states", {"cop_state": 2, "state_name": 20}),
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -218,3 +201,37 @@ def wp_in_several_states(wps: DataFrame) -> DataFrame:
             .select("wp_id", "wp_status").distinct()
             .groupBy("wp_id").agg(F.count(F.lit(1)).alias("states"))
             .where(F.col("states") > 1))
+
+
+def plan_detail_drift(plan_detail_responses: DataFrame, details: DataFrame) -> DataFrame:
+    """Stored plan details whose latest usable response says something else.
+
+    Stored details are never refreshed, so a corrected workload or check
+    status stays behind; this lists, per stored plan, the latest usable
+    response when its ap_isu_id, on_check, laboriousness or fields of study
+    (compared as JSON values) differ from the stored row.
+    """
+    from currant.operators.merge import last_per_key
+    from currant.plans.staging import valid_object
+    ok = plan_detail_responses.where((F.col("status_code") == 200) & F.coalesce(valid_object(), F.lit(False)))
+    latest = last_per_key(ok.select(F.col("request_id").alias("id"), "fetch_ts", "body"), ["id"], ["fetch_ts", "body"])
+    f = F.from_json("body", J.PLAN_DETAIL)
+    latest = latest.select("id", F.col("fetch_ts").alias("latest_fetch_ts"),
+                           J.as_integer(f["ap_isu_id"]).alias("latest_ap_isu_id"),
+                           f["on_check"].alias("latest_on_check"),
+                           J.as_int(f["laboriousness"]).alias("latest_laboriousness"),
+                           J.canonical(J.parsed(f[AP])).alias("_latest_fields"))
+    stored = details.select("id", F.col("update_ts").alias("stored_fetch_ts"),
+                            F.col("ap_isu_id").alias("stored_ap_isu_id"),
+                            F.col("on_check").alias("stored_on_check"),
+                            F.col("laboriousness").alias("stored_laboriousness"),
+                            J.canonical(J.parsed(AP)).alias("_stored_fields"))
+    both = stored.join(latest, "id")
+    fields_changed = ~F.col("_stored_fields").eqNullSafe(F.col("_latest_fields"))
+    changed = (~F.col("stored_ap_isu_id").eqNullSafe(F.col("latest_ap_isu_id"))
+               | ~F.col("stored_on_check").eqNullSafe(F.col("latest_on_check"))
+               | ~F.col("stored_laboriousness").eqNullSafe(F.col("latest_laboriousness"))
+               | fields_changed)
+    return (both.where(changed & (F.col("latest_fetch_ts") > F.col("stored_fetch_ts")))
+            .select("id", "stored_fetch_ts", "latest_fetch_ts", "stored_on_check", "latest_on_check",
+                    "stored_laboriousness", "latest_laboriousness", fields_changed.alias("fields_changed")))

@@ -37,3 +37,8 @@ def following_run(fetches: DataFrame, hour: int = 4) -> Column:
 def run_date(ts: Column) -> Column:
     """A fetch run is identified by the calendar date of its fetch time."""
     return F.to_date(ts)
+
+
+def zoned_stamp(ts: Column, zone: str = "Europe/Moscow") -> Column:
+    """A UTC wall-clock time as wall-clock time in ``zone`` (no zone kept)."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), ts.cast("timestamp_ntz"))

@@ -126,3 +126,16 @@ def unit_program_changes(unit_fetches: DataFrame) -> DataFrame:
                              J.as_integer(J.object_fields("wp_list", "struct<id:string>")["id"]).alias("wp_id"))
                .where(F.col("wp_id").isNotNull()))
     return _set_changes(members, rows.select("fak_id", "run"), "fak_id")
+
+
+def markup_history(markup_responses: DataFrame) -> DataFrame:
+    """Type 2 history of each program's prerequisites and outcomes across the
+    usable markup responses, compared as JSON values, by fetch time."""
+    from currant.plans.staging import markup_records
+    recs = markup_records(markup_responses).select(
+        "id", "arrival_ts", "title", "discipline_code", "prerequisites", "outcomes",
+        J.canonical(J.parsed("prerequisites")).alias("_p"), J.canonical(J.parsed("outcomes")).alias("_o"))
+    return (scd2(recs, ["id"], ["arrival_ts", "_p", "_o"], ["_p", "_o"], "arrival_ts",
+                 carry=["title", "discipline_code", "prerequisites", "outcomes"])
+            .select(F.col("id").alias("wp_id"), "title", "discipline_code", "prerequisites", "outcomes",
+                    "valid_from", "valid_to", "is_current"))

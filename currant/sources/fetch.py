@@ -22,19 +22,25 @@ PLAN_DETAIL_PATH = ("/api/academicplan/detail/", "?format=json")
 MARKUP_PATH = ("/api/workprogram/items_isu/", "?format=json")
 
 
+SOURCE_ZONE = "Europe/Moscow"
+
+
 def fetch(requests: DataFrame, transport: Callable[[str], tuple[int, str]],
-          partitions: int = 8) -> DataFrame:
+          partitions: int = 8, zone: str = SOURCE_ZONE) -> DataFrame:
     """Call ``transport`` for every (request_key, path) row, in ``partitions``
-    parallel tasks, and return the responses."""
+    parallel tasks, and return the responses.  Fetch times are wall-clock
+    times in ``zone``, the zone the landed intake uses."""
 
     def call_all(batches):
         import datetime as dt
+        from zoneinfo import ZoneInfo
 
         import pandas as pd
+        tz = ZoneInfo(zone)
         for batch in batches:
             out = {"request_key": [], "path": [], "fetch_ts": [], "status_code": [], "body": []}
             for key, path in zip(batch["request_key"], batch["path"]):
-                stamp = dt.datetime.now()
+                stamp = dt.datetime.now(tz).replace(tzinfo=None)
                 status, body = transport(path)
                 out["request_key"].append(key)
                 out["path"].append(path)

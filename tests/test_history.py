@@ -92,3 +92,26 @@ def test_plan_changes_match_brute_force(spark, plan_fetches):
             expected |= {(pid, day, w, "removed") for w in prev - cur}
     got = {tuple(r) for r in history.plan_program_changes(plan_fetches).collect()}
     assert got == expected
+
+
+def test_markup_history_intervals(spark, sf001):
+    _check_intervals(history.markup_history(read_intake(spark, sf001, "markup_responses")), "wp_id")
+
+
+def test_plan_detail_drift_reports_corrections(spark):
+    from currant.plans import audits, staging
+    t1, t2 = ts("2024-01-01 04:10:00"), ts("2024-02-01 04:10:00")
+    # Made-up plan-detail responses: plan 8001's workload is corrected, 8002 repeats unchanged.
+    body = lambda pid, lab: js({"id": pid, "ap_isu_id": pid * 10, "on_check": "in_work", "laboriousness": lab,
+                                "academic_plan_in_field_of_study": [{"year": 2023, "qualification": "master"}]})
+    responses = frame(spark, "plan_detail_responses", [
+        {"fetch_ts": t1, "request_id": 8001, "status_code": 200, "body": body(8001, 118)},
+        {"fetch_ts": t2, "request_id": 8001, "status_code": 200, "body": body(8001, "120")},
+        {"fetch_ts": t1, "request_id": 8002, "status_code": 200, "body": body(8002, 240)},
+        {"fetch_ts": t2, "request_id": 8002, "status_code": 200, "body": body(8002, "240")},
+    ])
+    versions = spark.createDataFrame([(8001,), (8002,)], "id bigint")
+    details = staging.load_plan_details(responses, versions).rows
+    got = [(r.id, r.stored_laboriousness, r.latest_laboriousness, r.fields_changed)
+           for r in audits.plan_detail_drift(responses, details).collect()]
+    assert got == [(8001, 118, 120, False)]
