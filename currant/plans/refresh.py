@@ -1,7 +1,8 @@
 """Refresh runs: the daily load from landed intake to dashboard reports.
 
-A run writes each layer to a ``Warehouse`` in dependency order: staging,
-detail layer, markup, marts, then reports.  Every finished step leaves a
+A run writes each layer to a ``Warehouse`` in dependency order: staging
+(with the quarantine tables), detail layer, markup, marts, reports, then the
+type 2 histories.  Every finished step leaves a
 marker under ``_runs/<run_id>``; running the same run id again after a stop
 skips the finished steps and continues, so a restart repeats at most the
 step that was interrupted.  Each step replaces whole tables by writing a
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from currant.plans import detail, marts, reports, staging
+from currant.plans import audits, detail, history, marts, reports, staging
 from currant.plans.common import following_run, run_date
 from currant.session import scratch_path
 from currant.sources.intake import Intake
@@ -29,6 +30,7 @@ STAGING_TABLES = ["stg_work_programs", "stg_practice", "stg_su_wp", "stg_evaluat
                   "stg_up_detail", "stg_wp_detail"]
 DETAIL_TABLES = ["dds_editors", "dds_states", "dds_units", "dds_up", "dds_wp", "dds_wp_editor", "dds_wp_up"]
 MART_TABLES = ["cdm_up_lab", "cdm_wp_statuses", "cdm_su_wp_statuses", "cdm_up_wp_statuses"]
+HISTORY_TABLES = ["hist_plan_versions", "hist_wp_status", "hist_editors", "hist_markup"]
 REPORT_TABLES = ["report_state_counts", "report_workload_check", "report_annotation_trend",
                  "report_approval_trend", "report_unmarked_count", "report_markup_worklist"]
 
@@ -93,11 +95,28 @@ class Run:
             versions = self.wh.read("stg_work_programs")
             self.wh.append("stg_wp_detail", staging.load_wp_details(versions, self.run_ts))
 
+        def malformed():
+            self.wh.replace("quarantine_malformed_json", audits.quarantine_malformed_json(
+                i.plan_fetches, i.unit_fetches, i.assessment_pages, i.plan_detail_responses,
+                i.markup_responses))
+            self.wh.replace("quarantine_detail_validation",
+                            audits.detail_response_validation(i.plan_detail_responses))
+
         for name, action in [("stg_work_programs", work_programs), ("stg_practice", practice),
                              ("stg_su_wp", units), ("stg_evaluation_tools", tools),
-                             ("stg_up_detail", details), ("stg_wp_detail", wp_details)]:
+                             ("stg_up_detail", details), ("stg_wp_detail", wp_details),
+                             ("quarantine_malformed_json", malformed)]:
             self.step(name, action)
 
+    # -- histories ------------------------------------------------------------
+    def histories(self) -> None:
+        i = self.intake
+        for name, build in [("hist_plan_versions", lambda: history.plan_version_history(i.plan_fetches)),
+                            ("hist_wp_status", lambda: history.wp_status_history(i.plan_fetches)),
+                            ("hist_editors", lambda: history.editor_history(i.unit_fetches)),
+                            ("hist_markup", lambda: history.markup_history(i.markup_responses))]:
+            self.step(name, lambda name=name, build=build: self.wh.replace(name, build()))
+
     # -- detail layer -------------------------------------------------------
     def detail_layer(self) -> None:
         versions = lambda: self.wh.read("stg_work_programs")
@@ -171,6 +190,7 @@ class Run:
         self.markup()
         self.marts()
         self.reports()
+        self.histories()
 
 
 def table_counts(wh: Warehouse, names: list[str]) -> DataFrame:
@@ -213,7 +233,8 @@ def daily_refresh_job(spark: SparkSession, intake_dir: str) -> DataFrame:
     """The whole daily run; rows per table of every layer."""
     run = _fresh_run(spark, intake_dir, "daily-refresh")
     run.daily()
-    return table_counts(run.wh, STAGING_TABLES + DETAIL_TABLES + ["stg_wp_markup"] + MART_TABLES + REPORT_TABLES)
+    return table_counts(run.wh, STAGING_TABLES + DETAIL_TABLES + ["stg_wp_markup"] + MART_TABLES + REPORT_TABLES
+                        + HISTORY_TABLES)
 
 
 def markup_refresh_cycle(run: Run) -> DataFrame:
