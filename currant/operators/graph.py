@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,27 +15,28 @@ def transitive_closure(edges: DataFrame, max_rounds: int | None = None) -> DataF
     Breadth-first and semi-naive: each round extends only the pairs found in
     the previous round by one edge and keeps those not reached before, so
     the first time a pair appears is its shortest path and cycles end when a
-    round finds nothing new.  Each round's result is checkpointed to the
-    shared checkpoint folder, which keeps the plan short however deep the
-    graph is.
+    round finds nothing new.  Each round's new pairs are checkpointed to the
+    shared checkpoint folder, so a round's plan is a union of short,
+    checkpointed pieces however deep the graph is.
     """
     from currant.session import checkpoint_root
     spark = edges.sparkSession
     checkpoint_root(spark)
     e = edges.select("src", "dst").distinct().checkpoint()
     step_edges = e.select(F.col("src").alias("mid"), F.col("dst").alias("next"))
-    reached = e.withColumn("steps", F.lit(1))
+    found = [e.withColumn("steps", F.lit(1))]
     frontier = e
     step = 1
     while max_rounds is None or step < max_rounds:
         step += 1
+        reached = reduce(DataFrame.unionByName, [f.select("src", "dst") for f in found])
         nxt = (frontier.select("src", F.col("dst").alias("mid")).join(step_edges, "mid")
                .select("src", F.col("next").alias("dst"))
                .where(F.col("src") != F.col("dst")).distinct()
-               .join(reached.select("src", "dst"), ["src", "dst"], "left_anti")
+               .join(reached, ["src", "dst"], "left_anti")
                .checkpoint())
         if nxt.isEmpty():
             break
-        reached = reached.unionByName(nxt.withColumn("steps", F.lit(step))).checkpoint()
+        found.append(nxt.withColumn("steps", F.lit(step)))
         frontier = nxt
-    return reached.select("src", "dst", F.col("steps").cast("int").alias("steps"))
+    return reduce(DataFrame.unionByName, found).select("src", "dst", F.col("steps").cast("int").alias("steps"))
