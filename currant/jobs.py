@@ -155,107 +155,131 @@ def load_markup(spark, intake_dir):
 # -- detail layer -------------------------------------------------------------
 
 def build_editors(spark, intake_dir):
+    """Editor dimension: one row per editor id from the latest unit listing; over-wide tuples are set aside and conflicting tuples for one id stop the build."""
     return Layers(spark, intake_dir).editors
 
 
 def build_states(spark, intake_dir):
+    """Status dimension: the distinct status codes of all plan versions with their labels, numbered by code."""
     return Layers(spark, intake_dir).states
 
 
 def build_units(spark, intake_dir):
+    """Unit dimension: one row per unit with the faculty id of the programme descriptions naming it."""
     return Layers(spark, intake_dir).units
 
 
 def build_plans(spark, intake_dir):
+    """Plan rows: one per field of study of each stored plan detail, with year and degree level."""
     return Layers(spark, intake_dir).plans
 
 
 def build_work_programs(spark, intake_dir):
+    """Work-program rows of every plan version, with title and unit looked up by discipline code and the status id."""
     return Layers(spark, intake_dir).wps
 
 
 def build_wp_editor(spark, intake_dir):
+    """Program-to-editor links, one per editor entry of the latest unit listing."""
     return Layers(spark, intake_dir).wp_editor
 
 
 def build_wp_plan(spark, intake_dir):
+    """Program-to-field-of-study links: positional pairs within each plan version, crossed with every field of every version of the plan."""
     return Layers(spark, intake_dir).wp_up
 
 
 # -- marts and reports --------------------------------------------------------
 
 def mart_plan_workload(spark, intake_dir):
+    """Plan workload mart: distinct plan rows with the degree level relabelled for the dashboard."""
     return Layers(spark, intake_dir).plan_workload
 
 
 def mart_wp_status(spark, intake_dir):
+    """Work-program status mart: each program row with its status code, time stamp and description."""
     return Layers(spark, intake_dir).wp_status
 
 
 def mart_unit_wp_status(spark, intake_dir):
+    """Unit-by-program mart: editor count per program row, state, unit and description flag."""
     return Layers(spark, intake_dir).unit_wp_status
 
 
 def mart_plan_wp_status(spark, intake_dir):
+    """Plan-by-state mart: distinct discipline codes and annotated program rows per field of study and state."""
     return Layers(spark, intake_dir).plan_wp_status
 
 
 def report_state_counts(spark, intake_dir):
+    """Dashboard count of plan-by-state mart rows per state name."""
     return reports.report_state_counts(Layers(spark, intake_dir).plan_wp_status)
 
 
 def report_workload_check(spark, intake_dir):
+    """Plans of 2023 whose workload is correct for their degree level, and those that are not."""
     return reports.report_workload_check(Layers(spark, intake_dir).plan_workload, year=2023)
 
 
 def report_annotation_trend(spark, intake_dir):
+    """Cumulative count and share of program rows with a filled description, per week."""
     return reports.report_annotation_trend(Layers(spark, intake_dir).wp_status, TREND_GRAIN)
 
 
 def report_approval_trend(spark, intake_dir):
+    """Cumulative count and share of program rows in approved status, per week."""
     return reports.report_approval_trend(Layers(spark, intake_dir).wp_status, TREND_GRAIN)
 
 
 def report_unmarked_count(spark, intake_dir):
+    """Distinct disciplines of 2022 plans whose markup lacks prerequisites or outcomes."""
     layers = Layers(spark, intake_dir)
     return reports.report_unmarked_count(layers.markup, layers.wp_up, layers.plans, year=2022)
 
 
 def report_markup_worklist(spark, intake_dir):
+    """Discipline codes whose markup must be fetched again: empty markup in plans after 2021, programs in rework excluded."""
     layers = Layers(spark, intake_dir)
     return reports.report_markup_worklist(layers.markup, layers.wp_up, layers.plans, layers.wps,
                                           layers.states, min_year=2021, exclude_state="RE")
 
 
 def approved_plan_share(spark, intake_dir):
+    """Share of the 2023 plans whose check status is approved."""
     return reports.approved_plan_share(Layers(spark, intake_dir).plans, year=2023)
 
 
 def incorrect_workload_share(spark, intake_dir):
+    """Count and share of 2023 plan rows whose workload is wrong for their degree level."""
     return reports.incorrect_workload_share(Layers(spark, intake_dir).plan_workload, year=2023)
 
 
 def workload_check_by_degree(spark, intake_dir):
+    """Incorrect-workload count and share per year and degree level."""
     return reports.workload_check_by_degree(Layers(spark, intake_dir).plan_workload)
 
 
 def approval_share_by_programme(spark, intake_dir):
+    """Approved-plan share per educational programme and year."""
     layers = Layers(spark, intake_dir)
     return reports.approval_share_by_programme(layers.plans, layers.intake.plan_descriptions)
 
 
 def metrics_by_faculty(spark, intake_dir):
+    """Approved-plan and incorrect-workload shares of 2023 per faculty of the programme."""
     layers = Layers(spark, intake_dir)
     return reports.metrics_by_faculty(layers.plans, layers.plan_workload,
                                       layers.intake.plan_descriptions, year=2023)
 
 
 def metrics_by_academic_year(spark, intake_dir):
+    """Approved-plan and incorrect-workload shares for the academic year containing 1 September 2024 and the next."""
     layers = Layers(spark, intake_dir)
     return reports.metrics_by_academic_year(layers.plans, layers.plan_workload, as_of="2024-09-01")
 
 
 def description_coverage(spark, intake_dir):
+    """Per plan year, how many plans have a programme description (the source of unit faculty ids)."""
     layers = Layers(spark, intake_dir)
     return reports.description_coverage(layers.plans, layers.intake.plan_descriptions)
 
@@ -263,134 +287,163 @@ def description_coverage(spark, intake_dir):
 # -- histories and change feeds ----------------------------------------------
 
 def plan_version_history(spark, intake_dir):
+    """Type 2 history of plan payloads over the fetches."""
     return history.plan_version_history(Intake(spark, intake_dir).plan_fetches)
 
 
 def wp_status_history(spark, intake_dir):
+    """Type 2 history of each work program's status over the fetch runs."""
     return history.wp_status_history(Intake(spark, intake_dir).plan_fetches)
 
 
 def editor_history(spark, intake_dir):
+    """Type 2 history of editor attributes over the fetch runs."""
     return history.editor_history(Intake(spark, intake_dir).unit_fetches)
 
 
 def status_transitions(spark, intake_dir):
+    """How often programs moved from one status to another between consecutive runs."""
     return history.status_transitions(Intake(spark, intake_dir).plan_fetches)
 
 
 def plan_program_changes(spark, intake_dir):
+    """Programs added to or removed from each plan since its previous run."""
     return history.plan_program_changes(Intake(spark, intake_dir).plan_fetches)
 
 
 def unit_program_changes(spark, intake_dir):
+    """Programs that joined or left each unit's listing since its previous run."""
     return history.unit_program_changes(Intake(spark, intake_dir).unit_fetches)
 
 
 # -- audits -------------------------------------------------------------------
 
 def duplicate_landings(spark, intake_dir):
+    """Rows, distinct rows and exact repeats of each intake table."""
     intake = Intake(spark, intake_dir)
     return audits.duplicate_landings({name: getattr(intake, name) for name in INTAKE_TABLES})
 
 
 def late_landings(spark, intake_dir):
+    """Per fetch run, plan records that landed over an hour late and the worst delay."""
     return audits.late_landings(Intake(spark, intake_dir).plan_fetches)
 
 
 def failed_requests(spark, intake_dir):
+    """Failed plan-detail and markup requests per endpoint, run and HTTP status."""
     intake = Intake(spark, intake_dir)
     return audits.failed_requests(intake.plan_detail_responses, intake.markup_responses)
 
 
 def detail_response_validation(spark, intake_dir):
+    """Successful plan-detail responses that cannot be stored as they are, with the first problem found."""
     return audits.detail_response_validation(Intake(spark, intake_dir).plan_detail_responses)
 
 
 def quarantine_malformed_json(spark, intake_dir):
+    """Every landed JSON value that does not parse, with its table, column and fetch time."""
     i = Intake(spark, intake_dir)
     return audits.quarantine_malformed_json(i.plan_fetches, i.unit_fetches, i.assessment_pages,
                                             i.plan_detail_responses, i.markup_responses)
 
 
 def practice_width_violations(spark, intake_dir):
+    """Practice records whose values exceed the staged table's column widths."""
     return audits.practice_width_violations(Intake(spark, intake_dir).practice_records)
 
 
 def constraint_violations(spark, intake_dir):
+    """Rows that break the warehouse's unique and width rules before the detail layer."""
     layers = Layers(spark, intake_dir)
     return audits.constraint_violations(layers.intake.unit_fetches, layers.plans, layers.versions)
 
 
 def editor_conflicts(spark, intake_dir):
+    """Editor ids seen with more than one attribute tuple, and when."""
     return audits.editor_conflicts(Intake(spark, intake_dir).unit_fetches)
 
 
 def unit_title_conflicts(spark, intake_dir):
+    """Units that arrived under more than one title."""
     return audits.unit_title_conflicts(Intake(spark, intake_dir).unit_fetches)
 
 
 def shared_discipline_codes(spark, intake_dir):
+    """Discipline codes carried by more than one work program (the cause of fan-out in code lookups)."""
     return audits.shared_discipline_codes(Intake(spark, intake_dir).plan_fetches)
 
 
 def orphan_program_references(spark, intake_dir):
+    """Assessments and markup that point at programs no plan or unit listing ever named."""
     layers = Layers(spark, intake_dir)
     return audits.orphan_program_references(layers.assessments, layers.markup,
                                             layers.intake.plan_fetches, layers.intake.unit_fetches)
 
 
 def latest_plan_snapshot(spark, intake_dir):
+    """The latest valid record of every plan with the sizes of its nested arrays."""
     return audits.latest_plan_snapshot(Intake(spark, intake_dir).plan_fetches)
 
 
 def assessments_by_wp(spark, intake_dir):
+    """Per program: assessments, checkpoints and the sum of maximum points."""
     return audits.assessments_by_wp(Layers(spark, intake_dir).assessments)
 
 
 def wp_in_several_states(spark, intake_dir):
+    """Programs that the detail layer places in more than one state at once."""
     return audits.wp_in_several_states(Layers(spark, intake_dir).wps)
 
 
 # -- analyses -----------------------------------------------------------------
 
 def approx_state_counts(spark, intake_dir):
+    """The plan-by-state mart with sketched distinct-code counts, for very large inputs."""
     layers = Layers(spark, intake_dir)
     return insights.approx_state_counts(layers.plans, layers.wp_up, layers.wps, layers.states)
 
 
 def approx_unmarked_count(spark, intake_dir):
+    """Sketched count of distinct 2022 disciplines with empty markup."""
     layers = Layers(spark, intake_dir)
     return insights.approx_unmarked_count(layers.markup, layers.wp_up, layers.plans, year=2022)
 
 
 def approx_editors_per_unit(spark, intake_dir):
+    """Sketched number of distinct editors per unit over all runs."""
     return insights.approx_editors_per_unit(Intake(spark, intake_dir).unit_fetches)
 
 
 def annotation_history_trend(spark, intake_dir):
+    """Annotation trend over the real staging times of program versions, per week."""
     return insights.annotation_history_trend(Layers(spark, intake_dir).versions, TREND_GRAIN)
 
 
 def approval_history_trend(spark, intake_dir):
+    """Approval trend over the real staging times of program versions, per week."""
     return insights.approval_history_trend(Layers(spark, intake_dir).versions, TREND_GRAIN)
 
 
 def annotation_trend_by_unit(spark, intake_dir):
+    """Annotation trend over staging times per structural unit, per week."""
     layers = Layers(spark, intake_dir)
     return insights.annotation_trend_by_unit(layers.versions, layers.units_full, TREND_GRAIN)
 
 
 def approval_trend_by_unit(spark, intake_dir):
+    """Approval trend over staging times per structural unit, per week."""
     layers = Layers(spark, intake_dir)
     return insights.approval_trend_by_unit(layers.versions, layers.units_full, TREND_GRAIN)
 
 
 def editor_program_shares(spark, intake_dir):
+    """Per editor: linked programs and how many are annotated and approved."""
     layers = Layers(spark, intake_dir)
     return insights.editor_program_shares(layers.wp_editor, layers.wps, layers.states)
 
 
 def prerequisite_closure(spark, intake_dir):
+    """Transitive prerequisite relation between programs with the shortest chain length."""
     return insights.prerequisite_closure(Layers(spark, intake_dir).markup)
 
 
