@@ -77,7 +77,7 @@ usable_details AS (
 details AS (
     SELECT request_id AS id, {ap} AS ap_isu_id, {on_check} AS on_check, {lab} AS laboriousness,
            CASE WHEN json_type(json_extract(body, '$.academic_plan_in_field_of_study')) <> 'NULL'
-                THEN json_extract(body, '$.academic_plan_in_field_of_study') END AS fields,
+                THEN CAST(json_extract(body, '$.academic_plan_in_field_of_study') AS VARCHAR) END AS fields,
            fetch_ts AS update_ts
     FROM usable_details WHERE rn = 1
 ),
@@ -148,9 +148,9 @@ ranked_markup AS (
 markup AS (
     SELECT id, {title} AS title, {code} AS discipline_code,
            CASE WHEN json_type(json_extract(body, '$.prerequisites')) <> 'NULL'
-                THEN json_extract(body, '$.prerequisites') END AS prerequisites,
+                THEN CAST(json_extract(body, '$.prerequisites') AS VARCHAR) END AS prerequisites,
            CASE WHEN json_type(json_extract(body, '$.outcomes')) <> 'NULL'
-                THEN json_extract(body, '$.outcomes') END AS outcomes
+                THEN CAST(json_extract(body, '$.outcomes') AS VARCHAR) END AS outcomes
     FROM ranked_markup WHERE rn = 1
 )""".format(mid=_as_bigint(_str("body", "id")), title=_str("body", "title"),
             code=_as_int(_str("body", "discipline_code")))
