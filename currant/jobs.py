@@ -456,3 +456,9 @@ def plan_detail_drift(spark, intake_dir):
 def markup_history(spark, intake_dir):
     """Type 2 history of each program's prerequisites and outcomes."""
     return history.markup_history(Intake(spark, intake_dir).markup_responses)
+
+
+def metrics_by_programme(spark, intake_dir):
+    """Approved-plan and incorrect-workload shares per educational programme and year."""
+    layers = Layers(spark, intake_dir)
+    return reports.metrics_by_programme(layers.plans, layers.plan_workload, layers.intake.plan_descriptions)

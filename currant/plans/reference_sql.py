@@ -642,3 +642,24 @@ FROM plan_elements
 WHERE wp_id IS NOT NULL AND discipline_code IS NOT NULL AND title IS NOT NULL AND description IS NOT NULL
   AND status IS NOT NULL
 """
+
+METRICS_BY_PROGRAMME = _with(_VALID_PLANS, _UNITS_FULL, _DETAIL) + f""",
+approval AS (
+    SELECT edu_program_id, year, COUNT(*) AS plans, COUNT(*) FILTER (WHERE ok) AS approved FROM (
+        SELECT d.edu_program_id, p.year, p.app_isu_id, bool_or(coalesce(p.on_check = 'verified', false)) AS ok
+        FROM plans p LEFT JOIN plan_descriptions d ON d.id = p.app_isu_id
+        WHERE p.app_isu_id IS NOT NULL GROUP BY ALL) GROUP BY edu_program_id, year
+),
+workload AS (
+    SELECT d.edu_program_id, w.year, COUNT(*) AS workload_rows,
+           COUNT(*) FILTER (WHERE NOT {_WORKLOAD_OK}) AS incorrect_rows
+    FROM plan_workload w LEFT JOIN plan_descriptions d ON d.id = w.app_isu_id GROUP BY d.edu_program_id, w.year
+)
+SELECT coalesce(a.edu_program_id, w.edu_program_id) AS edu_program_id, coalesce(a.year, w.year) AS year,
+       coalesce(a.plans, 0) AS plans, coalesce(a.approved, 0) AS approved,
+       CASE WHEN coalesce(a.plans, 0) > 0 THEN a.approved / a.plans END AS approved_share,
+       coalesce(w.workload_rows, 0) AS workload_rows, coalesce(w.incorrect_rows, 0) AS incorrect_rows,
+       CASE WHEN coalesce(w.workload_rows, 0) > 0 THEN w.incorrect_rows / w.workload_rows END AS incorrect_share
+FROM approval a FULL JOIN workload w
+  ON a.edu_program_id IS NOT DISTINCT FROM w.edu_program_id AND a.year IS NOT DISTINCT FROM w.year
+"""

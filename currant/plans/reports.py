@@ -116,9 +116,46 @@ def approval_share_by_programme(plans: DataFrame, plan_descriptions: DataFrame,
             .select("edu_program_id", "year", "plans", "approved", _share("approved", "plans").alias("share")))
 
 
+def plan_metrics(plans: DataFrame, plan_workload: DataFrame, by: list[str],
+                 attach: DataFrame | None = None, approved_value: str = APPROVED_PLAN) -> DataFrame:
+    """Approved-plan share and incorrect-workload share per slice.
+
+    ``by`` names the slice columns: columns of the plan rows themselves (year,
+    degree level) or of ``attach``, a table keyed by ``app_isu_id`` that is
+    left-joined to both inputs (faculty, programme).  Plans count once per
+    slice (approved when any of their rows there is approved); workload counts
+    mart rows.  A slice present in only one input gets zeros for the other,
+    and a share is NULL when its total is 0.
+    """
+    def sliced(df: DataFrame) -> DataFrame:
+        if attach is None:
+            return df
+        a = attach.withColumnRenamed("app_isu_id", "_aid")
+        return df.join(a, df.app_isu_id == a._aid, "left").drop("_aid")
+
+    per_plan = (sliced(plans).where(F.col("app_isu_id").isNotNull()).groupBy(*by, "app_isu_id")
+                .agg(F.max(F.coalesce(F.col("on_check") == approved_value, F.lit(False))).alias("_ok")))
+    approval = per_plan.groupBy(*by).agg(F.count("*").alias("plans"), F.count_if("_ok").alias("approved"))
+    workload = sliced(plan_workload).groupBy(*by).agg(
+        F.count("*").alias("workload_rows"), F.count_if(~workload_correct()).alias("incorrect_rows"))
+    a = approval.select(*[F.col(c).alias(f"_a_{c}") for c in by], "plans", "approved")
+    w = workload.select(*[F.col(c).alias(f"_w_{c}") for c in by], "workload_rows", "incorrect_rows")
+    on = F.lit(True)
+    for c in by:
+        on = on & F.col(f"_a_{c}").eqNullSafe(F.col(f"_w_{c}"))
+    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+    return (a.join(w, on, "full")
+            .select(*[F.coalesce(f"_a_{c}", f"_w_{c}").alias(c) for c in by],
+                    z("plans").alias("plans"), z("approved").alias("approved"),
+                    z("workload_rows").alias("workload_rows"), z("incorrect_rows").alias("incorrect_rows"))
+            .select(*by, "plans", "approved", _share("approved", "plans").alias("approved_share"),
+                    "workload_rows", "incorrect_rows",
+                    _share("incorrect_rows", "workload_rows").alias("incorrect_share")))
+
+
 def _faculty(plan_descriptions: DataFrame) -> DataFrame:
     return plan_descriptions.select(
-        F.col("id").alias("_did"),
+        F.col("id").alias("app_isu_id"),
         F.lower(F.regexp_replace("faculty_name", r"^\s+|\s+$", "")).alias("faculty"))
 
 
@@ -126,27 +163,16 @@ def metrics_by_faculty(plans: DataFrame, plan_workload: DataFrame, plan_descript
                        year: int = 2023, approved_value: str = APPROVED_PLAN) -> DataFrame:
     """Approved-plan share and incorrect-workload share for one year per faculty
     (faculty names trimmed and lower-cased, so case and spacing do not split one)."""
-    fac = _faculty(plan_descriptions)
-    p = plans.where(F.col("year") == year).join(fac, plans.app_isu_id == fac._did, "left")
-    per_plan = (p.where(F.col("app_isu_id").isNotNull()).groupBy("faculty", "app_isu_id")
-                .agg(F.max(F.coalesce(F.col("on_check") == approved_value, F.lit(False))).alias("_ok")))
-    approval = per_plan.groupBy("faculty").agg(F.count("*").alias("plans"), F.count_if("_ok").alias("approved"))
-    w = plan_workload.where(F.col("year") == year)
-    w = w.join(fac, w.app_isu_id == fac._did, "left")
-    workload = w.groupBy("faculty").agg(F.count("*").alias("workload_rows"),
-                                        F.count_if(~workload_correct()).alias("incorrect_rows"))
-    a = approval.withColumnRenamed("faculty", "_fa")
-    b = workload.withColumnRenamed("faculty", "_fb")
-    both = a.join(b, a._fa.eqNullSafe(b._fb), "full")
-    return both.select(
-        F.coalesce("_fa", "_fb").alias("faculty"),
-        F.coalesce("plans", F.lit(0)).cast("bigint").alias("plans"),
-        F.coalesce("approved", F.lit(0)).cast("bigint").alias("approved"),
-        F.when(F.coalesce("plans", F.lit(0)) > 0, F.col("approved") / F.col("plans")).cast("double").alias("approved_share"),
-        F.coalesce("workload_rows", F.lit(0)).cast("bigint").alias("workload_rows"),
-        F.coalesce("incorrect_rows", F.lit(0)).cast("bigint").alias("incorrect_rows"),
-        F.when(F.coalesce("workload_rows", F.lit(0)) > 0, F.col("incorrect_rows") / F.col("workload_rows"))
-        .cast("double").alias("incorrect_share"))
+    return plan_metrics(plans.where(F.col("year") == year), plan_workload.where(F.col("year") == year),
+                        ["faculty"], attach=_faculty(plan_descriptions), approved_value=approved_value)
+
+
+def metrics_by_programme(plans: DataFrame, plan_workload: DataFrame, plan_descriptions: DataFrame,
+                         approved_value: str = APPROVED_PLAN) -> DataFrame:
+    """Approved-plan share and incorrect-workload share per educational programme and year."""
+    programmes = plan_descriptions.select(F.col("id").alias("app_isu_id"), "edu_program_id")
+    return plan_metrics(plans, plan_workload, ["edu_program_id", "year"], attach=programmes,
+                        approved_value=approved_value)
 
 
 def metrics_by_academic_year(plans: DataFrame, plan_workload: DataFrame, as_of: str = "2024-09-01",
