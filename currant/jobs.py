@@ -79,6 +79,10 @@ class Layers:
     def wp_up(self) -> DataFrame:
         return detail.build_wp_plan(self.versions)
 
+    @cached_property
+    def wp_up_counts(self) -> DataFrame:
+        return detail.wp_plan_link_counts(self.versions)
+
     @cached_property
     def wp_editor(self) -> DataFrame:
         return detail.build_wp_editor(self.units_full)
@@ -106,7 +110,7 @@ class Layers:
 
     @cached_property
     def plan_wp_status(self) -> DataFrame:
-        return marts.mart_plan_wp_status(self.plans, self.wp_up, self.wps, self.states)
+        return marts.mart_plan_wp_status(self.plans, self.wp_up_counts, self.wps, self.states)
 
 
 # -- staging ------------------------------------------------------------------
@@ -234,13 +238,13 @@ def report_approval_trend(spark, intake_dir):
 def report_unmarked_count(spark, intake_dir):
     """Distinct disciplines of 2022 plans whose markup lacks prerequisites or outcomes."""
     layers = Layers(spark, intake_dir)
-    return reports.report_unmarked_count(layers.markup, layers.wp_up, layers.plans, year=2022)
+    return reports.report_unmarked_count(layers.markup, layers.wp_up_counts, layers.plans, year=2022)
 
 
 def report_markup_worklist(spark, intake_dir):
     """Discipline codes whose markup must be fetched again: empty markup in plans after 2021, programs in rework excluded."""
     layers = Layers(spark, intake_dir)
-    return reports.report_markup_worklist(layers.markup, layers.wp_up, layers.plans, layers.wps,
+    return reports.report_markup_worklist(layers.markup, layers.wp_up_counts, layers.plans, layers.wps,
                                           layers.states, min_year=2021, exclude_state="RE")
 
 
@@ -400,13 +404,13 @@ def wp_in_several_states(spark, intake_dir):
 def approx_state_counts(spark, intake_dir):
     """The plan-by-state mart with sketched distinct-code counts, for very large inputs."""
     layers = Layers(spark, intake_dir)
-    return insights.approx_state_counts(layers.plans, layers.wp_up, layers.wps, layers.states)
+    return insights.approx_state_counts(layers.plans, layers.wp_up_counts, layers.wps, layers.states)
 
 
 def approx_unmarked_count(spark, intake_dir):
     """Sketched count of distinct 2022 disciplines with empty markup."""
     layers = Layers(spark, intake_dir)
-    return insights.approx_unmarked_count(layers.markup, layers.wp_up, layers.plans, year=2022)
+    return insights.approx_unmarked_count(layers.markup, layers.wp_up_counts, layers.plans, year=2022)
 
 
 def approx_editors_per_unit(spark, intake_dir):

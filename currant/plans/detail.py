@@ -149,14 +149,8 @@ def build_wp_editor(units: DataFrame) -> DataFrame:
             .select("wp_id", J.as_integer("e.id").alias("editor_id")))
 
 
-def build_wp_plan(versions: DataFrame) -> DataFrame:
-    """Links of work programs to fields of study.
-
-    Within each version the i-th program pairs with the i-th field of study
-    (the shorter list padded with NULL); pairs with both ids survive.  Each
-    surviving program then links to every field of study of every version of
-    the same plan, duplicates kept.  This is an equi-join on the plan id.
-    """
+def _link_sides(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Surviving positional (plan, program) pairs and (plan, field) elements."""
     v = versions.select(
         F.col("id").alias("plan_id"),
         J.elements(AP, J.FIELDS_OF_STUDY).alias("fields"),
@@ -168,4 +162,29 @@ def build_wp_plan(versions: DataFrame) -> DataFrame:
              .select("plan_id", "wp_id"))
     fields = (v.select("plan_id", F.explode("fields").alias("f"))
               .select("plan_id", J.as_integer("f.ap_isu_id").alias("up_id")))
+    return pairs, fields
+
+
+def build_wp_plan(versions: DataFrame) -> DataFrame:
+    """Links of work programs to fields of study.
+
+    Within each version the i-th program pairs with the i-th field of study
+    (the shorter list padded with NULL); pairs with both ids survive.  Each
+    surviving program then links to every field of study of every version of
+    the same plan, duplicates kept.  This is an equi-join on the plan id.
+    """
+    pairs, fields = _link_sides(versions)
     return pairs.join(fields, "plan_id").select("wp_id", "up_id")
+
+
+def wp_plan_link_counts(versions: DataFrame) -> DataFrame:
+    """The program-to-field links with their multiplicity, without building
+    them: per plan, a program's pair count times a field's element count,
+    summed over plans.  Equals ``build_wp_plan(...).groupBy(wp_id, up_id).count()``
+    while a plan with many versions contributes one row per distinct pair
+    instead of versions squared."""
+    pairs, fields = _link_sides(versions)
+    p = pairs.groupBy("plan_id", "wp_id").agg(F.count(F.lit(1)).alias("_p"))
+    f = fields.groupBy("plan_id", "up_id").agg(F.count(F.lit(1)).alias("_f"))
+    return (p.join(f, "plan_id").groupBy("wp_id", "up_id")
+            .agg(F.sum(F.col("_p") * F.col("_f")).alias("links")))

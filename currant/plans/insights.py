@@ -10,7 +10,7 @@ from currant.functions import jsontext as J
 from currant.operators.graph import transitive_closure
 from currant.operators.trends import cumulative_share, filled
 from currant.plans.detail import unit_programs
-from currant.plans.marts import description_flag
+from currant.plans.marts import description_flag, link_multiplicity
 from currant.plans.reports import APPROVED_CODE, _markup_in_years
 from currant.plans.staging import version_programs
 
@@ -27,7 +27,7 @@ def approx_state_counts(plans: DataFrame, wp_up: DataFrame, wps: DataFrame,
     (field of study, state) after the join, so no code list is shuffled.
     """
     plan_n = plans.groupBy(F.col("app_isu_id").alias("up_id")).agg(F.count("*").alias("_pn"))
-    link_n = wp_up.groupBy("wp_id", "up_id").agg(F.count("*").alias("_ln"))
+    link_n = link_multiplicity(wp_up)
     weights = link_n.join(plan_n, "up_id").select("wp_id", "up_id", (F.col("_ln") * F.col("_pn")).alias("_w"))
     st = F.broadcast(states.select(F.col("id").alias("_sid"), "state_name"))
     progs = (wps.join(st, wps.wp_status == st._sid)

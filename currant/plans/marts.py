@@ -54,17 +54,26 @@ def mart_unit_wp_status(wps: DataFrame, states: DataFrame, units: DataFrame,
             .agg(F.coalesce(F.sum("_editors"), F.lit(0)).cast("int").alias("number_of_editors")))
 
 
+def link_multiplicity(wp_up: DataFrame) -> DataFrame:
+    """(wp_id, up_id, _ln): how many times each link occurs, from the link
+    table itself or from link counts (a ``links`` column)."""
+    if "links" in wp_up.columns:
+        return wp_up.groupBy("wp_id", "up_id").agg(F.sum("links").alias("_ln"))
+    return wp_up.groupBy("wp_id", "up_id").agg(F.count("*").alias("_ln"))
+
+
 def mart_plan_wp_status(plans: DataFrame, wp_up: DataFrame, wps: DataFrame,
                         states: DataFrame) -> DataFrame:
     """Per field of study and state: distinct discipline codes and annotated rows.
 
     Joined rows multiply (duplicate plan rows and links inflate
-    ``annotated``).  Instead of materialising that product, plan rows and
+    ``annotated``).  ``wp_up`` is the link table or its counted form
+    (``detail.wp_plan_link_counts``).  Instead of materialising that product, plan rows and
     links are counted per key and the product of the counts weights each
     program's flag sum; the distinct codes need no weights.
     """
     plan_n = plans.groupBy(F.col("app_isu_id").alias("up_id")).agg(F.count("*").alias("_pn"))
-    link_n = wp_up.groupBy("wp_id", "up_id").agg(F.count("*").alias("_ln"))
+    link_n = link_multiplicity(wp_up)
     weights = link_n.join(plan_n, "up_id").select("wp_id", "up_id", (F.col("_ln") * F.col("_pn")).alias("_w"))
     st = _states(states.select(F.col("id").alias("_sid"), "state_name"))
     progs = (wps.join(st, wps.wp_status == st._sid)

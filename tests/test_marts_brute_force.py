@@ -66,3 +66,11 @@ def test_plan_by_state_mart(layers):
     expected = {k: (len(codes[k]), annotated[k]) for k in codes}
     got = {(r.up_id, r.state_name): (r.state_count, r.annotated) for r in layers.plan_wp_status.collect()}
     assert got == expected
+
+
+def test_link_counts_equal_counted_links(layers):
+    from currant.plans import detail
+    counted = Counter({(r.wp_id, r.up_id): r["count"]
+                       for r in layers.wp_up.groupBy("wp_id", "up_id").count().collect()})
+    got = Counter({(r.wp_id, r.up_id): r.links for r in detail.wp_plan_link_counts(layers.versions).collect()})
+    assert got == counted
