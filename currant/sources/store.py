@@ -46,14 +46,33 @@ class Warehouse:
         return done[-1] if done else None
 
     def _complete_version(self, path: str) -> bool:
+        """A version exists once its first part (the replacing write) is
+        complete; appended parts count only when complete themselves, so an
+        append interrupted by a failure never hides the table."""
         if self._complete(path):
             return True
         parts = self._children(path, "part=")
-        return bool(parts) and all(self._complete(p) for _, p in parts)
+        return bool(parts) and parts[0][0] == 0 and self._complete(parts[0][1])
 
     def exists(self, name: str) -> bool:
         return self._current_version(name) is not None
 
+    def complete_paths(self, name: str) -> list[str]:
+        """The complete part folders of a table's current version."""
+        current = self._current_version(name)
+        if current is None:
+            return []
+        _, path = current
+        parts = [p for _, p in self._children(path, "part=") if self._complete(p)]
+        return parts or [path]
+
+    def tables(self, prefix: str) -> list[str]:
+        """Names of the tables in folder ``prefix`` (one level down)."""
+        p = self._Path(f"{self.root}/{prefix}")
+        if not self._fs.exists(p):
+            return []
+        return sorted(f"{prefix}/{st.getPath().getName()}" for st in self._fs.listStatus(p) if st.isDirectory())
+
     # -- reading -----------------------------------------------------------
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The newest complete version; an absent table reads as empty when a
@@ -63,14 +82,10 @@ class Warehouse:
             if schema is None:
                 raise FileNotFoundError(f"table {name} has no complete version under {self.root}")
             return self.spark.createDataFrame([], schema)
-        _, path = current
-        parts = [p for _, p in self._children(path, "part=") if self._complete(p)]
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        if parts:
-            return reader.parquet(*parts)
-        return reader.parquet(path)
+        return reader.parquet(*self.complete_paths(name))
 
     # -- writing -----------------------------------------------------------
     def replace(self, name: str, df: DataFrame) -> str:

@@ -128,12 +128,12 @@ def stream_late_fetches(spark: SparkSession, intake_dir: str) -> DataFrame:
 
 
 def _read_batches(wh: Warehouse, name: str, schema: T.StructType) -> DataFrame:
-    spark = wh.spark
-    path = f"{wh.root}/{name}_batches"
-    jvm_path = wh._Path(path)
-    if not wh._fs.exists(jvm_path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/b=*/v=*/part=*")
+    """Every batch's output: the complete current version of each batch
+    folder, so a batch rewritten after an interrupted write counts once."""
+    paths = [p for t in wh.tables(f"{name}_batches") for p in wh.complete_paths(t)]
+    if not paths:
+        return wh.spark.createDataFrame([], schema)
+    return wh.spark.read.schema(schema).parquet(*paths)
 
 
 # -- running counts -----------------------------------------------------------

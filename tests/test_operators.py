@@ -115,3 +115,16 @@ def test_store_replace_is_atomic_and_append_adds_parts(spark):
     wh.replace("t", wh.read("t").where("x > 1"))
     assert [r.x for r in wh.read("t").collect()] == [2]
     assert wh.read("missing", a.schema).count() == 0
+
+
+def test_store_ignores_interrupted_writes(spark):
+    import os
+    root = tempfile.mkdtemp(prefix="currant-store-")
+    wh = Warehouse(spark, root)
+    wh.replace("t", spark.createDataFrame([(1,)], "x int"))
+    wh.append("t", spark.createDataFrame([(2,)], "x int"))
+    # An append and a replacement that stopped before committing: files without _SUCCESS.
+    for broken in (f"{root}/t/v=1/part=2", f"{root}/t/v=2/part=0"):
+        os.makedirs(broken)
+        spark.createDataFrame([(9,)], "x int").toPandas().to_parquet(f"{broken}/part-0.parquet")
+    assert sorted(r.x for r in wh.read("t").collect()) == [1, 2]
