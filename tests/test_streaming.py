@@ -82,3 +82,42 @@ def test_stream_counts_match_batch_counts(spark, sf001):
     by_run = history.program_status_by_run(read_intake(spark, sf001, "plan_fetches"))
     expected = by_run.groupBy(F.col("run").alias("run_date"), "status").agg(F.count(F.lit(1)).alias("programs"))
     assert spark_rows(statuses) == spark_rows(expected)
+
+
+def test_streams_resume_from_their_checkpoint(spark, landing):
+    folder, pf = landing
+    live = tempfile.mkdtemp(prefix="currant-live-")
+    root = tempfile.mkdtemp(prefix="currant-resume-")
+    wh = Warehouse(spark, f"{root}/wh")
+    os.symlink(f"{folder}/plan_fetches-1.parquet", f"{live}/plan_fetches-1.parquet")
+    sj.stage_plan_versions(spark, live, wh, f"{root}/ck-versions")
+    sj.divert_late_fetches(spark, live, wh, f"{root}/ck-late")
+    # The second file lands; both streams resume where they stopped.
+    os.symlink(f"{folder}/plan_fetches-2.parquet", f"{live}/plan_fetches-2.parquet")
+    sj.stage_plan_versions(spark, live, wh, f"{root}/ck-versions")
+    sj.divert_late_fetches(spark, live, wh, f"{root}/ck-late")
+    versions = wh.read("plan_versions", sj.VERSION_SCHEMA).select("id", staging.AP, staging.WP, "update_ts")
+    assert spark_rows(versions) == spark_rows(_first_landed(pf))
+    late_schema = sj.late_rows(pf).schema
+    assert spark_rows(sj._read_batches(wh, "late_fetches", late_schema)) == spark_rows(sj.late_rows(pf))
+    assert len(wh.tables("late_fetches_batches")) == 2
+
+
+def test_watermark_carries_across_batches(spark):
+    from tests.intake import frame, ts
+    live = tempfile.mkdtemp(prefix="currant-live-")
+    root = tempfile.mkdtemp(prefix="currant-carry-")
+    wh = Warehouse(spark, f"{root}/wh")
+    # Made-up landings: the second file brings a record fetched long before the first file's.
+    first = [{"fetch_ts": ts("2024-01-01 05:00:00"), "received_ts": ts("2024-01-01 05:00:01"),
+              "page": 1, "position": 0, "id": 1}]
+    second = [{"fetch_ts": ts("2024-01-01 03:00:00"), "received_ts": ts("2024-01-01 06:00:00"),
+               "page": 1, "position": 1, "id": 2},
+              {"fetch_ts": ts("2024-01-01 04:30:00"), "received_ts": ts("2024-01-01 06:00:01"),
+               "page": 1, "position": 2, "id": 3}]
+    frame(spark, "plan_fetches", first).coalesce(1).write.parquet(f"{live}/plan_fetches-1.parquet")
+    sj.divert_late_fetches(spark, live, wh, f"{root}/ck")
+    frame(spark, "plan_fetches", second).coalesce(1).write.parquet(f"{live}/plan_fetches-2.parquet")
+    sj.divert_late_fetches(spark, live, wh, f"{root}/ck")
+    schema = sj.late_rows(frame(spark, "plan_fetches", first)).schema
+    assert [r.id for r in sj._read_batches(wh, "late_fetches", schema).collect()] == [2]
