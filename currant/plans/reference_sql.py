@@ -663,3 +663,41 @@ SELECT coalesce(a.edu_program_id, w.edu_program_id) AS edu_program_id, coalesce(
 FROM approval a FULL JOIN workload w
   ON a.edu_program_id IS NOT DISTINCT FROM w.edu_program_id AND a.year IS NOT DISTINCT FROM w.year
 """
+
+CONSTRAINT_VIOLATIONS = _with(_VALID_PLANS, _UNITS_FULL, _DETAIL, _EDITORS_ALL_RUNS) + """,
+editors AS (SELECT DISTINCT editor_id AS id, username, first_name, last_name, email, isu_number FROM editor_elements),
+units AS (SELECT DISTINCT fak_id AS id, fak_title FROM unit_fetches),
+plan_rows AS (SELECT DISTINCT * FROM plans),
+state_rows AS (SELECT DISTINCT * FROM states),
+unique_keys AS (
+    SELECT 'editors' AS table_name, 'id' AS column_name, CAST(id AS VARCHAR) AS value, COUNT(*) AS "rows"
+    FROM editors WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1
+    UNION ALL
+    SELECT 'units', 'id', CAST(id AS VARCHAR), COUNT(*) FROM units WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1
+    UNION ALL
+    SELECT 'states', 'state_name', state_name, COUNT(*) FROM state_rows WHERE state_name IS NOT NULL
+    GROUP BY state_name HAVING COUNT(*) > 1
+),
+widths AS (
+    SELECT 'editors' AS table_name, c.column_name, c.value FROM editors,
+        (VALUES ('username', 50), ('first_name', 50), ('last_name', 50), ('email', 50), ('isu_number', 6)) w(col, width),
+        LATERAL (SELECT w.col AS column_name,
+                        CASE w.col WHEN 'username' THEN username WHEN 'first_name' THEN first_name
+                                   WHEN 'last_name' THEN last_name WHEN 'email' THEN email
+                                   ELSE isu_number END AS value) c
+    WHERE length(c.value) > w.width
+    UNION ALL
+    SELECT 'units', 'fak_title', fak_title FROM units WHERE length(fak_title) > 100
+    UNION ALL
+    SELECT 'plans', 'on_check', on_check FROM plan_rows WHERE length(on_check) > 20
+    UNION ALL
+    SELECT 'plans', 'qualification', qualification FROM plan_rows WHERE length(qualification) > 20
+    UNION ALL
+    SELECT 'states', 'cop_state', cop_state FROM state_rows WHERE length(cop_state) > 2
+    UNION ALL
+    SELECT 'states', 'state_name', state_name FROM state_rows WHERE length(state_name) > 20
+)
+SELECT table_name, column_name, 'unique' AS rule, value, "rows" FROM unique_keys
+UNION ALL
+SELECT table_name, column_name, 'max_length', value, COUNT(*) FROM widths GROUP BY table_name, column_name, value
+"""
