@@ -23,6 +23,9 @@ from currant.sources.store import Warehouse
 from currant.streaming.sources import intake_stream, run_until_caught_up
 
 LATENESS_SECONDS = 3600
+# Files per micro-batch: a backlog of landed files is worked off in bounded
+# batches rather than one batch the size of the backlog.
+FILES_PER_BATCH = 256
 
 VERSION_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField(AP, T.StringType()),
@@ -62,7 +65,7 @@ def stage_plan_versions(spark: SparkSession, intake_dir: str, wh: Warehouse, che
         new = firsts.join(stored, ["id", "digest"], "left_anti")
         wh.append("plan_versions", new)
 
-    run_until_caught_up(intake_stream(spark, intake_dir, "plan_fetches"), process, checkpoint)
+    run_until_caught_up(intake_stream(spark, intake_dir, "plan_fetches", FILES_PER_BATCH), process, checkpoint)
 
 
 def stream_plan_versions(spark: SparkSession, intake_dir: str) -> DataFrame:
@@ -114,7 +117,7 @@ def divert_late_fetches(spark: SparkSession, intake_dir: str, wh: Warehouse, che
         _write_once(wh, "late_fetches", batch_id, late)
         wh.append("late_state", batch.select(F.max("fetch_ts").alias("max_fetch_ts")))
 
-    run_until_caught_up(intake_stream(spark, intake_dir, "plan_fetches"), process, checkpoint)
+    run_until_caught_up(intake_stream(spark, intake_dir, "plan_fetches", FILES_PER_BATCH), process, checkpoint)
 
 
 def stream_late_fetches(spark: SparkSession, intake_dir: str) -> DataFrame:
@@ -155,7 +158,7 @@ def _current_counts(wh: Warehouse, name: str, schema: T.StructType, keys: list[s
 
 def count_unit_listings(spark: SparkSession, intake_dir: str, wh: Warehouse, checkpoint: str) -> None:
     """Running per-run, per-unit counts of listed rows and distinct programs."""
-    s = intake_stream(spark, intake_dir, "unit_fetches")
+    s = intake_stream(spark, intake_dir, "unit_fetches", FILES_PER_BATCH)
     wp_id = J.as_integer(J.object_fields("wp_list", "struct<id:string>")["id"])
     agg = (s.select(run_date(F.col("fetch_ts")).alias("run_date"), "fak_id",
                     F.col("position").isNotNull().alias("_listed"),
@@ -185,7 +188,7 @@ def stream_unit_listing_counts(spark: SparkSession, intake_dir: str) -> DataFram
 def count_statuses(spark: SparkSession, intake_dir: str, wh: Warehouse, checkpoint: str) -> None:
     """Running status of every program per run (its element in the run's
     latest valid record), merged by (run, program) batch by batch."""
-    s = intake_stream(spark, intake_dir, "plan_fetches")
+    s = intake_stream(spark, intake_dir, "plan_fetches", FILES_PER_BATCH)
     recs = plan_records(s).where("valid")
     el = (recs.select("fetch_ts", "page", "position",
                       F.posexplode(J.elements(F.col("wp_key"), J.PLAN_PROGRAMS)).alias("pos", "e"))
