@@ -12,6 +12,7 @@ load compares with what is stored, so repeating a step adds nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from currant.sources.intake import Intake
 from currant.sources.store import Warehouse
 
 TREND_GRAIN = "week"
+# Independent steps submitted at the same time.
+PARALLEL_STEPS = 4
 
 STAGING_TABLES = ["stg_work_programs", "stg_practice", "stg_su_wp", "stg_evaluation_tools",
                   "stg_up_detail", "stg_wp_detail"]
@@ -58,6 +61,21 @@ class Run:
         action()
         self.wh._fs.create(self._marker(name), True).close()
 
+    def steps(self, named_actions) -> None:
+        """Run independent steps at the same time: each is a separate Spark
+        job submitted from its own thread, so small steps share the cluster
+        instead of waiting in line.  The first failure is raised after all
+        steps have ended, and finished steps keep their markers."""
+        named_actions = [(n, a) for n, a in named_actions if not self.done(n)]
+        if len(named_actions) <= 1:
+            for name, action in named_actions:
+                self.step(name, action)
+            return
+        with ThreadPoolExecutor(max_workers=min(PARALLEL_STEPS, len(named_actions))) as pool:
+            futures = [pool.submit(self.step, name, action) for name, action in named_actions]
+        for f in futures:
+            f.result()
+
     def _read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         if not self.wh.exists(name):
             return None
@@ -102,20 +120,21 @@ class Run:
             self.wh.replace("quarantine_detail_validation",
                             audits.detail_response_validation(i.plan_detail_responses))
 
-        for name, action in [("stg_work_programs", work_programs), ("stg_practice", practice),
-                             ("stg_su_wp", units), ("stg_evaluation_tools", tools),
-                             ("stg_up_detail", details), ("stg_wp_detail", wp_details),
-                             ("quarantine_malformed_json", malformed)]:
-            self.step(name, action)
+        self.steps([("stg_work_programs", work_programs), ("stg_practice", practice),
+                    ("stg_su_wp", units), ("stg_evaluation_tools", tools),
+                    ("quarantine_malformed_json", malformed)])
+        # Both read the staged plan versions.
+        self.steps([("stg_up_detail", details), ("stg_wp_detail", wp_details)])
 
     # -- histories ------------------------------------------------------------
     def histories(self) -> None:
         i = self.intake
-        for name, build in [("hist_plan_versions", lambda: history.plan_version_history(i.plan_fetches)),
-                            ("hist_wp_status", lambda: history.wp_status_history(i.plan_fetches)),
-                            ("hist_editors", lambda: history.editor_history(i.unit_fetches)),
-                            ("hist_markup", lambda: history.markup_history(i.markup_responses))]:
-            self.step(name, lambda name=name, build=build: self.wh.replace(name, build()))
+        self.steps([(name, lambda name=name, build=build: self.wh.replace(name, build()))
+                    for name, build in [
+                        ("hist_plan_versions", lambda: history.plan_version_history(i.plan_fetches)),
+                        ("hist_wp_status", lambda: history.wp_status_history(i.plan_fetches)),
+                        ("hist_editors", lambda: history.editor_history(i.unit_fetches)),
+                        ("hist_markup", lambda: history.markup_history(i.markup_responses))]])
 
     # -- detail layer -------------------------------------------------------
     def detail_layer(self) -> None:
@@ -142,11 +161,12 @@ class Run:
             self.wh.replace("dds_wp", detail.build_work_programs(
                 versions(), su_wp(), self.wh.read("dds_states"), self.run_ts))
 
-        for name, action in [("dds_editors", editors), ("dds_states", states), ("dds_units", units),
-                             ("dds_up", plans), ("dds_wp", wps),
-                             ("dds_wp_editor", lambda: self.wh.replace("dds_wp_editor", detail.build_wp_editor(su_wp()))),
-                             ("dds_wp_up", lambda: self.wh.replace("dds_wp_up", detail.build_wp_plan(versions())))]:
-            self.step(name, action)
+        self.steps([("dds_editors", editors), ("dds_states", states), ("dds_units", units),
+                    ("dds_up", plans),
+                    ("dds_wp_editor", lambda: self.wh.replace("dds_wp_editor", detail.build_wp_editor(su_wp()))),
+                    ("dds_wp_up", lambda: self.wh.replace("dds_wp_up", detail.build_wp_plan(versions())))])
+        # Work-program rows need the status ids.
+        self.step("dds_wp", wps)
 
     # -- markup -------------------------------------------------------------
     def markup(self, responses: DataFrame | None = None) -> None:
@@ -159,15 +179,16 @@ class Run:
     # -- marts --------------------------------------------------------------
     def marts(self) -> None:
         r = self.wh.read
-        self.step("cdm_up_lab", lambda: self.wh.replace("cdm_up_lab", marts.mart_plan_workload(r("dds_up"))))
-        self.step("cdm_wp_statuses", lambda: self.wh.replace(
-            "cdm_wp_statuses", marts.mart_wp_status(r("dds_wp"), r("dds_states"))))
-        self.step("cdm_su_wp_statuses", lambda: self.wh.replace(
-            "cdm_su_wp_statuses", marts.mart_unit_wp_status(r("dds_wp"), r("dds_states"), r("dds_units"),
-                                                            r("dds_wp_editor"))))
-        self.step("cdm_up_wp_statuses", lambda: self.wh.replace(
-            "cdm_up_wp_statuses", marts.mart_plan_wp_status(r("dds_up"), r("dds_wp_up"), r("dds_wp"),
-                                                            r("dds_states"))))
+        self.steps([
+            ("cdm_up_lab", lambda: self.wh.replace("cdm_up_lab", marts.mart_plan_workload(r("dds_up")))),
+            ("cdm_wp_statuses", lambda: self.wh.replace(
+                "cdm_wp_statuses", marts.mart_wp_status(r("dds_wp"), r("dds_states")))),
+            ("cdm_su_wp_statuses", lambda: self.wh.replace(
+                "cdm_su_wp_statuses", marts.mart_unit_wp_status(r("dds_wp"), r("dds_states"), r("dds_units"),
+                                                                r("dds_wp_editor")))),
+            ("cdm_up_wp_statuses", lambda: self.wh.replace(
+                "cdm_up_wp_statuses", marts.mart_plan_wp_status(r("dds_up"), r("dds_wp_up"), r("dds_wp"),
+                                                                r("dds_states"))))])
 
     # -- reports ------------------------------------------------------------
     def reports(self) -> None:
@@ -181,8 +202,8 @@ class Run:
             "report_markup_worklist": lambda: reports.report_markup_worklist(
                 r("stg_wp_markup"), r("dds_wp_up"), r("dds_up"), r("dds_wp"), r("dds_states")),
         }
-        for name, build in jobs.items():
-            self.step(name, lambda name=name, build=build: self.wh.replace(name, build()))
+        self.steps([(name, lambda name=name, build=build: self.wh.replace(name, build()))
+                    for name, build in jobs.items()])
 
     def daily(self) -> None:
         self.staging()
