@@ -701,3 +701,23 @@ SELECT table_name, column_name, 'unique' AS rule, value, "rows" FROM unique_keys
 UNION ALL
 SELECT table_name, column_name, 'max_length', value, COUNT(*) FROM widths GROUP BY table_name, column_name, value
 """
+
+STREAM_UNIT_LISTING_COUNTS = """
+SELECT CAST(fetch_ts AS DATE) AS run_date, fak_id,
+       COUNT(*) FILTER (WHERE position IS NOT NULL) AS "rows",
+       COUNT(DISTINCT CASE WHEN position IS NOT NULL AND json_valid(wp_list) AND json_type(wp_list) = 'OBJECT'
+                           THEN {wid} END) AS programs
+FROM unit_fetches GROUP BY 1, 2
+""".format(wid=_as_bigint(_str("wp_list", "id")))
+
+STREAM_STATUS_COUNTS = _with(_VALID_PLANS, _STATUS_BY_RUN) + """
+SELECT run AS run_date, status, COUNT(*) AS programs FROM status_by_run GROUP BY run, status
+"""
+
+STREAM_LATE_FETCHES = """
+SELECT id, fetch_ts, received_ts, page, position FROM (
+    SELECT *, max(fetch_ts) OVER (ORDER BY received_ts
+                                  RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS seen
+    FROM plan_fetches
+) WHERE fetch_ts < seen - INTERVAL 1 HOUR
+"""

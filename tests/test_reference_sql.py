@@ -6,9 +6,14 @@ import pytest
 
 from currant import jobs
 from currant.plans import reference_sql
+from currant.streaming import jobs as stream_jobs
 from currant.sources.intake import INTAKE_TABLES
 from tests.rows import duckdb_rows, spark_rows
 
+def job(name):
+    return getattr(jobs, name, None) or getattr(stream_jobs, name)
+
+
 # Jobs that build the unit dimension, which refuses units listed under two titles.
 NEED_ONE_TITLE_PER_UNIT = {"build_units", "mart_unit_wp_status"}
 
@@ -21,7 +26,7 @@ def test_job_matches_reference_sql(spark, data_dir, name, folder_name):
     if folder_name == "odd" and name in NEED_ONE_TITLE_PER_UNIT:
         pytest.skip("the odd folder lists units under two titles; see test_units_with_two_titles_fail")
     folder = os.path.join(data_dir, folder_name)
-    df = getattr(jobs, name)(spark, folder)
+    df = job(name)(spark, folder)
     names, expected = duckdb_rows(getattr(reference_sql, name.upper()), folder, INTAKE_TABLES)
     assert df.columns == names
     got = spark_rows(df)
