@@ -262,7 +262,9 @@ def markup_refresh_cycle(run: Run) -> DataFrame:
     """Day over day: the worklist of codes with empty markup drives the day's
     markup requests, whose responses update the markup, which shrinks the
     next day's worklist.  Responses landed on a day answer that day's
-    requests; codes are matched after trimming the requested text.
+    requests; codes are matched after trimming the requested text.  On the
+    first day no markup is stored yet, so every response of that day is
+    loaded to seed it.
 
     Returns per day: worklist size, codes answered, and the worklist after
     the day's update.
