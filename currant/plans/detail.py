@@ -31,6 +31,12 @@ EDITOR_FIELDS = ["username", "first_name", "last_name", "email", "isu_number"]
 UNIT_TITLE_WIDTH = 100
 
 
+def small_states(states: DataFrame) -> DataFrame:
+    """The status dimension marked for broadcast when it is the local table
+    that the label rule bounds; otherwise as it is."""
+    return F.broadcast(states) if states.isLocal() else states
+
+
 def state_label(code: Column) -> Column:
     expr = F
     for k, v in STATE_LABELS.items():
@@ -80,14 +86,18 @@ def state_candidates(versions: DataFrame) -> DataFrame:
         F.col("id").cast("int").alias("id"), "cop_state", "state_name")
 
 
-def build_states(versions: DataFrame) -> DataFrame:
+def build_states(versions: DataFrame, strict: bool = True) -> DataFrame:
     """Status dimension rebuilt from the distinct status codes of all versions.
 
     Two codes may not share a label, so at most five codes pass (four named
-    codes and one other): that bounds the table's size, and it is broadcast
-    wherever it joins.
+    codes and one other): that bounds the table's size, it is returned as a
+    local table and broadcast wherever it joins.  With ``strict=False`` the
+    rule is not enforced, every code keeps its own row, and joins are left to
+    the optimizer's measured sizes.
     """
     states = state_candidates(versions)
+    if not strict:
+        return states
     shared = states.groupBy("state_name").count().where(F.col("count") > 1)
     fail_if_any(shared, "status codes share a label", "state_name")
     # Bounded by the label rule just checked, so it is held as a local table.
@@ -120,26 +130,31 @@ def build_plans(details: DataFrame, run_ts) -> DataFrame:
                     run_timestamp(run_ts).alias("update_ts")))
 
 
-def build_work_programs(versions: DataFrame, units: DataFrame, states: DataFrame, run_ts) -> DataFrame:
+def build_work_programs(versions: DataFrame, units: DataFrame, states: DataFrame, run_ts,
+                        stamp: str = "run") -> DataFrame:
     """Work-program rows of every staged version, with title and unit looked up
     by discipline code and the status id.
 
     Both sides are made distinct before the code join, which cuts the many
-    repeated versions down to distinct program variants first.
+    repeated versions down to distinct program variants first.  Every row is
+    stamped with the run time; ``stamp="source"`` keeps each version's
+    staging time instead, so trends follow the real staging history.
     """
+    keep = ["update_ts"] if stamp == "source" else []
     progs = (version_programs(versions)
-             .select("wp_id", "discipline_code", F.col("description").alias("wp_description"), "status")
+             .select("wp_id", "discipline_code", F.col("description").alias("wp_description"), "status", *keep)
              .distinct())
     listed = (unit_programs(units)
               .select(F.col("fak_id").alias("unit_id"), F.col("p.title").alias("wp_title"),
                       F.col("p.discipline_code").alias("unit_code"))
               .where(F.col("unit_code").isNotNull()).distinct())
-    st = F.broadcast(states.select(F.col("id").alias("wp_status"), F.col("cop_state")))
-    return (progs.join(listed, progs.discipline_code == listed.unit_code, "left")
-            .join(st, F.col("status") == F.col("cop_state"), "left")
-            .select("wp_id", "discipline_code", "wp_title", "wp_status", "unit_id", "wp_description")
-            .distinct()
-            .withColumn("update_ts", run_timestamp(run_ts)))
+    st = small_states(states).select(F.col("id").alias("wp_status"), F.col("cop_state"))
+    joined = (progs.join(listed, progs.discipline_code == listed.unit_code, "left")
+              .join(st, F.col("status") == F.col("cop_state"), "left"))
+    cols = ["wp_id", "discipline_code", "wp_title", "wp_status", "unit_id", "wp_description"]
+    if stamp == "source":
+        return joined.select(*cols, "update_ts").distinct()
+    return joined.select(*cols).distinct().withColumn("update_ts", run_timestamp(run_ts))
 
 
 def build_wp_editor(units: DataFrame) -> DataFrame:
@@ -149,8 +164,24 @@ def build_wp_editor(units: DataFrame) -> DataFrame:
             .select("wp_id", J.as_integer("e.id").alias("editor_id")))
 
 
-def _link_sides(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Surviving positional (plan, program) pairs and (plan, field) elements."""
+def _link_sides(versions: DataFrame, pairing: str = "positional") -> tuple[DataFrame, DataFrame]:
+    """Surviving (plan, program) pairs and (plan, field) elements.
+
+    With ``pairing="all"`` every program of a version pairs with every field
+    of the same version, and the plan key is the version itself.
+    """
+    if pairing == "all":
+        v = versions.select(
+            F.sha2(F.concat_ws("|", F.col("id").cast("string"), F.col(AP), F.col("wp_in_academic_plan"),
+                               F.col("update_ts").cast("string")), 256).alias("plan_id"),
+            J.elements(AP, J.FIELDS_OF_STUDY).alias("fields"),
+            J.elements("wp_in_academic_plan", J.PLAN_PROGRAMS).alias("progs"))
+        pairs = (v.select("plan_id", F.explode("progs").alias("p"))
+                 .select("plan_id", J.as_integer("p.id").alias("wp_id")).where(F.col("wp_id").isNotNull()))
+        fields = (v.select("plan_id", F.explode("fields").alias("f"))
+                  .select("plan_id", J.as_integer("f.ap_isu_id").alias("up_id"))
+                  .where(F.col("up_id").isNotNull()))
+        return pairs, fields
     v = versions.select(
         F.col("id").alias("plan_id"),
         J.elements(AP, J.FIELDS_OF_STUDY).alias("fields"),
@@ -165,25 +196,27 @@ def _link_sides(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs, fields
 
 
-def build_wp_plan(versions: DataFrame) -> DataFrame:
+def build_wp_plan(versions: DataFrame, pairing: str = "positional") -> DataFrame:
     """Links of work programs to fields of study.
 
     Within each version the i-th program pairs with the i-th field of study
     (the shorter list padded with NULL); pairs with both ids survive.  Each
     surviving program then links to every field of study of every version of
     the same plan, duplicates kept.  This is an equi-join on the plan id.
+    ``pairing="all"`` links every program of a version to every field of
+    study of that version instead.
     """
-    pairs, fields = _link_sides(versions)
+    pairs, fields = _link_sides(versions, pairing)
     return pairs.join(fields, "plan_id").select("wp_id", "up_id")
 
 
-def wp_plan_link_counts(versions: DataFrame) -> DataFrame:
+def wp_plan_link_counts(versions: DataFrame, pairing: str = "positional") -> DataFrame:
     """The program-to-field links with their multiplicity, without building
     them: per plan, a program's pair count times a field's element count,
     summed over plans.  Equals ``build_wp_plan(...).groupBy(wp_id, up_id).count()``
     while a plan with many versions contributes one row per distinct pair
     instead of versions squared."""
-    pairs, fields = _link_sides(versions)
+    pairs, fields = _link_sides(versions, pairing)
     p = pairs.groupBy("plan_id", "wp_id").agg(F.count(F.lit(1)).alias("_p"))
     f = fields.groupBy("plan_id", "up_id").agg(F.count(F.lit(1)).alias("_f"))
     return (p.join(f, "plan_id").groupBy("wp_id", "up_id")

@@ -24,13 +24,13 @@ def mart_plan_workload(plans: DataFrame) -> DataFrame:
 
 
 def _states(states: DataFrame) -> DataFrame:
-    # The status dimension holds at most five rows (see build_states).
-    return F.broadcast(states)
+    from currant.plans.detail import small_states
+    return small_states(states)
 
 
 def mart_wp_status(wps: DataFrame, states: DataFrame) -> DataFrame:
     """Each program row with its status code, time stamp and description."""
-    st = _states(states.select(F.col("id").alias("_sid"), "cop_state"))
+    st = _states(states).select(F.col("id").alias("_sid"), "cop_state")
     return (wps.join(st, wps.wp_status == st._sid)
             .select("wp_id", "update_ts", "cop_state", "wp_description"))
 
@@ -43,7 +43,7 @@ def mart_unit_wp_status(wps: DataFrame, states: DataFrame, units: DataFrame,
     summing each program's number of non-NULL editor links, so links are
     counted per program first and never fan out in a shuffle.
     """
-    st = _states(states.select(F.col("id").alias("_sid"), "state_name"))
+    st = _states(states).select(F.col("id").alias("_sid"), "state_name")
     u = units.select(F.col("id").alias("_uid"), "unit_title")
     links = wp_editor.groupBy("wp_id").agg(F.count("editor_id").alias("_editors"))
     rows = (wps.join(st, wps.wp_status == st._sid)
@@ -75,7 +75,7 @@ def mart_plan_wp_status(plans: DataFrame, wp_up: DataFrame, wps: DataFrame,
     plan_n = plans.groupBy(F.col("app_isu_id").alias("up_id")).agg(F.count("*").alias("_pn"))
     link_n = link_multiplicity(wp_up)
     weights = link_n.join(plan_n, "up_id").select("wp_id", "up_id", (F.col("_ln") * F.col("_pn")).alias("_w"))
-    st = _states(states.select(F.col("id").alias("_sid"), "state_name"))
+    st = _states(states).select(F.col("id").alias("_sid"), "state_name")
     progs = (wps.join(st, wps.wp_status == st._sid)
              .groupBy("wp_id", "state_name")
              .agg(F.sum(description_flag()).alias("_flags"),

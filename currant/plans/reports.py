@@ -66,8 +66,9 @@ def report_markup_worklist(markup: DataFrame, wp_up: DataFrame, plans: DataFrame
     anti join on the non-NULL ids plus one global "set holds a NULL" flag.
     """
     rows = _markup_in_years(markup, wp_up, plans, F.col("year") > min_year)
-    excluded_ids = states.where(F.col("cop_state") == exclude_state).select(F.col("id").alias("wp_status"))
-    excluded = wps.join(F.broadcast(excluded_ids), "wp_status", "left_semi").select("wp_id")
+    from currant.plans.detail import small_states
+    excluded_ids = small_states(states).where(F.col("cop_state") == exclude_state).select(F.col("id").alias("wp_status"))
+    excluded = wps.join(excluded_ids, "wp_status", "left_semi").select("wp_id")
     has_null = excluded.select(F.coalesce(F.max(F.col("wp_id").isNull()), F.lit(False))).scalar()
     kept = (rows.where(F.col("id").isNotNull())
             .join(excluded.where(F.col("wp_id").isNotNull()).select(F.col("wp_id").alias("id")).distinct(),

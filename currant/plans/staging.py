@@ -69,21 +69,27 @@ def payload_digest(ap: Column, wp: Column) -> Column:
     return F.sha2(F.to_json(F.struct(ap.alias("a"), wp.alias("w"))), 256)
 
 
-def load_work_programs(plan_fetches: DataFrame, history: DataFrame | None = None) -> Loaded:
+def load_work_programs(plan_fetches: DataFrame, history: DataFrame | None = None,
+                       against: str = "history") -> Loaded:
     """Plan versions to append: one row per (id, payload) never stored before.
 
     The payload (fields of study, work programs) is compared as JSON values
     through its canonical text; ``update_ts`` is the earliest fetch time of
     any record carrying it, so a late landing counts at its fetch time.
     Stored texts are canonical, so a return to an earlier payload (A, B, A)
-    finds it and adds nothing.
+    finds it and adds nothing.  With ``against="latest"`` a payload is
+    compared only with each plan's latest stored version, so a return to an
+    earlier payload is stored again; within one batch, consecutive repeats
+    of a payload then collapse by fetch order.
     """
     records = plan_records(plan_fetches)
     batch = (records.where("valid")
              .groupBy("id", "ap_key", "wp_key")
              .agg(F.min("fetch_ts").alias("update_ts"))
              .select("id", F.col("ap_key").alias(AP), F.col("wp_key").alias(WP), "update_ts"))
-    if history is not None:
+    if against == "latest":
+        batch = _changes_against_latest(records.where("valid"), history)
+    elif history is not None:
         h = history.select("id", payload_digest(F.col(AP), F.col(WP)).alias("_d")).distinct()
         b = batch.withColumn("_d", payload_digest(F.col(AP), F.col(WP)))
         batch = b.join(h, ["id", "_d"], "left_anti").drop("_d")
@@ -91,6 +97,24 @@ def load_work_programs(plan_fetches: DataFrame, history: DataFrame | None = None
     return Loaded(batch, quarantine)
 
 
+def _changes_against_latest(valid: DataFrame, history: DataFrame | None) -> DataFrame:
+    """Versions where the payload differs from the plan's previous payload,
+    the first one compared with the latest stored version."""
+    from pyspark.sql import Window
+    recs = (valid.select("id", "fetch_ts", "page", "position", "ap_key", "wp_key").distinct()
+            .withColumn("_d", payload_digest(F.col("ap_key"), F.col("wp_key"))))
+    w = Window.partitionBy("id").orderBy("fetch_ts", "page", "position", "_d")
+    prev = F.lag("_d").over(w)
+    if history is not None:
+        latest = (history.groupBy("id")
+                  .agg(F.max_by(payload_digest(F.col(AP), F.col(WP)), "update_ts").alias("_stored")))
+        recs = recs.join(latest, "id", "left")
+        prev = F.coalesce(prev, F.col("_stored"))
+    changed = recs.withColumn("_prev", prev).where(~F.col("_d").eqNullSafe(F.col("_prev")))
+    return changed.select("id", F.col("ap_key").alias(AP), F.col("wp_key").alias(WP),
+                          F.col("fetch_ts").alias("update_ts"))
+
+
 def plan_versions(plan_fetches: DataFrame) -> DataFrame:
     """Every staged plan version, as a first full load of the intake stores them."""
     return load_work_programs(plan_fetches).rows

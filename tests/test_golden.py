@@ -145,3 +145,25 @@ def test_worklist_not_in_with_a_null_program_id_is_empty(spark, layers):
     worklist = reports.report_markup_worklist(layers["markup"], layers["wp_up"], layers["plans"], wps,
                                               layers["states"], min_year=2022, exclude_state="AC")
     assert worklist.count() == 0
+
+
+def test_all_pairing_links_every_program_of_a_version(layers):
+    links = detail.build_wp_plan(layers["versions"], pairing="all")
+    assert rows(links, "wp_id", "up_id") == [
+        (1, 101), (1, 102), (1, 103), (2, 101), (2, 102), (2, 103), (3, 102), (3, 103)]
+
+
+def test_non_strict_states_keep_every_code(spark):
+    from tests.intake import frame, js, ts
+    t = ts("2024-01-01 04:00:00")
+    # Made-up statuses: two codes without a named label.
+    pf = frame(spark, "plan_fetches", [
+        {"fetch_ts": t, "received_ts": t, "page": 1, "position": i, "id": 1 + i,
+         "wp_in_academic_plan": js([{"id": i, "status": code}])} for i, code in enumerate(["WK", "XX", "AC"])])
+    got = rows(detail.build_states(staging.plan_versions(pf), strict=False), "id", "cop_state", "state_name")
+    assert got == [(1, "AC", "одобрено"), (2, "WK", "в работе"), (3, "XX", "в работе")]
+
+
+def test_source_stamps_keep_version_times(layers):
+    wps = detail.build_work_programs(layers["versions"], layers["su_wp"], layers["states"], RUN_TS, stamp="source")
+    assert {str(r.update_ts) for r in wps.collect()} == {"2024-01-01 01:00:00"}

@@ -120,3 +120,18 @@ def test_plan_details_are_never_refreshed(spark, sf001):
     stored = spark.createDataFrame(first.collect(), first.schema)
     assert staging.load_plan_details(pd_, versions, stored).rows.count() == 0
     assert stored.groupBy("id").count().where("count > 1").count() == 0
+
+
+def test_against_latest_stores_a_return_to_an_earlier_payload(spark):
+    # Made-up payloads: A, B, A again, then A once more.
+    pays = [js([{"id": 1, "status": s}]) for s in ("AC", "EX", "AC", "AC")]
+    rows = [{"fetch_ts": ts(f"2024-0{m}-01 04:00:00"), "received_ts": ts(f"2024-0{m}-01 04:00:01"), "page": 1,
+             "position": 0, "id": 7, "wp_in_academic_plan": p} for m, p in zip(range(1, 5), pays)]
+    pf = frame(spark, "plan_fetches", rows)
+    got = sorted(r.update_ts.month for r in staging.load_work_programs(pf, against="latest").rows.collect())
+    assert got == [1, 2, 3]
+    stored = staging.load_work_programs(one_run(pf, runs(pf)[0]), against="latest").rows
+    stored = spark.createDataFrame(stored.collect(), stored.schema)
+    later = pf.where(F.to_date("fetch_ts") > F.lit(runs(pf)[0]))
+    got = sorted(r.update_ts.month for r in staging.load_work_programs(later, stored, against="latest").rows.collect())
+    assert got == [2, 3]
