@@ -36,15 +36,18 @@ def mart_wp_status(wps: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def mart_unit_wp_status(wps: DataFrame, states: DataFrame, units: DataFrame,
-                        wp_editor: DataFrame) -> DataFrame:
+                        wp_editor: DataFrame, distinct: bool = False) -> DataFrame:
     """Editor count per program row, state, unit and description flag.
 
     Links multiply rows in the source definition; the same count comes from
     summing each program's number of non-NULL editor links, so links are
-    counted per program first and never fan out in a shuffle.
+    counted per program first and never fan out in a shuffle.  With
+    ``distinct=True`` a program's repeated links to one editor count once.
     """
     st = _states(states).select(F.col("id").alias("_sid"), "state_name")
     u = units.select(F.col("id").alias("_uid"), "unit_title")
+    if distinct:
+        wp_editor = wp_editor.where(F.col("editor_id").isNotNull()).distinct()
     links = wp_editor.groupBy("wp_id").agg(F.count("editor_id").alias("_editors"))
     rows = (wps.join(st, wps.wp_status == st._sid)
             .join(u, F.col("unit_id") == u._uid, "left")
@@ -63,18 +66,20 @@ def link_multiplicity(wp_up: DataFrame) -> DataFrame:
 
 
 def mart_plan_wp_status(plans: DataFrame, wp_up: DataFrame, wps: DataFrame,
-                        states: DataFrame) -> DataFrame:
+                        states: DataFrame, distinct: bool = False) -> DataFrame:
     """Per field of study and state: distinct discipline codes and annotated rows.
 
     Joined rows multiply (duplicate plan rows and links inflate
     ``annotated``).  ``wp_up`` is the link table or its counted form
-    (``detail.wp_plan_link_counts``).  Instead of materialising that product, plan rows and
+    (``detail.wp_plan_link_counts``).  With ``distinct=True`` each plan and
+    each link counts once, so ``annotated`` counts annotated program rows.  Instead of materialising that product, plan rows and
     links are counted per key and the product of the counts weights each
     program's flag sum; the distinct codes need no weights.
     """
     plan_n = plans.groupBy(F.col("app_isu_id").alias("up_id")).agg(F.count("*").alias("_pn"))
     link_n = link_multiplicity(wp_up)
-    weights = link_n.join(plan_n, "up_id").select("wp_id", "up_id", (F.col("_ln") * F.col("_pn")).alias("_w"))
+    weight = F.lit(1) if distinct else F.col("_ln") * F.col("_pn")
+    weights = link_n.join(plan_n, "up_id").select("wp_id", "up_id", weight.alias("_w"))
     st = _states(states).select(F.col("id").alias("_sid"), "state_name")
     progs = (wps.join(st, wps.wp_status == st._sid)
              .groupBy("wp_id", "state_name")

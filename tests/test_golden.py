@@ -167,3 +167,11 @@ def test_non_strict_states_keep_every_code(spark):
 def test_source_stamps_keep_version_times(layers):
     wps = detail.build_work_programs(layers["versions"], layers["su_wp"], layers["states"], RUN_TS, stamp="source")
     assert {str(r.update_ts) for r in wps.collect()} == {"2024-01-01 01:00:00"}
+
+
+def test_distinct_marts_count_duplicates_once(layers):
+    m4 = marts.mart_plan_wp_status(layers["plans"], layers["wp_up"], layers["wps"], layers["states"], distinct=True)
+    assert rows(m4, *m4.columns) == [(101, "одобрено", 1, 1), (102, "в работе", 1, 1), (102, "одобрено", 1, 1)]
+    doubled = layers["wp_editor"].unionByName(layers["wp_editor"])
+    m3 = marts.mart_unit_wp_status(layers["wps"], layers["states"], layers["units"], doubled, distinct=True)
+    assert [r.number_of_editors for r in m3.orderBy("wp_id").collect()] == [2, 0, 0]
