@@ -297,6 +297,8 @@ def markup_refresh_cycle(run: Run) -> DataFrame:
 
 
 def markup_refresh_cycle_job(spark: SparkSession, intake_dir: str) -> DataFrame:
+    """Stage and build the detail layer, then run the markup cycle day by day;
+    per day the worklist size, the codes answered and what remains."""
     run = _fresh_run(spark, intake_dir, "markup-cycle")
     run.staging()
     run.detail_layer()

@@ -121,6 +121,7 @@ def divert_late_fetches(spark: SparkSession, intake_dir: str, wh: Warehouse, che
 
 
 def stream_late_fetches(spark: SparkSession, intake_dir: str) -> DataFrame:
+    """Plan records that landed behind the watermark, as the streaming job diverts them."""
     root = scratch_path(spark, "stream-late-fetches")
     wh = Warehouse(spark, f"{root}/warehouse")
     divert_late_fetches(spark, intake_dir, wh, f"{root}/checkpoint")
@@ -173,6 +174,7 @@ def count_unit_listings(spark: SparkSession, intake_dir: str, wh: Warehouse, che
 
 
 def stream_unit_listing_counts(spark: SparkSession, intake_dir: str) -> DataFrame:
+    """Running counts of listed rows and distinct programs per run and unit."""
     root = scratch_path(spark, "stream-unit-counts")
     wh = Warehouse(spark, f"{root}/warehouse")
     count_unit_listings(spark, intake_dir, wh, f"{root}/checkpoint")
@@ -205,6 +207,7 @@ def count_statuses(spark: SparkSession, intake_dir: str, wh: Warehouse, checkpoi
 
 
 def stream_status_counts(spark: SparkSession, intake_dir: str) -> DataFrame:
+    """Running counts of programs per run and status."""
     root = scratch_path(spark, "stream-status-counts")
     wh = Warehouse(spark, f"{root}/warehouse")
     count_statuses(spark, intake_dir, wh, f"{root}/checkpoint")
