@@ -40,15 +40,20 @@ def build_session(app_name: str = "currant", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A cluster sets this to storage that every executor can reach.  Only when
-    it is unset (a local run or a test) is a fresh local folder chosen and
-    registered, so lineage cuts and written tables still have a home.
+    A cluster sets this to storage that every executor can reach.  A folder
+    already given to the SparkContext counts too.  Only when neither is set
+    (a local run or a test) is a fresh local folder chosen and registered, so
+    lineage cuts and written tables still have a home.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        root = spark.sparkContext.getCheckpointDir()
+        if root:
+            return root
         root = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"currant-{uuid.uuid4().hex[:12]}")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
