@@ -466,3 +466,9 @@ def metrics_by_programme(spark, intake_dir):
     """Approved-plan and incorrect-workload shares per educational programme and year."""
     layers = Layers(spark, intake_dir)
     return reports.metrics_by_programme(layers.plans, layers.plan_workload, layers.intake.plan_descriptions)
+
+
+def metrics_by_unit(spark, intake_dir):
+    """Approved-plan and incorrect-workload shares per structural unit of the plans' programs."""
+    layers = Layers(spark, intake_dir)
+    return reports.metrics_by_unit(layers.plans, layers.plan_workload, layers.wp_up_counts, layers.wps)

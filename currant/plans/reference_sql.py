@@ -721,3 +721,28 @@ SELECT id, fetch_ts, received_ts, page, position FROM (
     FROM plan_fetches
 ) WHERE fetch_ts < seen - INTERVAL 1 HOUR
 """
+
+METRICS_BY_UNIT = _with(_VALID_PLANS, _UNITS_FULL, _DETAIL, _WP_UP_SET) + f""",
+attach_all AS (SELECT DISTINCT l.up_id AS app_isu_id, w.unit_id FROM wp_up l JOIN wps w ON w.wp_id = l.wp_id),
+attach AS (
+    SELECT * FROM attach_all WHERE unit_id IS NOT NULL
+    UNION
+    SELECT * FROM attach_all a WHERE unit_id IS NULL
+      AND NOT EXISTS (SELECT 1 FROM attach_all b WHERE b.app_isu_id = a.app_isu_id AND b.unit_id IS NOT NULL)
+),
+approval AS (
+    SELECT unit_id, COUNT(*) AS plans, COUNT(*) FILTER (WHERE ok) AS approved FROM (
+        SELECT a.unit_id, p.app_isu_id, bool_or(coalesce(p.on_check = 'verified', false)) AS ok
+        FROM plans p LEFT JOIN attach a ON a.app_isu_id = p.app_isu_id
+        WHERE p.app_isu_id IS NOT NULL GROUP BY ALL) GROUP BY unit_id
+),
+workload AS (
+    SELECT a.unit_id, COUNT(*) AS workload_rows, COUNT(*) FILTER (WHERE NOT {_WORKLOAD_OK}) AS incorrect_rows
+    FROM plan_workload w LEFT JOIN attach a ON a.app_isu_id = w.app_isu_id GROUP BY a.unit_id
+)
+SELECT coalesce(a.unit_id, w.unit_id) AS unit_id, coalesce(a.plans, 0) AS plans, coalesce(a.approved, 0) AS approved,
+       CASE WHEN coalesce(a.plans, 0) > 0 THEN a.approved / a.plans END AS approved_share,
+       coalesce(w.workload_rows, 0) AS workload_rows, coalesce(w.incorrect_rows, 0) AS incorrect_rows,
+       CASE WHEN coalesce(w.workload_rows, 0) > 0 THEN w.incorrect_rows / w.workload_rows END AS incorrect_share
+FROM approval a FULL JOIN workload w ON a.unit_id IS NOT DISTINCT FROM w.unit_id
+"""

@@ -154,6 +154,22 @@ def plan_metrics(plans: DataFrame, plan_workload: DataFrame, by: list[str],
                     _share("incorrect_rows", "workload_rows").alias("incorrect_share")))
 
 
+def metrics_by_unit(plans: DataFrame, plan_workload: DataFrame, wp_up: DataFrame, wps: DataFrame,
+                    approved_value: str = APPROVED_PLAN) -> DataFrame:
+    """Approved-plan share and incorrect-workload share per structural unit of
+    the plan's programs.  A field of study belongs to every unit that lists
+    one of its linked programs (deduplicated after the bridge join), so a plan
+    counts once in each of its units; fields whose programs have no unit form
+    the NULL unit only when none of their programs has one."""
+    links = wp_up.select("wp_id", F.col("up_id").alias("app_isu_id")).distinct()
+    units = wps.select("wp_id", "unit_id").distinct()
+    attach = links.join(units, "wp_id").select("app_isu_id", "unit_id").distinct()
+    with_unit = attach.where(F.col("unit_id").isNotNull())
+    unitless = attach.join(with_unit.select("app_isu_id"), "app_isu_id", "left_anti").distinct()
+    return plan_metrics(plans, plan_workload, ["unit_id"], attach=with_unit.unionByName(unitless),
+                        approved_value=approved_value)
+
+
 def _faculty(plan_descriptions: DataFrame) -> DataFrame:
     return plan_descriptions.select(
         F.col("id").alias("app_isu_id"),
