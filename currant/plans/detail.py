@@ -7,11 +7,11 @@ and raise ``JobFailed`` (naming the keys) instead of writing a broken table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from currant.functions import jsontext as J
-from currant.operators.merge import conflicting_keys, fail_if_any, surrogate_keys, upsert_strict
+from currant.operators.merge import JobFailed, conflicting_keys, fail_if_any, surrogate_keys, upsert_strict
 from currant.operators.nested import zip_explode
 from currant.plans.common import Loaded, run_timestamp
 from currant.plans.staging import AP, version_programs
@@ -79,7 +79,9 @@ def build_editors(units: DataFrame, target: DataFrame | None = None) -> Loaded:
 def state_candidates(versions: DataFrame) -> DataFrame:
     """Distinct non-NULL status codes with their labels, numbered 1, 2, ... in
     code-point order of the code; no label rule applied yet."""
-    codes = (version_programs(versions).select(F.col("status").alias("cop_state"))
+    statuses = J.elements("wp_in_academic_plan", "array<struct<status:string>>")
+    codes = (versions.select(F.explode(statuses).alias("e"))
+             .select(F.col("e.status").alias("cop_state"))
              .where(F.col("cop_state").isNotNull()).distinct()
              .withColumn("state_name", state_label(F.col("cop_state"))))
     return surrogate_keys(codes, [F.col("cop_state")]).select(
@@ -98,10 +100,15 @@ def build_states(versions: DataFrame, strict: bool = True) -> DataFrame:
     states = state_candidates(versions)
     if not strict:
         return states
-    shared = states.groupBy("state_name").count().where(F.col("count") > 1)
-    fail_if_any(shared, "status codes share a label", "state_name")
-    # Bounded by the label rule just checked, so it is held as a local table.
-    return versions.sparkSession.createDataFrame(states.collect(), states.schema)
+    # One job: rows ordered by the size of their label's group, at most six.
+    # A shared label shows in the first row; otherwise every row (at most
+    # five) is here, and the bounded table is held locally.
+    sized = states.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("state_name")))
+    rows = sized.orderBy(F.col("_n").desc(), "state_name").limit(6).collect()
+    shared = sorted({r.state_name for r in rows if r["_n"] > 1})
+    if shared:
+        raise JobFailed(f"status codes share a label: state_name {', '.join(shared)}")
+    return versions.sparkSession.createDataFrame([tuple(r)[:3] for r in rows], states.schema)
 
 
 def build_units(units: DataFrame, plan_descriptions: DataFrame,
