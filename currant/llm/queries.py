@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from currant.llm import chat, encoding, mixing, urlfilter
+from currant.llm import chat, encoding, mixing, tokencounts, urlfilter
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -49,3 +49,9 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of the sources takes from every document."""
     return mixing.mix(_read(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 1,024 tokens."""
+    counted = tokencounts.count_tokens(_read(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
