@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from currant.llm import chat, encoding, mixing, tokencounts, urlfilter
+from currant.llm import chat, encoding, mixing, neardup, tokencounts, urlfilter
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -55,3 +55,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 1,024 tokens."""
     counted = tokencounts.count_tokens(_read(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"))
     return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their five-word shingles."""
+    return neardup.near_duplicates(_read(spark, folder, "documents"), similarity=0.85)
