@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from currant.llm import chat, encoding, mixing, neardup, tokencounts, urlfilter
+from currant.llm import chat, encoding, mixing, neardup, tokencounts, urlfilter, vectordup
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -60,3 +60,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their five-word shingles."""
     return neardup.near_duplicates(_read(spark, folder, "documents"), similarity=0.85)
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings at a cosine of 0.9 or more."""
+    return vectordup.near_vectors(_read(spark, folder, "embeddings"), cosine=0.9)
