@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from currant.llm import chat, encoding, mixing, neardup, tokencounts, urlfilter, vectordup
+from currant.llm import chat, encoding, mixing, neardup, search, tokencounts, urlfilter, vectordup
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -65,3 +65,9 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings at a cosine of 0.9 or more."""
     return vectordup.near_vectors(_read(spark, folder, "embeddings"), cosine=0.9)
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    embeddings = _read(spark, folder, "embeddings")
+    return search.nearest(embeddings, embeddings.where("vec_id % 20 = 0"), count=20)
