@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from currant.llm import chat, encoding, mixing, neardup, search, tokencounts, urlfilter, vectordup
+from currant.llm import chat, encoding, mixing, neardup, quality, search, tokencounts, urlfilter, vectordup
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -71,3 +71,10 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     embeddings = _read(spark, folder, "embeddings")
     return search.nearest(embeddings, embeddings.where("vec_id % 20 = 0"), count=20)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones that aren't held out."""
+    documents = _read(spark, folder, "documents")
+    scored = quality.score(documents, quality.fit(documents, _read(spark, folder, "labels")))
+    return scored.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
