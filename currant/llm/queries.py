@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from currant.llm import chat, encoding, mixing, neardup, quality, search, tokencounts, urlfilter, vectordup
+from currant.llm import chat, encoding, likelihood, mixing, neardup, quality, search, tokencounts, urlfilter, vectordup
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -78,3 +78,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     documents = _read(spark, folder, "documents")
     scored = quality.score(documents, quality.fit(documents, _read(spark, folder, "labels")))
     return scored.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Pseudo-likelihood of every document under a model of the documents themselves."""
+    documents = _read(spark, folder, "documents")
+    return likelihood.score(documents, likelihood.fit(documents))
