@@ -114,7 +114,8 @@ def _links(docs: DataFrame, sets: DataFrame, similarity: float, key: str, text:
     members = likely.join(sets.select("node", "key", "n_shingles"), "node")
     sizes = members.groupBy("root").agg(F.count("*").alias("together"), F.sum("n_shingles").alias("shingles"))
     members = stored(members.join(sizes, "root").select("key", "node", "root", "together", "shingles"), "likely-duplicates")
-    texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).join(members, "key")
+    # A merge join at every size: what small tables would broadcast grows with the corpus.
+    texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).join(members.hint("merge"), "key")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
