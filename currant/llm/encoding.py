@@ -14,13 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from currant.llm import pretokens
 
 CHARS_AT_ONCE = 1_000_000
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 LONG_WORD = 200
 NEVER = 1 << 62
 
@@ -132,7 +133,7 @@ class Encoder:
             self.forget()
         cut = pretokens.split(texts)
         bounds, data, known = cut.starts.tolist(), cut.data, len(self.place)
-        which = np.fromiter(map(self.place.__getitem__, [data[a:b] for a, b in zip(bounds, bounds[1:])]), np.int64, len(bounds) - 1)
+        which = np.fromiter(map(self.place.__getitem__, (data[a:b] for a, b in zip(bounds, bounds[1:]))), np.int64, len(bounds) - 1)
         if len(self.place) > known:
             new = self.merges.merged(list(itertools.islice(self.place, known, None)))
             self.ids = np.concatenate([self.ids, *new]).astype(np.int32)
@@ -149,74 +150,86 @@ def gathered(values: np.ndarray, ends: np.ndarray, which: np.ndarray) -> tuple[n
 
 
 def parts(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
-    """A text column in runs of whole texts of about ``CHARS_AT_ONCE`` characters, null as empty, each with its offset."""
-    texts = column.to_pylist()
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= CHARS_AT_ONCE or i + 1 == len(texts):
-            yield start, [t or "" for t in texts[start:i + 1]]
-            start, size = i + 1, 0
+    """A text column in runs of whole texts of about ``CHARS_AT_ONCE`` bytes, null as empty, each with its offset."""
+    ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(column):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + CHARS_AT_ONCE, "right")))
+        yield start, [t or "" for t in column.slice(start, stop - start).to_pylist()]
+        start = stop
 
 
-def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+class Decoder:
+    """The bytes of every id, one after the other, with an offset table."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+        self.ends = np.concatenate([[0], np.cumsum([len(t) for t in tokens])])
+
+    def decode(self, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of all texts, where each text begins (and the last one ends), and each token's offset in its text."""
+        if len(ids) and (ids.min() < 0 or ids.max() >= len(self.ends) - 1):
+            raise ValueError("an id is outside the vocabulary")
+        data, offsets = gathered(self.data, self.ends, ids.astype(np.int64))
+        places = offsets[starts]
+        return data, places, offsets[:-1] - np.repeat(places[:-1], np.diff(starts))
+
+
+def _lists(starts: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(values.astype(np.int32)))
+
+
+def _texts(places: np.ndarray, data: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(places) - 1, [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(data)])
+
+
+def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text", decoded: bool = False) -> DataFrame:
     """Token ids of every whole text: columns ``key``, ``ids`` and ``offsets``.
 
     ``offsets`` holds the byte at which each token begins in the UTF-8 text, so
-    a run of ids can be traced to its passage.  One row per input row, repeated
-    keys included; a null text counts as empty and has no ids.  Columns other
-    than the two named aren't read.  No text is taken for a special token.
+    a run of ids can be traced to its passage.  With ``decoded``, the binary
+    column of that name holds what the ids decode to, for a check of the round
+    trip.  One row per input row, repeated keys included; a null text counts as
+    empty and has no ids.  Columns other than the two named aren't read.  No text
+    is taken for a special token.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    source = docs.select(F.col(key), F.col(text).cast("string").alias("_text" if key != "_text" else "_body"))
-    schema = docs.select(key, F.expr("cast(null as array<int>) ids"), F.expr("cast(null as array<int>) offsets")).schema
+    source = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    kind = source.schema["key"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(ranks.value)
-        width = np.zeros(max(ranks.value.values()) + 1, np.int64)
-        for token, rank in ranks.value.items():
-            width[rank] = len(token)
+        encoder, decoder = Encoder(ranks.value), Decoder(ranks.value)
         for batch in batches:
-            for at, texts in parts(batch.column(1)):
+            for at, texts in parts(batch.column("text")):
                 ids, starts = encoder.encode(texts)
-                bytes_before = np.concatenate([[0], np.cumsum(width[ids])])
-                offsets = bytes_before[:-1] - np.repeat(bytes_before[starts[:-1]], np.diff(starts))
-                places = pa.array(starts.astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(texts)), pa.ListArray.from_arrays(places, pa.array(ids)),
-                     pa.ListArray.from_arrays(places, pa.array(offsets.astype(np.int32)))], [key, "ids", "offsets"])
+                data, places, offsets = decoder.decode(ids, starts)
+                columns = {"key": batch.column("key").slice(at, len(texts)), "ids": _lists(starts, ids), "offsets": _lists(starts, offsets)}
+                yield pa.RecordBatch.from_pydict(columns | ({"decoded": _texts(places, data)} if decoded else {}))
 
-    return source.mapInArrow(run, schema)
+    schema = f"key {kind}, ids array<int>, offsets array<int>" + ", decoded binary" * decoded
+    return source.mapInArrow(run, schema).withColumnRenamed("key", key)
 
 
-def decode(encoded: DataFrame, ranks_path: str, ids: str = "ids", out: str = "decoded") -> DataFrame:
-    """Add the bytes that the ids stand for as the binary column ``out``, in place of any column of that name.
+def decode(encoded: DataFrame, ranks_path: str, key: str = "doc_id", ids: str = "ids") -> DataFrame:
+    """``key`` and the binary column ``decoded``: what each row's ids stand for.
 
-    Null ids give null.  An id outside the vocabulary raises an error."""
+    Null ids count as none.  An id outside the vocabulary raises an error."""
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    source = encoded.drop(out)
-    schema = source.withColumn(out, F.lit(None).cast("binary")).schema
-    names = [*source.columns, out]
-    column = names.index(ids)
+    source = encoded.select(F.col(key).alias("key"), F.coalesce(F.col(ids), F.expr("cast(array() as array<int>)")).alias("ids"))
+    kind = source.schema["key"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = [b""] * (max(ranks.value.values()) + 1)
-        for token, rank in ranks.value.items():
-            tokens[rank] = token
-        values = np.frombuffer(b"".join(tokens), np.uint8)
-        ends = np.concatenate([[0], np.cumsum([len(t) for t in tokens])])
+        decoder = Decoder(ranks.value)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 some = batch.slice(at, 256)
-                lists = some.column(column)
-                flat = lists.flatten().to_numpy(zero_copy_only=False)
-                if len(flat) and (flat.min() < 0 or flat.max() >= len(tokens)):
-                    raise ValueError("an id is outside the vocabulary")
-                data, starts = gathered(values, ends, flat.astype(np.int64))
-                sizes = np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
-                places = starts[np.concatenate([[0], np.cumsum(sizes)])].astype(np.int32)
-                missing = pa.array(np.packbits(~np.asarray(lists.is_null()), bitorder="little")).buffers()[1]
-                decoded = pa.Array.from_buffers(pa.binary(), len(some), [missing, pa.py_buffer(places), pa.py_buffer(data)])
-                yield pa.RecordBatch.from_arrays([*some.columns, decoded], names)
-
-    return source.mapInArrow(run, schema)
+                lists = some.column("ids")
+                starts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+                data, places, _ = decoder.decode(lists.flatten().to_numpy(), starts)
+                yield pa.RecordBatch.from_pydict({"key": some.column("key"), "decoded": _texts(places, data)})
+
+    return source.mapInArrow(run, f"key {kind}, decoded binary").withColumnRenamed("key", key)

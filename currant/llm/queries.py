@@ -26,12 +26,10 @@ def _vocabulary(name: str) -> str:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the text decoded from them."""
-    ranks = _vocabulary("byte_bpe_multi_50k.tiktoken")
-    encoded = encoding.encode(_read(spark, folder, "documents"), ranks).drop("offsets")
+    encoded = encoding.encode(_read(spark, folder, "documents"), _vocabulary("byte_bpe_multi_50k.tiktoken"), decoded=True)
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return encoding.decode(encoded, ranks).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:

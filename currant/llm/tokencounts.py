@@ -69,25 +69,26 @@ def count_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
         """A block for each batch of documents: its distinct words, and the (document, word) pairs with their numbers."""
         task, number = TaskContext.get().partitionId(), itertools.count()
         for batch in batches:
-            places, rows, found, marked, sizes = Places(), [], [], [], []
+            places, found, marked, sizes = Places(), [], [], []
             for at, texts in parts(batch.column("text")):
                 pieces = [marks.split(t) for t in texts]
                 flat = list(itertools.chain.from_iterable(pieces))
                 cut = pretokens.split(flat)
                 bounds, data = cut.starts.tolist(), cut.data
                 of = np.repeat(np.arange(len(texts)), [len(p) for p in pieces]) + at
-                rows.append(np.repeat(of, np.diff(cut.first)))
-                found.append(np.fromiter(map(places.__getitem__, [data[a:b] for a, b in zip(bounds, bounds[1:])]), np.int64, len(bounds) - 1))
+                words = np.fromiter(map(places.__getitem__, (data[a:b] for a, b in zip(bounds, bounds[1:]))), np.int64, len(bounds) - 1)
+                found.append(np.unique(np.repeat(of, np.diff(cut.first)) << 32 | words, return_counts=True))
                 marked += [len(p) - 1 for p in pieces]
                 sizes += [len(t.encode()) for t in texts]
             if not marked:
                 continue
-            pairs, times = np.unique(np.concatenate(rows) * max(len(places), 1) + np.concatenate(found), return_counts=True)
+            pairs, times = map(np.concatenate, zip(*found))
+            pairs = (pairs >> 32) * max(len(places), 1) + (pairs & 0xFFFFFFFF)
             one = pa.array([0, len(batch)], pa.int32())
             yield pa.RecordBatch.from_arrays([
                 pa.array([task << 32 | next(number)]), pa.ListArray.from_arrays(one, batch.column("key")),
                 pa.ListArray.from_arrays(one, pa.array(sizes, pa.int64())), pa.ListArray.from_arrays(one, pa.array(marked, pa.int64())),
-                pa.array([[w.decode() for w in places]], pa.list_(pa.string())),
+                pa.ListArray.from_arrays([0, len(places)], pa.array(list(places), pa.binary()).cast(pa.string())),
                 pa.array([_packed(np.diff(pairs, prepend=0))]), pa.array([_packed(times)])],
                 ["block", "keys", "sizes", "marked", "words", "pairs", "times"])
 
