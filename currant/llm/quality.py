@@ -21,7 +21,7 @@ from currant.llm.tables import unused
 from currant.llm.training import Adam
 
 #: Labelled documents that the model learns from at most, those with the lowest hashes.
-SAMPLE = 8192
+SAMPLE = 4096
 #: A passage is a line, or so many characters of a longer one.
 PASSAGE = 1000
 ENCODED, GATES = 24, 16
@@ -107,7 +107,9 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 12, seed: int = 0)
     model, random = Model(seed), np.random.default_rng(seed)
     if not texts:
         return model
-    x, begin = features(texts)
+    some = [features(texts[i:i + 64]) for i in range(0, len(texts), 64)]  # in pieces, to bound the memory
+    x = np.concatenate([values for values, _ in some])
+    begin = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(ends) for _, ends in some]))])
     adam = Adam(model.weights, 0.01)
     for epoch in range(epochs):
         adam.rate = 0.01 * (1 - epoch / epochs)
