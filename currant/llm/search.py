@@ -43,8 +43,8 @@ class Router:
 def neighbour_graph(vectors: np.ndarray, count: int) -> np.ndarray:
     """For every row the ``count`` others with the largest inner product."""
     found = []
-    for start in range(0, len(vectors), 1024):
-        scores = vectors[start:start + 1024] @ vectors.T
+    for start in range(0, len(vectors), 128):
+        scores = vectors[start:start + 128] @ vectors.T
         scores[np.arange(len(scores)), start + np.arange(len(scores))] = -np.inf
         found.append(np.argpartition(-scores, count - 1, axis=1)[:, :count])
     return np.concatenate(found)
@@ -124,7 +124,7 @@ def nearest(rows: DataFrame, queries: DataFrame, count: int = 20, recall: float
     kind = usable.schema["key"].dataType.simpleString()
     total = usable.count()
     some = usable.orderBy(F.xxhash64(F.lit(seed), "key"), "key", "vector").limit(SAMPLE).toPandas()
-    sample = np.array(some["vector"].tolist(), np.float64).reshape(len(some), -1)
+    sample = np.array(some["vector"].tolist(), np.float64).reshape(len(some), -1 if len(some) else 0)
     # Partitions grow in number and in size with the table.
     parts = 2 ** int(np.clip(np.log2(max(total, 1)) / 2 - 2, 0, 9))
     shared = rows.sparkSession.sparkContext.broadcast((fit(sample, parts, recall, count, seed), sample))
