@@ -11,9 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that reads as an integer, quoted or not, once a JSON leaf is taken as a string.
-INTEGER_TEXT = r"^-?[0-9]+$"
-# A top-level JSON scalar that is not a string: number, true, false or null.
-JSON_SCALAR = r"^[ \t\n\r]*(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)[ \t\n\r]*$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 # Payload shapes.  Leaves are read as strings and cast afterwards, so a quoted
 # number and a bare one read the same and a bad value never nulls its record.
@@ -28,7 +26,7 @@ PLAN_DETAIL = ("struct<id:string,ap_isu_id:string,on_check:string,laboriousness:
 PLAN_DETAIL_FIELDS = ("array<struct<ap_isu_id:string,year:string,qualification:string,"
                       "title:string,field_of_study:string>>")
 ASSESSMENT = ("struct<id:string,type:string,name:string,description:string,check_point:string,"
-              "deadline:string,semester:string,min:string,max:string,descipline_sections:string,"
+              "deadline:string,semester:string,min:variant,max:variant,descipline_sections:string,"
               "evaluation_criteria:string,wp_id:string>")
 ASSESSMENT_PAGE = f"struct<count:string,results:array<{ASSESSMENT}>>"
 MARKUP = ("struct<id:string,title:string,discipline_code:string,prerequisites:string,"
@@ -41,8 +39,16 @@ def _col(c) -> Column:
 
 
 def parsed(c) -> Column:
-    """The text as a VARIANT, NULL when it is NULL or does not parse."""
-    return F.try_parse_json(_col(c))
+    """The text as a VARIANT, NULL when it is NULL or isn't one complete JSON value.
+
+    The parser stops after the first value, so the text is parsed as the first
+    of two elements.  Only if it is one value does the second, a hash of the
+    text, end up in its place.
+    """
+    c = _col(c)
+    mark = F.hex(F.xxhash64(c))
+    both = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"'), mark, F.lit('"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == mark, F.try_variant_get(both, "$[0]", "variant"))
 
 
 _JSON_BLANKS = " \t\n\r"
@@ -56,23 +62,11 @@ def _first_char(c: Column) -> Column:
     return F.substring(_trimmed(c), 1, 1)
 
 
-def _last_char(c: Column) -> Column:
-    return F.substring(_trimmed(c), -1, 1)
-
-
 def is_valid_json(c, variant: Column | None = None) -> Column:
     """True when the text is one complete JSON value; NULL for NULL text.
-
-    The variant parser stops after the first value, so the last non-blank
-    character must also close what the first one opened.
-    """
+    ``variant`` is the parsed text, if there is one already."""
     c = _col(c)
-    v = parsed(c) if variant is None else variant
-    t = _trimmed(c)
-    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
-    closes = (((first == "[") & (last == "]")) | ((first == "{") & (last == "}"))
-              | ((first == '"') & (last == '"')) | t.rlike(JSON_SCALAR))
-    return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(v.isNotNull() & closes)
+    return F.when(c.isNotNull(), (parsed(c) if variant is None else variant).isNotNull())
 
 
 def is_json_array(c) -> Column:

@@ -99,8 +99,8 @@ class JobFailed(RuntimeError):
     """A job refused to write because its input breaks a rule of the target."""
 
 
-def fail_if_any(offenders: DataFrame, what: str, key: str, sample: int = 20) -> None:
-    """Raise ``JobFailed`` naming up to ``sample`` offending keys if there are any."""
-    found = [r[0] for r in offenders.select(key).orderBy(key).limit(sample).collect()]
+def fail_if_any(offenders: DataFrame, what: str, key: str) -> None:
+    """Raise ``JobFailed`` naming every offending key if there are any."""
+    found = [r[0] for r in offenders.select(key).distinct().orderBy(key).collect()]
     if found:
         raise JobFailed(f"{what}: {key} {', '.join(map(str, found))}")

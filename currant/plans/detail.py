@@ -31,12 +31,6 @@ EDITOR_FIELDS = ["username", "first_name", "last_name", "email", "isu_number"]
 UNIT_TITLE_WIDTH = 100
 
 
-def small_states(states: DataFrame) -> DataFrame:
-    """The status dimension marked for broadcast when it is the local table
-    that the label rule bounds; otherwise as it is."""
-    return F.broadcast(states) if states.isLocal() else states
-
-
 def state_label(code: Column) -> Column:
     expr = F
     for k, v in STATE_LABELS.items():
@@ -92,23 +86,19 @@ def build_states(versions: DataFrame, strict: bool = True) -> DataFrame:
     """Status dimension rebuilt from the distinct status codes of all versions.
 
     Two codes may not share a label, so at most five codes pass (four named
-    codes and one other): that bounds the table's size, it is returned as a
-    local table and broadcast wherever it joins.  With ``strict=False`` the
+    codes and one other): that bounds the table, which is returned as a local one.  With ``strict=False`` the
     rule is not enforced, every code keeps its own row, and joins are left to
     the optimizer's measured sizes.
     """
     states = state_candidates(versions)
     if not strict:
         return states
-    # One job: rows ordered by the size of their label's group, at most six.
-    # A shared label shows in the first row; otherwise every row (at most
-    # five) is here, and the bounded table is held locally.
-    sized = states.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("state_name")))
-    rows = sized.orderBy(F.col("_n").desc(), "state_name").limit(6).collect()
-    shared = sorted({r.state_name for r in rows if r["_n"] > 1})
+    # One row for each label, and there are five labels.
+    labels = states.groupBy("state_name").agg(F.count("*").alias("codes"), F.min(F.struct(*states.columns)).alias("state")).collect()
+    shared = sorted(r.state_name for r in labels if r.codes > 1)
     if shared:
         raise JobFailed(f"status codes share a label: state_name {', '.join(shared)}")
-    return versions.sparkSession.createDataFrame([tuple(r)[:3] for r in rows], states.schema)
+    return versions.sparkSession.createDataFrame([tuple(r.state) for r in labels], states.schema)
 
 
 def build_units(units: DataFrame, plan_descriptions: DataFrame,
@@ -155,7 +145,7 @@ def build_work_programs(versions: DataFrame, units: DataFrame, states: DataFrame
               .select(F.col("fak_id").alias("unit_id"), F.col("p.title").alias("wp_title"),
                       F.col("p.discipline_code").alias("unit_code"))
               .where(F.col("unit_code").isNotNull()).distinct())
-    st = small_states(states).select(F.col("id").alias("wp_status"), F.col("cop_state"))
+    st = states.select(F.col("id").alias("wp_status"), F.col("cop_state"))
     joined = (progs.join(listed, progs.discipline_code == listed.unit_code, "left")
               .join(st, F.col("status") == F.col("cop_state"), "left"))
     cols = ["wp_id", "discipline_code", "wp_title", "wp_status", "unit_id", "wp_description"]

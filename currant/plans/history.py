@@ -121,7 +121,7 @@ def plan_program_changes(plan_fetches: DataFrame) -> DataFrame:
 def unit_program_changes(unit_fetches: DataFrame) -> DataFrame:
     """Programs that joined or left each unit's listing since its previous run."""
     rows = unit_fetches.withColumn("run", run_date(F.col("fetch_ts")))
-    listed = rows.where(F.col("position").isNotNull())
+    listed = rows.where(F.col("position").isNotNull() & J.is_valid_json("wp_list"))
     members = (listed.select("fak_id", "run",
                              J.as_integer(J.object_fields("wp_list", "struct<id:string>")["id"]).alias("wp_id"))
                .where(F.col("wp_id").isNotNull()))

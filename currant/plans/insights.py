@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from currant.functions import jsontext as J
 from currant.operators.graph import transitive_closure
 from currant.operators.trends import cumulative_share, filled
-from currant.plans.detail import small_states, unit_programs
+from currant.plans.detail import unit_programs
 from currant.plans.marts import description_flag, link_multiplicity
 from currant.plans.reports import APPROVED_CODE, _markup_in_years
 from currant.plans.staging import version_programs
@@ -29,7 +29,7 @@ def approx_state_counts(plans: DataFrame, wp_up: DataFrame, wps: DataFrame,
     plan_n = plans.groupBy(F.col("app_isu_id").alias("up_id")).agg(F.count("*").alias("_pn"))
     link_n = link_multiplicity(wp_up)
     weights = link_n.join(plan_n, "up_id").select("wp_id", "up_id", (F.col("_ln") * F.col("_pn")).alias("_w"))
-    st = small_states(states).select(F.col("id").alias("_sid"), "state_name")
+    st = states.select(F.col("id").alias("_sid"), "state_name")
     progs = (wps.join(st, wps.wp_status == st._sid)
              .groupBy("wp_id", "state_name")
              .agg(F.sum(description_flag()).alias("_flags"),
@@ -93,7 +93,7 @@ def approval_trend_by_unit(versions: DataFrame, units: DataFrame, grain: str) ->
 
 def editor_program_shares(wp_editor: DataFrame, wps: DataFrame, states: DataFrame) -> DataFrame:
     """Per editor: linked programs, and how many are annotated and approved."""
-    ac = small_states(states).where(F.col("cop_state") == APPROVED_CODE).select(F.col("id").alias("_ac"))
+    ac = states.where(F.col("cop_state") == APPROVED_CODE).select(F.col("id").alias("_ac"))
     flags = (wps.join(ac, wps.wp_status == ac._ac, "left")
              .groupBy("wp_id")
              .agg(F.max(filled("wp_description")).alias("_ann"), F.max(F.col("_ac").isNotNull()).alias("_appr")))

@@ -23,14 +23,9 @@ def mart_plan_workload(plans: DataFrame) -> DataFrame:
                         label.alias("qualification"), "update_ts").distinct()
 
 
-def _states(states: DataFrame) -> DataFrame:
-    from currant.plans.detail import small_states
-    return small_states(states)
-
-
 def mart_wp_status(wps: DataFrame, states: DataFrame) -> DataFrame:
     """Each program row with its status code, time stamp and description."""
-    st = _states(states).select(F.col("id").alias("_sid"), "cop_state")
+    st = states.select(F.col("id").alias("_sid"), "cop_state")
     return (wps.join(st, wps.wp_status == st._sid)
             .select("wp_id", "update_ts", "cop_state", "wp_description"))
 
@@ -44,7 +39,7 @@ def mart_unit_wp_status(wps: DataFrame, states: DataFrame, units: DataFrame,
     counted per program first and never fan out in a shuffle.  With
     ``distinct=True`` a program's repeated links to one editor count once.
     """
-    st = _states(states).select(F.col("id").alias("_sid"), "state_name")
+    st = states.select(F.col("id").alias("_sid"), "state_name")
     u = units.select(F.col("id").alias("_uid"), "unit_title")
     if distinct:
         wp_editor = wp_editor.where(F.col("editor_id").isNotNull()).distinct()
@@ -80,7 +75,7 @@ def mart_plan_wp_status(plans: DataFrame, wp_up: DataFrame, wps: DataFrame,
     link_n = link_multiplicity(wp_up)
     weight = F.lit(1) if distinct else F.col("_ln") * F.col("_pn")
     weights = link_n.join(plan_n, "up_id").select("wp_id", "up_id", weight.alias("_w"))
-    st = _states(states).select(F.col("id").alias("_sid"), "state_name")
+    st = states.select(F.col("id").alias("_sid"), "state_name")
     progs = (wps.join(st, wps.wp_status == st._sid)
              .groupBy("wp_id", "state_name")
              .agg(F.sum(description_flag()).alias("_flags"),

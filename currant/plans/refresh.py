@@ -280,9 +280,7 @@ def markup_refresh_cycle(run: Run) -> DataFrame:
             r("dds_wp_up"), r("dds_up"), r("dds_wp"), r("dds_states"))
         before = worklist.count()
         todays = run.intake.markup_responses.where(run_date(F.col("fetch_ts")) == F.lit(day))
-        if before == 0 and run.wh.exists("stg_wp_markup"):
-            answered = todays.limit(0)
-        elif run.wh.exists("stg_wp_markup"):
+        if run.wh.exists("stg_wp_markup"):
             answered = todays.join(worklist.select(F.col("discipline_code").cast("string").alias("_code")),
                                    F.trim(todays.request_code) == F.col("_code"), "left_semi")
         else:

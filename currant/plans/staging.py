@@ -237,8 +237,8 @@ def assessment_records(assessment_pages: DataFrame) -> DataFrame:
         F.col("r.description").alias("description"),
         F.col("r.check_point").try_cast("boolean").alias("check_point"),
         J.as_int("r.deadline").alias("deadline"), J.as_int("r.semester").alias("semester"),
-        F.col("r.min").try_cast("decimal(38,18)").alias("min"),
-        F.col("r.max").try_cast("decimal(38,18)").alias("max"),
+        F.try_variant_get("r.min", "$", "string").try_cast("decimal(38,18)").alias("min"),
+        F.try_variant_get("r.max", "$", "string").try_cast("decimal(38,18)").alias("max"),
         F.col("r.descipline_sections").alias("descipline_sections"),
         F.col("r.evaluation_criteria").alias("evaluation_criteria"),
         J.as_integer("r.wp_id").alias("wp_id"),

@@ -163,7 +163,7 @@ def count_unit_listings(spark: SparkSession, intake_dir: str, wh: Warehouse, che
     wp_id = J.as_integer(J.object_fields("wp_list", "struct<id:string>")["id"])
     agg = (s.select(run_date(F.col("fetch_ts")).alias("run_date"), "fak_id",
                     F.col("position").isNotNull().alias("_listed"),
-                    F.when(F.col("position").isNotNull(), wp_id).alias("_wp"))
+                    F.when(F.col("position").isNotNull() & J.is_valid_json("wp_list"), wp_id).alias("_wp"))
            .groupBy("run_date", "fak_id")
            .agg(F.count_if("_listed").alias("rows"), F.collect_set("_wp").alias("_programs")))
 

@@ -30,3 +30,24 @@ def test_integers_quoted_or_not(spark):
                                 ('{"id": null}',), ('{}',)], "s string")
     got = [r[0] for r in df.select(J.as_integer(F.from_json("s", "struct<id:string>")["id"])).collect()]
     assert got == [12, 12, None, None, None, None]
+
+
+def test_only_one_complete_value_is_valid(spark):
+    # Made-up damaged texts: two values, stray brackets, nothing, a cut; and a repeated key, which is valid.
+    bad = ["[1] [2]", '{"a":1}{"b":2}', '{"a":1}}', "", "1,2", "1]", "[1"]
+    df = spark.createDataFrame([(t,) for t in [*bad, '{"a":1,"a":2}']], "s string")
+    assert [r.ok for r in df.select(J.is_valid_json("s").alias("ok")).collect()] == [False] * len(bad) + [True]
+
+
+def test_integers_do_not_end_in_a_line_break(spark):
+    df = spark.createDataFrame([("12\n",), ("12",)], "s string")
+    assert [r.i for r in df.select(J.as_integer("s").alias("i")).collect()] == [None, 12]
+
+
+def test_assessment_limits_keep_all_digits(spark):
+    from datetime import datetime
+    from decimal import Decimal
+    from currant.plans.staging import assessment_records
+    pages = spark.createDataFrame([(datetime(2024, 1, 1), 1, '{"results":[{"id":1,"min":12345678901234567.125,"max":"2.5"}]}')], "fetch_ts timestamp_ntz, page int, body string")
+    row = assessment_records(pages).first()
+    assert (row.min, row.max) == (Decimal("12345678901234567.125"), Decimal("2.5"))
