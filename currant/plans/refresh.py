@@ -6,8 +6,9 @@ type 2 histories.  Every finished step leaves a
 marker under ``_runs/<run_id>``; running the same run id again after a stop
 skips the finished steps and continues, so a restart repeats at most the
 step that was interrupted.  Each step replaces whole tables by writing a
-new version, so readers never see a table empty or half written, and each
-load compares with what is stored, so repeating a step adds nothing.
+new version, so readers never see a table empty or half written.  Appended
+parts carry the run id and are written once for each, so repeating an
+interrupted step adds nothing.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from currant.operators.merge import new_versions
 from currant.plans import audits, detail, history, marts, reports, staging
 from currant.plans.common import following_run, run_date
 from currant.session import scratch_path
@@ -81,14 +83,26 @@ class Run:
             return None
         return self.wh.read(name, schema)
 
+    def _versions(self) -> DataFrame:
+        """The staged plan versions, each at the earliest time recorded for it."""
+        stored = self.wh.read("stg_work_programs")
+        times = self._read("stg_work_program_times")
+        return stored if times is None else staging.at_earliest_times(stored, times)
+
     # -- staging ------------------------------------------------------------
     def staging(self) -> None:
         i = self.intake
 
         def work_programs():
-            loaded = staging.load_work_programs(i.plan_fetches, self._read("stg_work_programs"))
-            self.wh.append("stg_work_programs", loaded.rows)
-            self.wh.append("quarantine_plan_fetches", loaded.quarantine)
+            stored = self._read("stg_work_programs")
+            loaded = staging.load_work_programs(i.plan_fetches, stored)
+            self.wh.append("stg_work_programs", loaded.rows, self.run_id)
+            if stored is not None:
+                self.wh.append("stg_work_program_times", staging.earlier_times(i.plan_fetches, self._versions()),
+                               self.run_id)
+            rejected = new_versions(self._read("quarantine_plan_fetches"), loaded.quarantine,
+                                    loaded.quarantine.columns)
+            self.wh.append("quarantine_plan_fetches", rejected, self.run_id)
 
         def practice():
             loaded = staging.load_practice(i.practice_records)
@@ -98,6 +112,10 @@ class Run:
         def units():
             self.wh.replace("stg_su_wp", staging.load_units_full(i.unit_fetches))
 
+        def unit_runs():
+            self.wh.append("stg_su_wp_runs", staging.load_units_incremental(
+                i.unit_fetches, self._read("stg_su_wp_runs")), self.run_id)
+
         def tools():
             loaded = staging.load_evaluation_tools(i.assessment_pages, self._read("stg_evaluation_tools"))
             self.wh.replace("stg_evaluation_tools", loaded.rows)
@@ -106,12 +124,11 @@ class Run:
         def details():
             versions = self.wh.read("stg_work_programs")
             loaded = staging.load_plan_details(i.plan_detail_responses, versions, self._read("stg_up_detail"))
-            self.wh.append("stg_up_detail", loaded.rows)
+            self.wh.append("stg_up_detail", loaded.rows, self.run_id)
             self.wh.replace("quarantine_plan_detail_responses", loaded.quarantine)
 
         def wp_details():
-            versions = self.wh.read("stg_work_programs")
-            self.wh.append("stg_wp_detail", staging.load_wp_details(versions, self.run_ts))
+            self.wh.append("stg_wp_detail", staging.load_wp_details(self._versions(), self.run_ts), self.run_id)
 
         def malformed():
             self.wh.replace("quarantine_malformed_json", audits.quarantine_malformed_json(
@@ -121,7 +138,7 @@ class Run:
                             audits.detail_response_validation(i.plan_detail_responses))
 
         self.steps([("stg_work_programs", work_programs), ("stg_practice", practice),
-                    ("stg_su_wp", units), ("stg_evaluation_tools", tools),
+                    ("stg_su_wp", units), ("stg_su_wp_runs", unit_runs), ("stg_evaluation_tools", tools),
                     ("quarantine_malformed_json", malformed)])
         # Both read the staged plan versions.
         self.steps([("stg_up_detail", details), ("stg_wp_detail", wp_details)])
@@ -138,7 +155,7 @@ class Run:
 
     # -- detail layer -------------------------------------------------------
     def detail_layer(self) -> None:
-        versions = lambda: self.wh.read("stg_work_programs")
+        versions = self._versions
         su_wp = lambda: self.wh.read("stg_su_wp")
 
         def editors():

@@ -71,13 +71,14 @@ def payload_digest(ap: Column, wp: Column) -> Column:
 
 def load_work_programs(plan_fetches: DataFrame, history: DataFrame | None = None,
                        against: str = "history") -> Loaded:
-    """Plan versions to append: one row per (id, payload) never stored before.
+    """Plan versions to append: one row per (id, payload) never stored before,
+    with the payload's ``digest``, the only part of ``history`` that is compared.
 
     The payload (fields of study, work programs) is compared as JSON values
     through its canonical text; ``update_ts`` is the earliest fetch time of
-    any record carrying it, so a late landing counts at its fetch time.
-    Stored texts are canonical, so a return to an earlier payload (A, B, A)
-    finds it and adds nothing.  With ``against="latest"`` a payload is
+    any record carrying it, so a late landing counts at its fetch time (for
+    versions stored before it landed, see ``earlier_times``).
+    A return to an earlier payload (A, B, A) finds it and adds nothing.  With ``against="latest"`` a payload is
     compared only with each plan's latest stored version, so a return to an
     earlier payload is stored again; within one batch, consecutive repeats
     of a payload then collapse by fetch order.
@@ -86,17 +87,35 @@ def load_work_programs(plan_fetches: DataFrame, history: DataFrame | None = None
     batch = (records.where("valid")
              .groupBy("id", "ap_key", "wp_key")
              .agg(F.min("fetch_ts").alias("update_ts"))
-             .select("id", F.col("ap_key").alias(AP), F.col("wp_key").alias(WP), "update_ts"))
+             .select("id", F.col("ap_key").alias(AP), F.col("wp_key").alias(WP), "update_ts",
+                     payload_digest(F.col("ap_key"), F.col("wp_key")).alias("digest")))
     if against == "latest":
         batch = _changes_against_latest(records.where("valid"), history)
     elif history is not None:
-        h = history.select("id", payload_digest(F.col(AP), F.col(WP)).alias("_d")).distinct()
-        b = batch.withColumn("_d", payload_digest(F.col(AP), F.col(WP)))
-        batch = b.join(h, ["id", "_d"], "left_anti").drop("_d")
+        stored = history.select("id", "digest").distinct()
+        batch = batch.join(stored, ["id", "digest"], "left_anti").select(*batch.columns)
     quarantine = records.where(~F.col("valid")).select(*plan_fetches.columns, "problem")
     return Loaded(batch, quarantine)
 
 
+def earlier_times(plan_fetches: DataFrame, history: DataFrame) -> DataFrame:
+    """Fetch times (id, digest, update_ts) that precede the time of a stored
+    version: its payload was also fetched earlier, but that record landed later."""
+    seen = (valid_plan_records(plan_fetches)
+            .groupBy("id", payload_digest(F.col("ap_key"), F.col("wp_key")).alias("digest"))
+            .agg(F.min("fetch_ts").alias("update_ts")))
+    stored = history.groupBy("id", "digest").agg(F.min("update_ts").alias("_stored"))
+    return (seen.join(stored, ["id", "digest"]).where(F.col("update_ts") < F.col("_stored"))
+            .select("id", "digest", "update_ts"))
+
+
+def at_earliest_times(versions: DataFrame, times: DataFrame) -> DataFrame:
+    """Stored versions, each at the smallest time recorded for it in either table."""
+    least = times.groupBy("id", "digest").agg(F.min("update_ts").alias("_earlier"))
+    return (versions.join(least, ["id", "digest"], "left")
+            .withColumn("update_ts", F.least("update_ts", "_earlier")).select(*versions.columns))
+
+
 def _changes_against_latest(valid: DataFrame, history: DataFrame | None) -> DataFrame:
     """Versions where the payload differs from the plan's previous payload,
     the first one compared with the latest stored version."""
@@ -107,17 +126,17 @@ def _changes_against_latest(valid: DataFrame, history: DataFrame | None) -> Data
     prev = F.lag("_d").over(w)
     if history is not None:
         latest = (history.groupBy("id")
-                  .agg(F.max_by(payload_digest(F.col(AP), F.col(WP)), "update_ts").alias("_stored")))
+                  .agg(F.max_by("digest", "update_ts").alias("_stored")))
         recs = recs.join(latest, "id", "left")
         prev = F.coalesce(prev, F.col("_stored"))
     changed = recs.withColumn("_prev", prev).where(~F.col("_d").eqNullSafe(F.col("_prev")))
     return changed.select("id", F.col("ap_key").alias(AP), F.col("wp_key").alias(WP),
-                          F.col("fetch_ts").alias("update_ts"))
+                          F.col("fetch_ts").alias("update_ts"), F.col("_d").alias("digest"))
 
 
 def plan_versions(plan_fetches: DataFrame) -> DataFrame:
     """Every staged plan version, as a first full load of the intake stores them."""
-    return load_work_programs(plan_fetches).rows
+    return load_work_programs(plan_fetches).rows.drop("digest")
 
 
 def version_programs(versions: DataFrame) -> DataFrame:
@@ -261,7 +280,8 @@ def load_evaluation_tools(assessment_pages: DataFrame, target: DataFrame | None
 def load_plan_details(plan_detail_responses: DataFrame, versions: DataFrame,
                       target: DataFrame | None = None, min_id: int = MIN_DETAIL_ID) -> Loaded:
     """Details of staged plans with id above ``min_id``, from the earliest
-    usable response; a plan with a stored detail is never refreshed."""
+    usable response; a plan with a stored detail is never refreshed.  Only the
+    ids of ``versions`` are read, so valid plan records serve as well."""
     staged = versions.where(F.col("id") > min_id).select(F.col("id").alias("request_id")).distinct()
     ok = (F.col("status_code") == 200) & F.coalesce(valid_object(), F.lit(False))
     usable = plan_detail_responses.where(ok).join(staged, "request_id", "left_semi")

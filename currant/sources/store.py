@@ -5,7 +5,7 @@ fills a new version and marks it complete with Spark's ``_SUCCESS`` file;
 readers take the newest complete version.  Replacing a table therefore never
 shows readers an empty or half-written table, and a job may read a table and
 write its replacement in one run.  Appends add a numbered part inside the
-current version.  Nothing is deleted; old versions stay for audit or rollback.
+current version; a part may carry the name of the run that wrote it.  Nothing is deleted; old versions stay for audit or rollback.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ class Warehouse:
         out = []
         for status in self._fs.listStatus(p):
             name = status.getPath().getName()
-            m = re.fullmatch(re.escape(prefix) + r"(\d+)", name)
+            m = re.fullmatch(re.escape(prefix) + r"(\d+)(-.*)?", name)
             if m and status.isDirectory():
                 out.append((int(m.group(1)), status.getPath().toString()))
         return sorted(out)
@@ -88,22 +88,29 @@ class Warehouse:
         return reader.parquet(*self.complete_paths(name))
 
     # -- writing -----------------------------------------------------------
-    def replace(self, name: str, df: DataFrame) -> str:
+    def replace(self, name: str, df: DataFrame, label: str = "") -> str:
         """Write ``df`` as the table's next version; readers switch when it is complete."""
         versions = self._children(f"{self.root}/{name}", "v=")
         n = versions[-1][0] + 1 if versions else 1
-        path = f"{self.root}/{name}/v={n}/part=0"
+        path = f"{self.root}/{name}/v={n}/part=0{label}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def append(self, name: str, df: DataFrame) -> str:
-        """Add ``df`` as a new part of the current version (a first version if none)."""
+    def append(self, name: str, df: DataFrame, run_id: str | None = None) -> str:
+        """Add ``df`` as a new part of the current version (a first version if none).
+        With ``run_id`` a run adds one part at most: when its part is complete,
+        repeating the append writes nothing."""
+        label = "" if run_id is None else f"-{run_id}"
         current = self._current_version(name)
         if current is None:
-            return self.replace(name, df)
+            return self.replace(name, df, label)
         _, vpath = current
         parts = self._children(vpath, "part=")
+        if run_id is not None:
+            for number, path in parts:
+                if path.endswith(f"/part={number}{label}") and self._complete(path):
+                    return path
         n = parts[-1][0] + 1 if parts else 1
-        path = f"{vpath}/part={n}"
+        path = f"{vpath}/part={n}{label}"
         df.write.mode("errorifexists").parquet(path)
         return path

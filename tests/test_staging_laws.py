@@ -48,6 +48,19 @@ def test_plan_versions_run_by_run_equal_all_at_once(spark, data_dir, folder_name
     assert staging.load_work_programs(pf, stored).rows.count() == 0
 
 
+def test_a_record_that_lands_later_but_was_fetched_earlier_sets_the_time(spark):
+    # Made-up plan payload, fetched on two days.
+    rows = [{"fetch_ts": ts(f"2024-01-0{day} 04:00:00"), "received_ts": ts(f"2024-01-0{day} 04:00:01"), "page": 1,
+             "position": 0, "id": 7, "wp_in_academic_plan": "[]"} for day in (1, 2)]
+    both = frame(spark, "plan_fetches", rows)
+    early, late = frame(spark, "plan_fetches", rows[:1]), frame(spark, "plan_fetches", rows[1:])
+    stored = staging.load_work_programs(late).rows
+    assert staging.load_work_programs(early, stored).rows.count() == 0
+    times = staging.earlier_times(early, stored)
+    assert spark_rows(staging.at_earliest_times(stored, times)) == spark_rows(staging.load_work_programs(both).rows)
+    assert staging.earlier_times(late, stored).count() == 0
+
+
 def _units_sequential(rows):
     """Brute-force reference: process runs in date order, keeping the rows stored so far."""
     import json
