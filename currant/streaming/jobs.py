@@ -31,6 +31,7 @@ VERSION_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField(AP, T.StringType()),
     T.StructField(WP, T.StringType()), T.StructField("update_ts", T.TimestampNTZType()),
     T.StructField("landed_ts", T.TimestampNTZType()), T.StructField("digest", T.StringType())])
+TIME_SCHEMA = T.StructType([VERSION_SCHEMA[c] for c in ("id", "digest", "landed_ts", "update_ts")])
 
 
 def _write_once(wh: Warehouse, name: str, batch_id: int, df: DataFrame) -> None:
@@ -48,7 +49,9 @@ def stage_plan_versions(spark: SparkSession, intake_dir: str, wh: Warehouse, che
     Per micro-batch, each (id, payload) keeps its first-landed record (least
     received time, then least fetch time); payloads already stored are
     dropped by an anti join on the payload digest, so a replayed batch adds
-    nothing.  A late landing never moves a stored time.
+    nothing.  Where a later batch holds a record that landed first after all
+    (a tie in received time, or files out of order), only its times are
+    written, to a table of their own that ``staged_versions`` consults.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         recs = plan_records(batch)
@@ -61,61 +64,91 @@ def stage_plan_versions(spark: SparkSession, intake_dir: str, wh: Warehouse, che
                           F.col("_first.fetch_ts").alias("update_ts"),
                           F.col("_first.received_ts").alias("landed_ts"))
                   .withColumn("digest", payload_digest(F.col(AP), F.col(WP))))
-        stored = wh.read("plan_versions", VERSION_SCHEMA).select("id", "digest")
-        new = firsts.join(stored, ["id", "digest"], "left_anti")
+        stored = wh.read("plan_versions", VERSION_SCHEMA)
+        new = firsts.join(stored.select("id", "digest"), ["id", "digest"], "left_anti")
+        known = stored.select("id", "digest", F.struct("landed_ts", "update_ts").alias("_stored"))
+        _write_once(wh, "plan_version_times", batch_id,
+                    firsts.join(known, ["id", "digest"])
+                    .where(F.struct("landed_ts", "update_ts") < F.col("_stored")).select(*TIME_SCHEMA.names))
         wh.append("plan_versions", new)
 
     run_until_caught_up(intake_stream(spark, intake_dir, "plan_fetches", FILES_PER_BATCH), process, checkpoint)
 
 
+def staged_versions(wh: Warehouse) -> DataFrame:
+    """The staged versions, each with the fetch time of its first-landed record."""
+    times = (_read_batches(wh, "plan_version_times", TIME_SCHEMA).groupBy("id", "digest")
+             .agg(F.min(F.struct("landed_ts", "update_ts")).alias("_first")))
+    first = F.least(F.struct("landed_ts", "update_ts"), F.col("_first"))
+    return (wh.read("plan_versions", VERSION_SCHEMA).join(times, ["id", "digest"], "left")
+            .select("id", AP, WP, first["update_ts"].alias("update_ts")))
+
+
 def stream_plan_versions(spark: SparkSession, intake_dir: str) -> DataFrame:
     """Plan versions staged by the streaming job, as a fresh run leaves them."""
     root = scratch_path(spark, "stream-plan-versions")
     wh = Warehouse(spark, f"{root}/warehouse")
     stage_plan_versions(spark, intake_dir, wh, f"{root}/checkpoint")
-    return wh.read("plan_versions", VERSION_SCHEMA).select("id", AP, WP, "update_ts")
+    return staged_versions(wh)
 
 
 # -- late landings ------------------------------------------------------------
 
-def late_rows(rows: DataFrame, carried_max: F.Column | None = None,
-              lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
-    """Rows whose fetch time is below their watermark: the greatest fetch
-    time among rows landed strictly earlier (and ``carried_max`` from earlier
-    batches), minus the allowed lateness.
+MARK_SCHEMA = T.StructType([T.StructField("received_ts", T.TimestampNTZType()),
+                            T.StructField("fetch_ts", T.TimestampNTZType())])
+
 
-    The running maximum is computed in two levels so no single task sees
-    every row: within each landing minute by a window, and across minutes by
-    a window over per-minute maxima (one row per minute), joined back.
+def earlier_maxima(landed: DataFrame) -> DataFrame:
+    """Per received time, ``earlier``: the greatest fetch time among strictly smaller ones.
+
+    Rows are reduced to one for each received time.  Windows then run within
+    each second, over the seconds of each hour, and over the hours, so the
+    clock bounds every window however many rows land together.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    us = F.timestamp_diff("MICROSECOND", epoch, F.col("received_ts"))
-    r = rows.withColumn("_us", us).withColumn("_min", F.floor(F.col("_us") / 60_000_000))
-    within = (Window.partitionBy("_min").orderBy("_us")
-              .rangeBetween(Window.unboundedPreceding, -1))
-    r = r.withColumn("_in", F.max("fetch_ts").over(within))
-    minutes = r.groupBy("_min").agg(F.max("fetch_ts").alias("_mx"))
-    before = Window.orderBy("_min").rowsBetween(Window.unboundedPreceding, -1)
-    prior = minutes.select("_min", F.max("_mx").over(before).alias("_prior"))
-    r = r.join(prior, "_min")
-    parts = [F.col("_in"), F.col("_prior")] + ([carried_max] if carried_max is not None else [])
-    mark = F.greatest(*parts) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(lateness_seconds))
-    return r.where(F.col("fetch_ts") < mark).select("id", "fetch_ts", "received_ts", "page", "position")
+    before = lambda order, *by: (Window.partitionBy(*by).orderBy(order)
+                                 .rowsBetween(Window.unboundedPreceding, -1))
+    us = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("received_ts"))
+    times = (landed.groupBy("received_ts").agg(F.max("fetch_ts").alias("_top"))
+             .withColumn("_second", F.floor(us / 1_000_000)).withColumn("_hour", F.floor(us / 3_600_000_000)))
+    seconds = times.groupBy("_hour", "_second").agg(F.max("_top").alias("_top"))
+    hours = seconds.groupBy("_hour").agg(F.max("_top").alias("_top"))
+    hours = hours.select("_hour", F.max("_top").over(before("_hour")).alias("_hours"))
+    seconds = seconds.select("_hour", "_second", F.max("_top").over(before("_second", "_hour")).alias("_seconds"))
+    return (times.withColumn("_times", F.max("_top").over(before("received_ts", "_hour", "_second")))
+            .join(seconds, ["_hour", "_second"]).join(hours, "_hour")
+            .select("received_ts", F.greatest("_times", "_seconds", "_hours").alias("earlier")))
+
+
+def late_rows(rows: DataFrame, marks: DataFrame | None = None,
+              lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
+    """Rows whose fetch time is below their watermark: the greatest fetch time
+    among rows received strictly earlier, minus the allowed lateness.
+    ``marks`` (received_ts, fetch_ts) stands for the rows of earlier batches."""
+    landed = rows.select("received_ts", "fetch_ts")
+    maxima = earlier_maxima(landed if marks is None else landed.unionByName(marks))
+    lateness = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(lateness_seconds))
+    return (rows.join(maxima, "received_ts").where(F.col("fetch_ts") < F.col("earlier") - lateness)
+            .select("id", "fetch_ts", "received_ts", "page", "position"))
+
+
+def newest_marks(rows: DataFrame) -> DataFrame:
+    """What later batches need of a batch, in two rows: the greatest fetch time
+    at its last received time, and the greatest one before that.  The next
+    batch may start with rows of that same received time."""
+    newest = rows.select(F.max("received_ts")).scalar()
+    return (rows.select("received_ts", "fetch_ts", (F.col("received_ts") == newest).alias("_newest"))
+            .groupBy("_newest").agg(F.max("received_ts").alias("received_ts"), F.max("fetch_ts").alias("fetch_ts"))
+            .select("received_ts", "fetch_ts"))
 
 
 def divert_late_fetches(spark: SparkSession, intake_dir: str, wh: Warehouse, checkpoint: str,
                         lateness_seconds: int = LATENESS_SECONDS) -> None:
     """Write plan records that land behind the watermark to a late-data table.
-    The greatest fetch time seen so far is carried from batch to batch in a
-    one-row table per batch id."""
-    state_schema = T.StructType([T.StructField("max_fetch_ts", T.TimestampNTZType())])
-
+    Two rows for each batch carry the greatest fetch times on to later ones."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = wh.read("late_state", state_schema)
-        carried = seen.select(F.max("max_fetch_ts")).scalar()
-        late = late_rows(batch, carried, lateness_seconds)
-        _write_once(wh, "late_fetches", batch_id, late)
-        wh.append("late_state", batch.select(F.max("fetch_ts").alias("max_fetch_ts")))
+        marks = _read_batches(wh, "late_marks", MARK_SCHEMA)
+        _write_once(wh, "late_fetches", batch_id, late_rows(batch, marks, lateness_seconds))
+        _write_once(wh, "late_marks", batch_id, newest_marks(batch))
 
     run_until_caught_up(intake_stream(spark, intake_dir, "plan_fetches", FILES_PER_BATCH), process, checkpoint)
 

@@ -10,6 +10,7 @@ from currant.plans import history, staging
 from currant.sources.intake import read_intake
 from currant.sources.store import Warehouse
 from currant.streaming import jobs as sj
+from tests.intake import frame, ts
 from tests.rows import spark_rows
 
 
@@ -41,8 +42,7 @@ def test_stream_plan_versions_resume_after_a_stop(spark, landing):
     sj.stage_plan_versions(spark, only_first, wh, f"{root}/ck")
     sj.stage_plan_versions(spark, folder, wh, f"{root}/ck2")
     sj.stage_plan_versions(spark, folder, wh, f"{root}/ck2")
-    got = wh.read("plan_versions", sj.VERSION_SCHEMA).select("id", staging.AP, staging.WP, "update_ts")
-    assert spark_rows(got) == spark_rows(_first_landed(pf))
+    assert spark_rows(sj.staged_versions(wh)) == spark_rows(_first_landed(pf))
 
 
 def test_stream_late_fetches_match_row_by_row_definition(spark, sf001):
@@ -60,7 +60,6 @@ def test_stream_late_fetches_match_row_by_row_definition(spark, sf001):
 
 
 def test_late_rows_on_made_up_landings(spark):
-    from tests.intake import frame, ts
     # Made-up landings: a record fetched at 01:00 lands after records fetched at 05:00.
     rows = [{"fetch_ts": ts("2024-01-01 05:00:00"), "received_ts": ts("2024-01-01 05:00:01"), "page": 1, "position": 0, "id": 1},
             {"fetch_ts": ts("2024-01-01 01:00:00"), "received_ts": ts("2024-01-01 05:30:00"), "page": 1, "position": 1, "id": 2},
@@ -96,15 +95,13 @@ def test_streams_resume_from_their_checkpoint(spark, landing):
     os.symlink(f"{folder}/plan_fetches-2.parquet", f"{live}/plan_fetches-2.parquet")
     sj.stage_plan_versions(spark, live, wh, f"{root}/ck-versions")
     sj.divert_late_fetches(spark, live, wh, f"{root}/ck-late")
-    versions = wh.read("plan_versions", sj.VERSION_SCHEMA).select("id", staging.AP, staging.WP, "update_ts")
-    assert spark_rows(versions) == spark_rows(_first_landed(pf))
+    assert spark_rows(sj.staged_versions(wh)) == spark_rows(_first_landed(pf))
     late_schema = sj.late_rows(pf).schema
     assert spark_rows(sj._read_batches(wh, "late_fetches", late_schema)) == spark_rows(sj.late_rows(pf))
     assert len(wh.tables("late_fetches_batches")) == 2
 
 
 def test_watermark_carries_across_batches(spark):
-    from tests.intake import frame, ts
     live = tempfile.mkdtemp(prefix="currant-live-")
     root = tempfile.mkdtemp(prefix="currant-carry-")
     wh = Warehouse(spark, f"{root}/wh")
@@ -121,3 +118,21 @@ def test_watermark_carries_across_batches(spark):
     sj.divert_late_fetches(spark, live, wh, f"{root}/ck")
     schema = sj.late_rows(frame(spark, "plan_fetches", first)).schema
     assert [r.id for r in sj._read_batches(wh, "late_fetches", schema).collect()] == [2]
+
+
+def test_records_received_together_count_alike_in_one_file_and_in_two(spark):
+    # Made-up landings: two records with one received time, fetched hours apart, with one payload.
+    live = tempfile.mkdtemp(prefix="currant-live-")
+    root = tempfile.mkdtemp(prefix="currant-ties-")
+    wh = Warehouse(spark, f"{root}/wh")
+    rows = [{"fetch_ts": ts(f"2024-01-01 {hour}:00:00"), "received_ts": ts("2024-01-01 09:00:00"),
+             "page": 1, "position": i, "id": 1, staging.WP: "[]"} for i, hour in enumerate(["08", "03"])]
+    for n, row in enumerate(rows):
+        frame(spark, "plan_fetches", [row]).coalesce(1).write.parquet(f"{live}/plan_fetches-{n}.parquet")
+        sj.divert_late_fetches(spark, live, wh, f"{root}/late")
+        sj.stage_plan_versions(spark, live, wh, f"{root}/versions")
+    together = frame(spark, "plan_fetches", rows)
+    assert sj.late_rows(together).count() == 0
+    assert sj._read_batches(wh, "late_fetches", sj.late_rows(together).schema).count() == 0
+    assert spark_rows(sj.staged_versions(wh)) == spark_rows(_first_landed(together))
+    assert wh.read("plan_versions").count() == 1
