@@ -51,7 +51,8 @@ class Layers:
 
     @cached_property
     def details(self) -> DataFrame:
-        return staging.load_plan_details(self.intake.plan_detail_responses, self.versions).rows
+        records = staging.valid_plan_records(self.intake.plan_fetches)
+        return staging.load_plan_details(self.intake.plan_detail_responses, records).rows
 
     @cached_property
     def markup(self) -> DataFrame:
@@ -244,7 +245,8 @@ def report_unmarked_count(spark, intake_dir):
 def report_markup_worklist(spark, intake_dir):
     """Discipline codes whose markup must be fetched again: empty markup in plans after 2021, programs in rework excluded."""
     layers = Layers(spark, intake_dir)
-    return reports.report_markup_worklist(layers.markup, layers.wp_up_counts, layers.plans, layers.wps,
+    program_states = detail.program_states(layers.versions, layers.states)
+    return reports.report_markup_worklist(layers.markup, layers.wp_up_counts, layers.plans, program_states,
                                           layers.states, min_year=2021, exclude_state="RE")
 
 
@@ -258,6 +260,11 @@ def incorrect_workload_share(spark, intake_dir):
     return reports.incorrect_workload_share(Layers(spark, intake_dir).plan_workload, year=2023)
 
 
+def approval_share_by_degree(spark: SparkSession, intake_dir: str) -> DataFrame:
+    """Approved-plan share per year and degree level."""
+    return reports.approval_share_by_degree(Layers(spark, intake_dir).plan_workload)
+
+
 def workload_check_by_degree(spark, intake_dir):
     """Incorrect-workload count and share per year and degree level."""
     return reports.workload_check_by_degree(Layers(spark, intake_dir).plan_workload)

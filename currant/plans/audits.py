@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from currant.functions import jsontext as J
 from currant.operators.quality import unique_violations, width_violations
 from currant.plans.common import run_date
-from currant.plans.detail import EDITOR_FIELDS, EDITOR_WIDTHS, UNIT_TITLE_WIDTH, editor_tuples, state_candidates
+from currant.plans.detail import EDITOR_FIELDS, EDITOR_WIDTHS, UNIT_TITLE_WIDTH, editor_tuples, state_codes
 from currant.plans.history import editor_observations, program_elements
 from currant.plans.staging import AP, PRACTICE_WIDTHS, WP, valid_plan_records
 
@@ -117,7 +117,7 @@ def constraint_violations(unit_fetches: DataFrame, plans: DataFrame, versions: D
     editors = editor_tuples(unit_fetches.select("fak_id", "fak_title", "wp_list"))
     units = unit_fetches.select(F.col("fak_id").alias("id"), "fak_title")
     plan_rows = plans
-    states = state_candidates(versions)
+    states = state_codes(versions)
     parts = [
         unique_violations(editors, "editors", "id"),
         width_violations(editors, "editors", EDITOR_WIDTHS),

@@ -70,35 +70,43 @@ def build_editors(units: DataFrame, target: DataFrame | None = None) -> Loaded:
     return Loaded(upsert_strict(target, good, ["id"]), tuples.where(bad))
 
 
-def state_candidates(versions: DataFrame) -> DataFrame:
-    """Distinct non-NULL status codes with their labels, numbered 1, 2, ... in
-    code-point order of the code; no label rule applied yet."""
+def state_codes(versions: DataFrame) -> DataFrame:
+    """Distinct non-NULL status codes with their labels; no label rule applied yet."""
     statuses = J.elements("wp_in_academic_plan", "array<struct<status:string>>")
-    codes = (versions.select(F.explode(statuses).alias("e"))
-             .select(F.col("e.status").alias("cop_state"))
-             .where(F.col("cop_state").isNotNull()).distinct()
-             .withColumn("state_name", state_label(F.col("cop_state"))))
-    return surrogate_keys(codes, [F.col("cop_state")]).select(
-        F.col("id").cast("int").alias("id"), "cop_state", "state_name")
+    return (versions.select(F.explode(statuses).alias("e"))
+            .select(F.col("e.status").alias("cop_state"))
+            .where(F.col("cop_state").isNotNull()).distinct()
+            .withColumn("state_name", state_label(F.col("cop_state"))))
 
 
 def build_states(versions: DataFrame, strict: bool = True) -> DataFrame:
-    """Status dimension rebuilt from the distinct status codes of all versions.
+    """Status dimension rebuilt from the distinct status codes of all versions,
+    numbered 1, 2, ... in code-point order of the code.
 
     Two codes may not share a label, so at most five codes pass (four named
     codes and one other): that bounds the table, which is returned as a local one.  With ``strict=False`` the
     rule is not enforced, every code keeps its own row, and joins are left to
     the optimizer's measured sizes.
     """
-    states = state_candidates(versions)
+    codes = state_codes(versions)
     if not strict:
-        return states
+        return surrogate_keys(codes, [F.col("cop_state")]).select(
+            F.col("id").cast("int").alias("id"), "cop_state", "state_name")
     # One row for each label, and there are five labels.
-    labels = states.groupBy("state_name").agg(F.count("*").alias("codes"), F.min(F.struct(*states.columns)).alias("state")).collect()
+    labels = codes.groupBy("state_name").agg(F.count("*").alias("codes"), F.min("cop_state").alias("cop_state")).collect()
     shared = sorted(r.state_name for r in labels if r.codes > 1)
     if shared:
         raise JobFailed(f"status codes share a label: state_name {', '.join(shared)}")
-    return versions.sparkSession.createDataFrame([tuple(r.state) for r in labels], states.schema)
+    ordered = sorted((r.cop_state, r.state_name) for r in labels)
+    return versions.sparkSession.createDataFrame([(n, *state) for n, state in enumerate(ordered, 1)],
+                                                 "id int, cop_state string, state_name string")
+
+
+def program_states(versions: DataFrame, states: DataFrame) -> DataFrame:
+    """The status ids of every program, without the unit lookup of full program rows."""
+    st = states.select(F.col("id").alias("wp_status"), "cop_state")
+    return (version_programs(versions).select("wp_id", "status").distinct()
+            .join(st, F.col("status") == F.col("cop_state")).select("wp_id", "wp_status"))
 
 
 def build_units(units: DataFrame, plan_descriptions: DataFrame,

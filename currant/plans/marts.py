@@ -67,9 +67,10 @@ def mart_plan_wp_status(plans: DataFrame, wp_up: DataFrame, wps: DataFrame,
     Joined rows multiply (duplicate plan rows and links inflate
     ``annotated``).  ``wp_up`` is the link table or its counted form
     (``detail.wp_plan_link_counts``).  With ``distinct=True`` each plan and
-    each link counts once, so ``annotated`` counts annotated program rows.  Instead of materialising that product, plan rows and
-    links are counted per key and the product of the counts weights each
-    program's flag sum; the distinct codes need no weights.
+    each link counts once, so ``annotated`` counts annotated program rows.
+    Instead of materialising that product, plan rows and links are counted per
+    key and the product of the counts weights each program's flag sum.  Flags
+    are summed per discipline code first; the codes left are the distinct ones.
     """
     plan_n = plans.groupBy(F.col("app_isu_id").alias("up_id")).agg(F.count("*").alias("_pn"))
     link_n = link_multiplicity(wp_up)
@@ -77,14 +78,11 @@ def mart_plan_wp_status(plans: DataFrame, wp_up: DataFrame, wps: DataFrame,
     weights = link_n.join(plan_n, "up_id").select("wp_id", "up_id", weight.alias("_w"))
     st = states.select(F.col("id").alias("_sid"), "state_name")
     progs = (wps.join(st, wps.wp_status == st._sid)
-             .groupBy("wp_id", "state_name")
-             .agg(F.sum(description_flag()).alias("_flags"),
-                  F.collect_set("discipline_code").alias("_codes")))
-    joined = weights.join(progs, "wp_id")
-    annotated = (joined.groupBy("up_id", "state_name")
-                 .agg(F.sum(F.col("_w") * F.col("_flags")).cast("int").alias("annotated")))
-    codes = (joined.select("up_id", "state_name", F.explode("_codes").alias("code"))
-             .groupBy("up_id", "state_name").agg(F.count_distinct("code").alias("_sc")))
-    return (annotated.join(codes, ["up_id", "state_name"], "left")
-            .select("up_id", "state_name", F.coalesce("_sc", F.lit(0)).cast("int").alias("state_count"),
-                    "annotated"))
+             .groupBy("wp_id", "state_name", "discipline_code")
+             .agg(F.sum(description_flag()).alias("_flags")))
+    return (weights.join(progs, "wp_id")
+            .groupBy("up_id", "state_name", "discipline_code")
+            .agg(F.sum(F.col("_w") * F.col("_flags")).alias("_annotated"))
+            .groupBy("up_id", "state_name")
+            .agg(F.count("discipline_code").cast("int").alias("state_count"),
+                 F.sum("_annotated").cast("int").alias("annotated")))

@@ -417,6 +417,13 @@ SELECT year, qualification, COUNT(*) AS total, COUNT(*) FILTER (WHERE NOT {_WORK
 FROM plan_workload GROUP BY year, qualification
 """
 
+APPROVAL_SHARE_BY_DEGREE = _with(_VALID_PLANS, _UNITS_FULL, _DETAIL) + """
+SELECT year, qualification, COUNT(DISTINCT app_isu_id) AS plans,
+       COUNT(DISTINCT app_isu_id) FILTER (WHERE on_check = 'verified') AS approved,
+       (COUNT(DISTINCT app_isu_id) FILTER (WHERE on_check = 'verified')) / nullif(COUNT(DISTINCT app_isu_id), 0) AS share
+FROM plan_workload GROUP BY year, qualification
+"""
+
 APPROVAL_SHARE_BY_PROGRAMME = _with(_VALID_PLANS, _UNITS_FULL, _DETAIL) + """
 SELECT edu_program_id, year, COUNT(*) AS plans, COUNT(*) FILTER (WHERE ok) AS approved,
        (COUNT(*) FILTER (WHERE ok)) / COUNT(*) AS share

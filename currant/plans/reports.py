@@ -104,6 +104,14 @@ def workload_check_by_degree(plan_workload: DataFrame) -> DataFrame:
                     _share("incorrect", "total").alias("share")))
 
 
+def approval_share_by_degree(plan_workload: DataFrame, approved_value: str = APPROVED_PLAN) -> DataFrame:
+    """Per year and degree level: distinct plans, and those with an approved row there."""
+    approved = F.when(F.col("on_check") == approved_value, F.col("app_isu_id"))
+    return (plan_workload.groupBy("year", "qualification")
+            .agg(F.count_distinct("app_isu_id").alias("plans"), F.count_distinct(approved).alias("approved"))
+            .select("year", "qualification", "plans", "approved", _share("approved", "plans").alias("share")))
+
+
 def approval_share_by_programme(plans: DataFrame, plan_descriptions: DataFrame,
                                 approved_value: str = APPROVED_PLAN) -> DataFrame:
     d = plan_descriptions.select(F.col("id").alias("_did"), "edu_program_id")
