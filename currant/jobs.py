@@ -447,6 +447,12 @@ def approval_trend_by_unit(spark, intake_dir):
     return insights.approval_trend_by_unit(layers.versions, layers.units_full, TREND_GRAIN)
 
 
+def trends_by_slice(spark: SparkSession, intake_dir: str) -> DataFrame:
+    """Annotation and approval trends per programme and year, degree level, editor and academic year, per week."""
+    layers = Layers(spark, intake_dir)
+    return insights.trends_by_slice(layers.versions, layers.wp_editor, layers.intake.plan_descriptions, TREND_GRAIN)
+
+
 def editor_program_shares(spark, intake_dir):
     """Per editor: linked programs and how many are annotated and approved."""
     layers = Layers(spark, intake_dir)

@@ -14,27 +14,30 @@ from pyspark.sql import functions as F
 from currant.functions.timebuckets import bucket_label
 
 
-def cumulative_share(rows: DataFrame, ts: str, matched: Column, grain: str,
-                     by: list[str] | None = None) -> DataFrame:
-    """Per bucket label (and per ``by`` group): cumulative ``total``, cumulative
-    ``matched`` and ``share = matched / total``.
+def cumulative_counts(rows: DataFrame, ts: str, matched: dict[str, Column], grain: str,
+                      by: list[str] | None = None) -> DataFrame:
+    """Per bucket label (and per ``by`` group): cumulative ``total`` and, for
+    each name in ``matched``, the cumulative number of rows that fulfil it.
 
     A NULL timestamp gives a NULL label that sorts after every other, so the
     NULL bucket holds the grand totals; an unknown grain gives one NULL bucket.
     """
     by = list(by or [])
     label = bucket_label(F.col(ts), grain).alias("time_interval")
-    buckets = (rows.groupBy(*by, label)
-               .agg(F.count(F.lit(1)).alias("_n"),
-                    F.sum(F.when(matched, 1).otherwise(0)).alias("_m")))
+    counts = {"total": F.count(F.lit(1)), **{name: F.count_if(fulfilled) for name, fulfilled in matched.items()}}
+    buckets = rows.groupBy(*by, label).agg(*[count.alias(f"_{name}") for name, count in counts.items()])
     w = (Window.partitionBy(*by).orderBy(F.col("time_interval").asc_nulls_last())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (buckets.select(
-        *by, "time_interval",
-        F.sum("_n").over(w).cast("bigint").alias("total"),
-        F.sum("_m").over(w).cast("bigint").alias("matched"))
-        .withColumn("share", (F.col("matched") / F.col("total")).cast("double"))
-        .orderBy(*[F.col(c).asc_nulls_last() for c in by], F.col("time_interval").asc_nulls_last()))
+    return buckets.select(*by, "time_interval", *[F.sum(f"_{name}").over(w).cast("bigint").alias(name) for name in counts])
+
+
+def cumulative_share(rows: DataFrame, ts: str, matched: Column, grain: str,
+                     by: list[str] | None = None) -> DataFrame:
+    """``cumulative_counts`` of one condition, ``matched``, with ``share = matched / total``, in order."""
+    by = list(by or [])
+    return (cumulative_counts(rows, ts, {"matched": matched}, grain, by)
+            .withColumn("share", (F.col("matched") / F.col("total")).cast("double"))
+            .orderBy(*[F.col(c).asc_nulls_last() for c in by], F.col("time_interval").asc_nulls_last()))
 
 
 def filled(c: str) -> Column:

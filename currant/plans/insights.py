@@ -3,16 +3,16 @@ real staging times, editor shares and the prerequisite graph."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from currant.functions import jsontext as J
 from currant.operators.graph import transitive_closure
-from currant.operators.trends import cumulative_share, filled
+from currant.operators.trends import cumulative_counts, cumulative_share, filled
 from currant.plans.detail import unit_programs
 from currant.plans.marts import description_flag, link_multiplicity
 from currant.plans.reports import APPROVED_CODE, _markup_in_years
-from currant.plans.staging import version_programs
+from currant.plans.staging import AP, version_programs
 
 # Sketch size for approximate distinct counts: 2^14 registers keep the
 # relative error near 0.8%, and small sets stay exact in the sketch's list mode.
@@ -91,6 +91,49 @@ def approval_trend_by_unit(versions: DataFrame, units: DataFrame, grain: str) ->
                             grain, by=["unit_id"])
 
 
+def _slices(*named: tuple[Column, Column, Column]) -> Column:
+    """One row for each (slice, value, year) whose slice name isn't NULL."""
+    each = F.array(*[F.struct(name.alias("slice"), value.cast("string").alias("value"), year.cast("int").alias("year"))
+                     for name, value, year in named])
+    return F.inline(F.filter(each, lambda s: s["slice"].isNotNull()))
+
+
+def trends_by_slice(versions: DataFrame, wp_editor: DataFrame, plan_descriptions: DataFrame, grain: str,
+                    years: tuple[int, ...] = (2024, 2025)) -> DataFrame:
+    """Annotation and approval trends per programme and year, degree level, editor and academic year.
+
+    A program version belongs to the fields of study of all plan versions that
+    list it, and counts once in each slice value.  Without a field, description
+    or editor it counts under the value NULL; ``years`` are the first years of
+    the academic years reported, and other years aren't in that slice.
+    """
+    row = ["wp_id", "update_ts", "description", "status"]
+    none = F.lit(None)
+    fields = F.coalesce(J.elements(AP, J.FIELDS_OF_STUDY), F.array())
+    listed = version_programs(versions.withColumn("fields", fields), "fields").where("wp_id is not null and status is not null")
+
+    per_field = (listed.select(*row, F.explode("fields").alias("f"))
+                 .select(*row, J.as_integer("f.ap_isu_id").alias("ap_isu_id"), J.as_int("f.year").alias("field_year"),
+                         F.col("f.qualification").alias("qualification")).distinct())
+    programmes = plan_descriptions.select(F.col("id").alias("ap_isu_id"), "edu_program_id").distinct()
+    year = F.col("field_year")
+    by_field = per_field.join(programmes, "ap_isu_id", "left").select(*row, _slices(
+        (F.lit("programme"), F.col("edu_program_id"), year), (F.lit("degree"), F.col("qualification"), none),
+        (F.when(year.isin(*years), "academic_year"), F.concat_ws("/", year, year + 1), none)))
+
+    editors = wp_editor.where("editor_id is not null").distinct()
+    bare = ~F.col("has_fields")
+    by_program = (listed.groupBy(*row).agg(F.max(F.size("fields") > 0).alias("has_fields"))
+                  .join(editors, "wp_id", "left").select(*row, _slices(
+                      (F.lit("editor"), F.col("editor_id"), none), (F.when(bare, "programme"), none, none), (F.when(bare, "degree"), none, none))))
+
+    share = lambda c: (F.col(c) / F.col("total")).cast("double")
+    matched = {"annotated": filled("description"), "approved": F.col("status") == APPROVED_CODE}
+    return (cumulative_counts(by_field.unionByName(by_program).distinct(), "update_ts", matched, grain, by=["slice", "value", "year"])
+            .select("slice", "value", "year", "time_interval", "total", "annotated", share("annotated").alias("annotation_share"),
+                    "approved", share("approved").alias("approval_share")))
+
+
 def editor_program_shares(wp_editor: DataFrame, wps: DataFrame, states: DataFrame) -> DataFrame:
     """Per editor: linked programs, and how many are annotated and approved."""
     ac = states.where(F.col("cop_state") == APPROVED_CODE).select(F.col("id").alias("_ac"))

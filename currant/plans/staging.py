@@ -139,12 +139,13 @@ def plan_versions(plan_fetches: DataFrame) -> DataFrame:
     return load_work_programs(plan_fetches).rows.drop("digest")
 
 
-def version_programs(versions: DataFrame) -> DataFrame:
-    """One row per work-program element of each plan version, with its position."""
+def version_programs(versions: DataFrame, *keep: str) -> DataFrame:
+    """One row per work-program element of each plan version, with its position
+    and the version's columns named in ``keep``."""
     return (versions
-            .select(F.col("id").alias("plan_id"), "update_ts",
+            .select(F.col("id").alias("plan_id"), "update_ts", *keep,
                     F.posexplode(J.elements(WP, J.PLAN_PROGRAMS)).alias("pos", "e"))
-            .select("plan_id", "update_ts", "pos",
+            .select("plan_id", "update_ts", *keep, "pos",
                     J.as_integer("e.id").alias("wp_id"),
                     F.col("e.discipline_code").alias("discipline_code"),
                     F.col("e.title").alias("title"),
