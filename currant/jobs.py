@@ -13,11 +13,13 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from currant.plans import audits, detail, history, insights, marts, reports, staging
+from currant.plans import audits, detail, detail_fetch, history, insights, marts, reports, staging
 from currant.plans.common import following_run
-from currant.session import checkpoint_root
+from currant.session import checkpoint_root, scratch_path
 from currant.sources.intake import INTAKE_TABLES, Intake
+from currant.sources.store import Warehouse
 
 TREND_GRAIN = "week"
 
@@ -146,6 +148,15 @@ def load_plan_details(spark, intake_dir):
     return Layers(spark, intake_dir).details
 
 
+def fetch_plan_details(spark: SparkSession, intake_dir: str) -> DataFrame:
+    """Every detail request of the staged plans, run by run until answered, with the landed response."""
+    intake = Intake(spark, intake_dir)
+    warehouse = Warehouse(spark, scratch_path(spark, "plan-details"))
+    records = staging.valid_plan_records(intake.plan_fetches)
+    plan_ids = records.where(F.col("id") > staging.MIN_DETAIL_ID).select("id").distinct().checkpoint()
+    return detail_fetch.fetch_plan_details(plan_ids, intake.plan_detail_responses, warehouse)
+
+
 def load_wp_details(spark, intake_dir):
     """Distinct complete work-program rows of the staged plan arrays."""
     layers = Layers(spark, intake_dir)

@@ -2,9 +2,9 @@
 
 The caller supplies ``transport(path) -> (status_code, body)``; requests are
 spread over a bounded number of partitions, so the API sees at most that many
-concurrent callers, and each call is stamped with its own fetch time.  The
-result is meant to be landed once (written) and then staged; a rerun of the
-staging never calls the API again.
+concurrent callers, and each call is stamped with its own fetch time.
+``fetch_landed`` writes the responses once and reads them back, so that neither
+a second action nor a rerun calls the API again.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from currant.functions import jsontext as J
+from currant.sources.store import Warehouse
 
 RESPONSE_SCHEMA = "request_key string, path string, fetch_ts timestamp_ntz, status_code int, body string"
 
@@ -53,6 +54,14 @@ def fetch(requests: DataFrame, transport: Callable[[str], tuple[int, str]],
     return reqs.repartition(partitions).mapInPandas(call_all, RESPONSE_SCHEMA)
 
 
+def fetch_landed(requests: DataFrame, transport: Callable[[str], tuple[int, str]], warehouse: Warehouse,
+                 table: str, run_id: str, partitions: int = 8, zone: str = SOURCE_ZONE) -> DataFrame:
+    """``fetch`` the requests, land the responses in ``table`` as the part of
+    run ``run_id``, and return what the table holds.  A run that has landed calls nothing."""
+    warehouse.append(table, fetch(requests, transport, partitions, zone), run_id)
+    return warehouse.read(table)
+
+
 def plan_detail_requests(versions: DataFrame, stored_details: DataFrame | None = None,
                          min_id: int = 7220) -> DataFrame:
     """Detail requests for staged plans above ``min_id`` that have no stored
