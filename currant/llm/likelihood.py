@@ -3,7 +3,8 @@
 Every word is predicted from the words on both sides of it by a small window
 network, and the log-probabilities are summed.  The network predicts the word's
 frequency class; within a class, words have their shares of the counts over the
-whole corpus.
+whole corpus.  It learns from all documents: tasks train copies of it side by
+side, and what they changed is averaged after each round.
 """
 
 from __future__ import annotations
@@ -12,20 +13,23 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from currant.llm.encoding import parts
 from currant.llm.shingles import word_hashes
-from currant.llm.tables import stored
+from currant.llm.tables import map_groups, stored
 from currant.llm.training import Adam, softmax
 
-#: The most frequent words have a number each; all others share the rest by hash.
-WORDS, OTHERS = 1 << 15, 1 << 8
-CLASSES, WIDTH, SIDE = 64, 32, 2
-#: Documents that the network learns from at most, those with the lowest hashes.  Counts cover all documents.
-SAMPLE = 2048
+#: Words with a number of their own: at least so many, and more with the square root of the corpus' length.
+WORDS, GROWTH = 1 << 15, 8
+WIDTH, SIDE = 32, 2
+#: Each document is learned from in one round.  The first ones are short, so that the copies start alike; sixteenths of the documents.
+ROUNDS = ((0, 1), (1, 4), (4, 16))
+#: Words of one training step at most, and weights that are averaged together.
+STEP, CHUNK = 8192, 1 << 15
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -41,30 +45,36 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Numbers, classes and log-shares of words."""
+    """Numbers, classes and log-shares of words.  Frequent words have a number each; the others share the rest by hash."""
 
     words: np.ndarray
     numbers: np.ndarray
+    others: int
     classes: np.ndarray
+    masses: np.ndarray
     shares: np.ndarray
+    parts: np.ndarray
 
     @classmethod
-    def of(cls, words: np.ndarray, times: np.ndarray, other_words: int, other_times: int) -> Vocabulary:
-        """From the most frequent words, in that order, and the number and total count of all others."""
-        counts = np.concatenate([times, np.full(OTHERS, max(other_times, 1) / OTHERS)]).astype(np.float64)
-        # Classes of about equal mass, from the most frequent words to the others.
-        classes = np.minimum((np.cumsum(counts) - counts / 2) / counts.sum() * CLASSES, CLASSES - 1).astype(np.int64)
-        shares = np.log(counts / np.bincount(classes, counts, CLASSES)[classes])
-        shares[len(times):] -= np.log(max(other_words / OTHERS, 1))  # a number stands for so many words
+    def of(cls, words: np.ndarray, times: np.ndarray, other_words: np.ndarray, other_times: np.ndarray) -> Vocabulary:
+        """From the frequent words, in that order, and how many others share each further number and occur under it."""
+        counts = np.concatenate([times, np.maximum(other_times, 1)]).astype(np.float64)
+        # Small classes of frequent words and larger ones of rare words.
+        weights = np.sqrt(counts)
+        classes = ((np.cumsum(weights) - weights / 2) / weights.sum() * int(np.sqrt(len(counts) / 2) + 1)).astype(np.int64)
+        classes = np.unique(classes, return_inverse=True)[1]
+        masses = np.bincount(classes, counts)
         order = np.argsort(words)
-        return cls(words[order], order, classes, shares)
+        part = -np.log(np.concatenate([np.ones(len(times)), np.maximum(other_words, 1)]))
+        return cls(words[order], order, len(other_times), classes, np.log(masses / masses.sum()), np.log(counts / masses[classes]), part)
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each hashed word; the one after the last stands for what lies outside a text."""
+        other = len(self.words) + (hashes & np.uint64(self.others - 1)).astype(np.int64)
         if not len(self.words):
-            return (hashes % np.uint64(OTHERS)).astype(np.int64)
+            return other
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, self.numbers[at], len(self.words) + (hashes % np.uint64(OTHERS)).astype(np.int64))
+        return np.where(self.words[at] == hashes, self.numbers[at], other)
 
 
 def windows(numbers: np.ndarray, begin: np.ndarray, outside: int) -> np.ndarray:
@@ -81,62 +91,135 @@ def windows(numbers: np.ndarray, begin: np.ndarray, outside: int) -> np.ndarray:
 class Network:
     """Embeddings of the neighbours, weighted by position, a hidden layer and the classes' scores."""
 
-    def __init__(self, words: int, seed: int = 0):
+    def __init__(self, vocabulary: Vocabulary, seed: int = 0):
         random = np.random.default_rng(seed)
-        self.embedding = (random.normal(size=(words + 1, WIDTH)) * 0.1).astype(np.float32)
+        self.embedding = (random.normal(size=(len(vocabulary.classes) + 1, WIDTH)) * 0.1).astype(np.float32)
         self.rest = [np.ones((2 * SIDE, WIDTH), np.float32), (random.normal(size=(WIDTH, WIDTH)) / np.sqrt(WIDTH)).astype(np.float32),
-                     np.zeros(WIDTH, np.float32), (random.normal(size=(WIDTH, CLASSES)) * 0.1).astype(np.float32), np.zeros(CLASSES, np.float32)]
+                     np.zeros(WIDTH, np.float32), np.zeros((WIDTH, len(vocabulary.masses)), np.float32), vocabulary.masses.astype(np.float32)]
 
-    def _forward(self, around: np.ndarray) -> tuple[np.ndarray, ...]:
-        position, inner, bias, outer, base = self.rest
+    @property
+    def weights(self) -> list[np.ndarray]:
+        return [self.embedding, *self.rest]
+
+    def _hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        position, inner, bias, _, _ = self.rest
         seen = self.embedding[around]
         summed = np.einsum("npw,pw->nw", seen, position)
-        hidden = np.tanh(summed @ inner + bias)
-        return seen, summed, hidden, softmax(hidden @ outer + base)
-
-    def log_probabilities(self, around: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Of each word's class between its neighbours."""
-        position, inner, bias, outer, base = self.rest
-        by_place = [(self.embedding * weights) @ inner for weights in position]
-        found = np.zeros(len(classes))
-        for i in range(0, len(classes), 8192):
-            rows = slice(i, i + 8192)
-            hidden = np.tanh(sum(table[near] for table, near in zip(by_place, around[rows].T)) + bias)
-            scores = hidden @ outer + base
-            scores -= scores.max(1, keepdims=True)
-            found[rows] = scores[np.arange(len(scores)), classes[rows]] - np.log(np.exp(scores).sum(1))
-        return found
-
-    def learn(self, around: np.ndarray, classes: np.ndarray, seed: int = 0) -> None:
-        """One pass over the words in random order."""
-        position, inner, _, outer, _ = self.rest
-        adam, squares = Adam(self.rest, 0.003), np.full(len(self.embedding), 1e-6, np.float32)
-        for rows in np.array_split(np.random.default_rng(seed).permutation(len(classes)), max(1, len(classes) // 2048)):
-            seen, summed, hidden, error = self._forward(around[rows])
-            error[np.arange(len(rows)), classes[rows]] -= 1
-            back = (error @ outer.T) * (1 - hidden * hidden)
-            to_sum = back @ inner.T
-            to_seen = (to_sum[:, None, :] * position).reshape(-1, WIDTH)
-            scale = 1 / max(len(rows), 1)
-            steps = [np.einsum("npw,nw->pw", seen, to_sum) * scale, summed.T @ back * scale, back.sum(0) * scale, hidden.T @ error * scale, error.sum(0) * scale]
-            words = around[rows].ravel()
-            np.add.at(squares, words, (to_seen * to_seen).mean(1))
-            np.add.at(self.embedding, words, -0.05 * to_seen / np.sqrt(squares[words])[:, None])
-            adam.step(steps)
+        return seen, summed, np.tanh(summed @ inner + bias)
+
+    def log_probabilities(self, around: np.ndarray, numbers: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+        """Of each word between its neighbours."""
+        classes, found = vocabulary.classes[numbers], np.zeros(len(numbers))
+        for i in range(0, len(numbers), STEP):
+            rows = slice(i, i + STEP)
+            hidden = self._hidden(around[rows])[2]
+            found[rows] = _log_softmax_at(hidden @ self.rest[3] + self.rest[4], classes[rows])
+        return found + vocabulary.shares[numbers] + vocabulary.parts[numbers]
+
+
+def _log_softmax_at(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    scores -= scores.max(1, keepdims=True)
+    return scores[np.arange(len(scores)), chosen] - np.log(np.exp(scores).sum(1))
+
+
+class Learner:
+    """Trains a network in place, on one batch of texts after the other."""
+
+    def __init__(self, network: Network, vocabulary: Vocabulary, seed: int = 0):
+        self.network, self.vocabulary, self.random, self.learned = network, vocabulary, np.random.default_rng(seed), 0
+        self.adam, self.squares = Adam(network.rest, 0.003), np.full(len(network.embedding), 1e-6, np.float32)
+
+    def learn(self, around: np.ndarray, numbers: np.ndarray) -> None:
+        """One pass over the words in random order, at first in small steps."""
+        order, at = self.random.permutation(len(numbers)), 0
+        while at < len(order):
+            rows = order[at:at + min(STEP, 256 + self.learned // 16)]
+            self._step(around[rows], numbers[rows])
+            at += len(rows)
+            self.learned += len(rows)
+
+    def _step(self, around: np.ndarray, numbers: np.ndarray) -> None:
+        position, inner, _, outer, base = self.network.rest
+        seen, summed, hidden = self.network._hidden(around)
+        error = softmax(hidden @ outer + base)
+        error[np.arange(len(numbers)), self.vocabulary.classes[numbers]] -= 1
+        to_hidden = error @ outer.T
+        back = to_hidden * (1 - hidden * hidden)
+        to_sum = back @ inner.T
+        scale = np.float32(1 / len(numbers))
+        steps = [np.einsum("npw,nw->pw", seen, to_sum) * scale, summed.T @ back * scale, back.sum(0) * scale, hidden.T @ error * scale, error.sum(0) * scale]
+        # The steps of every neighbour, added up.
+        near = around.ravel()
+        order = np.argsort(near)
+        words, starts = np.unique(near[order], return_index=True)
+        to_words = np.add.reduceat((to_sum[:, None, :] * position).reshape(-1, WIDTH)[order], starts)
+        self.squares[words] += (to_words * to_words).mean(1)
+        self.network.embedding[words] -= 0.05 * to_words / np.sqrt(self.squares[words])[:, None]
+        self.adam.step(steps)
+
+
+def _vocabulary(counts: DataFrame) -> tuple[Vocabulary, int]:
+    """The vocabulary, and the number of words in the corpus."""
+    often = counts.groupBy("times").agg(F.count("*").alias("words")).toPandas().sort_values("times", ascending=False)
+    total = int((often["times"] * often["words"]).sum())
+    size = max(WORDS, int(GROWTH * total ** 0.5))
+    full = often["words"].cumsum() <= size
+    # All words of the highest frequencies, and of the next one those with the lowest hashes that fit.
+    edge = int(often["times"][~full].max()) if not full.all() else 0
+    next_ones = counts.where(F.col("times") == edge).orderBy("word").limit(size - int(often["words"][full].sum())).toPandas() if edge else counts.limit(0).toPandas()
+    last = int(next_ones["word"].max()) if len(next_ones) else -1 << 63
+    top = pd.concat([counts.where(F.col("times") > edge).toPandas().sort_values(["times", "word"], ascending=[False, True]), next_ones])
+    others = 1 << (size // 4).bit_length() - 1 if edge else 1
+    rare = (counts.where((F.col("times") < edge) | (F.col("times") == edge) & (F.col("word") > last)).groupBy(F.col("word").bitwiseAND(others - 1).alias("place"))
+            .agg(F.count("*").alias("words"), F.sum("times").alias("times")).toPandas())
+    shared = np.zeros((2, others), np.int64)
+    shared[:, rare["place"].to_numpy(np.int64)] = rare["words"], rare["times"]
+    return Vocabulary.of(top["word"].to_numpy(np.int64).view(np.uint64), top["times"].to_numpy(np.int64), *shared), total
+
+
+def _averaged(changes: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+    """The mean change of every weight over the copies that changed it."""
+    found = []
+    for start, stop in zip(starts, starts[1:]):
+        some = [np.frombuffer(c, np.float32) for c in changes["change"].iloc[start:stop]]
+        found.append((sum(some) / np.maximum(sum((c != 0).astype(np.float32) for c in some), 1)).astype(np.float32).tobytes())
+    return pd.DataFrame({"place": changes["place"].iloc[starts[:-1]].to_numpy(), "change": found})
 
 
 def fit(docs: DataFrame, text: str = "text", seed: int = 0) -> tuple[Vocabulary, Network]:
-    """Count the words of all documents, and train the network on a sample of them."""
-    counts = stored(count_words(docs, text), "word-counts")
-    top = counts.orderBy(F.col("times").desc(), "word").limit(WORDS).toPandas()
-    total = counts.agg(F.count("*").alias("words"), F.coalesce(F.sum("times"), F.lit(0)).alias("times")).first()
-    vocabulary = Vocabulary.of(top["word"].to_numpy(np.int64).view(np.uint64), top["times"].to_numpy(np.int64), total["words"] - len(top), total["times"] - int(top["times"].sum()))
+    """Count the words of all documents, and train the network on all of them."""
+    vocabulary, total = _vocabulary(stored(count_words(docs, text), "word-counts"))
+    network = Network(vocabulary, seed)
     body = F.col(text).cast("string")
-    sample = docs.select(body.alias("text"), F.xxhash64(F.lit(seed), body).alias("place")).where("text is not null").orderBy("place", "text").limit(SAMPLE).toPandas()["text"].tolist()
-    network = Network(len(vocabulary.classes), seed)
-    hashes, begin = word_hashes(sample)
-    numbers = vocabulary.number(hashes)
-    network.learn(windows(numbers, begin, len(vocabulary.classes)), vocabulary.classes[numbers], seed)
+    context = docs.sparkSession.sparkContext
+    # A copy for each core at most: what they write doesn't grow with the number of files.
+    copies = min(context.defaultParallelism, 1 + (total >> 18))
+    for first, end in ROUNDS:
+        shared = context.broadcast((vocabulary, network))
+
+        def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vocabulary, start = shared.value
+            own = Network.__new__(Network)
+            own.embedding, own.rest = start.embedding.copy(), [w.copy() for w in start.rest]
+            learner = Learner(own, vocabulary, seed)
+            for batch in batches:
+                for _, texts in parts(batch.column(0)):
+                    hashes, begin = word_hashes(texts)
+                    numbers = vocabulary.number(hashes)
+                    learner.learn(windows(numbers, begin, len(vocabulary.classes)), numbers)
+            for i, (new, old) in enumerate(zip(own.weights, start.weights)):
+                for at in range(0, new.size, CHUNK):
+                    change = new.ravel()[at:at + CHUNK] - old.ravel()[at:at + CHUNK]
+                    if change.any():
+                        yield pa.RecordBatch.from_arrays([pa.array([i << 40 | at]), pa.array([change.tobytes()])], ["place", "change"])
+
+        place = F.pmod(F.xxhash64(F.lit(seed), body), F.lit(16))
+        some = docs.select(body.alias("text")).where(body.isNotNull() & (place >= first) & (place < end)).coalesce(copies)
+        changes = stored(map_groups(some.mapInArrow(trained, "place long, change binary"), "place", _averaged, "place long, change binary"), "weight-changes")
+        for row in changes.toLocalIterator():
+            change, at = np.frombuffer(row.change, np.float32), row.place & (1 << 40) - 1
+            network.weights[row.place >> 40].reshape(-1)[at:at + len(change)] += change
+        shared.unpersist()
     return vocabulary, network
 
 
@@ -156,7 +239,7 @@ def score(docs: DataFrame, model: tuple[Vocabulary, Network], key: str = "doc_id
             for at, texts in parts(batch.column("text")):
                 hashes, begin = word_hashes(texts)
                 numbers = vocabulary.number(hashes)
-                found = network.log_probabilities(windows(numbers, begin, len(vocabulary.classes)), vocabulary.classes[numbers]) + vocabulary.shares[numbers]
+                found = network.log_probabilities(windows(numbers, begin, len(vocabulary.classes)), numbers, vocabulary)
                 sums = np.concatenate([[0], np.cumsum(found)])[begin]
                 yield pa.RecordBatch.from_arrays([batch.column("key").slice(at, len(texts)), pa.array(np.diff(begin)), pa.array(np.diff(sums))], ["key", "n_words", "log_likelihood"])
 

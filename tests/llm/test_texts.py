@@ -147,3 +147,8 @@ def test_likelihood_prefers_the_usual_order(spark, odd_docs):
     assert np.allclose(scored.per_word * scored.n_words, scored.log_likelihood)
     assert {r.n_words for r in likelihood.score(odd_docs, likelihood.fit(odd_docs)).collect() if r.doc_id in (1, 2)} == {0}
     assert likelihood.score(odd_docs.limit(0), likelihood.fit(odd_docs.limit(0))).count() == 0
+
+
+def test_vocabulary_grows_with_the_corpus(spark):
+    docs = spark.range(60_000).selectExpr("id as doc_id", "concat('w', id, repeat(concat(' w', id), 400)) as text")
+    assert len(likelihood.fit(docs)[0].words) > 1 << 15
