@@ -2,9 +2,9 @@
 
 Every word is predicted from the words on both sides of it by a small window
 network, and the log-probabilities are summed.  The network predicts the word's
-frequency class; within a class, words have their shares of the counts over the
-whole corpus.  It learns from all documents: tasks train copies of it side by
-side, and what they changed is averaged after each round.
+frequency class and then the word among those of its class.  It learns from all
+documents: tasks train copies of it side by side, and what they changed is
+averaged after each round.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ WORDS, GROWTH = 1 << 15, 8
 WIDTH, SIDE = 32, 2
 #: Each document is learned from in one round.  The first ones are short, so that the copies start alike; sixteenths of the documents.
 ROUNDS = ((0, 1), (1, 4), (4, 16))
-#: Words of one training step at most, and weights that are averaged together.
-STEP, CHUNK = 8192, 1 << 15
+#: Words of one training step at most, words of one class that are compared at once, and weights that are averaged together.
+STEP, ROWS, CHUNK = 8192, 2048, 1 << 15
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -66,7 +66,7 @@ class Vocabulary:
         masses = np.bincount(classes, counts)
         order = np.argsort(words)
         part = -np.log(np.concatenate([np.ones(len(times)), np.maximum(other_words, 1)]))
-        return cls(words[order], order, len(other_times), classes, np.log(masses / masses.sum()), np.log(counts / masses[classes]), part)
+        return cls(words[order], order, len(other_times), classes, np.log(masses / masses.sum()), np.log(counts / masses[classes]).astype(np.float32), part)
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each hashed word; the one after the last stands for what lies outside a text."""
@@ -76,6 +76,16 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return np.where(self.words[at] == hashes, self.numbers[at], other)
 
+    def by_class(self, numbers: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+        """Places in ``numbers`` of words of one class, and the numbers that the class has."""
+        classes = self.classes[numbers]
+        order = np.argsort(classes, kind="stable")
+        ends = np.searchsorted(self.classes, np.arange(len(self.masses) + 1))
+        starts = np.searchsorted(classes[order], np.arange(len(self.masses) + 1))
+        for k in np.flatnonzero(np.diff(starts)):
+            for at in range(starts[k], starts[k + 1], ROWS):
+                yield order[at:min(at + ROWS, starts[k + 1])], slice(ends[k], ends[k + 1])
+
 
 def windows(numbers: np.ndarray, begin: np.ndarray, outside: int) -> np.ndarray:
     """The ``SIDE`` neighbours on both sides of every word within its text."""
@@ -89,17 +99,20 @@ def windows(numbers: np.ndarray, begin: np.ndarray, outside: int) -> np.ndarray:
 
 
 class Network:
-    """Embeddings of the neighbours, weighted by position, a hidden layer and the classes' scores."""
+    """Embeddings of the neighbours, weighted by position, a hidden layer, and the scores of the classes and of the words in each.
+
+    Before it has learned anything, words have their shares of the corpus."""
 
     def __init__(self, vocabulary: Vocabulary, seed: int = 0):
         random = np.random.default_rng(seed)
         self.embedding = (random.normal(size=(len(vocabulary.classes) + 1, WIDTH)) * 0.1).astype(np.float32)
+        self.words = np.zeros((len(vocabulary.classes), WIDTH), np.float32)
         self.rest = [np.ones((2 * SIDE, WIDTH), np.float32), (random.normal(size=(WIDTH, WIDTH)) / np.sqrt(WIDTH)).astype(np.float32),
                      np.zeros(WIDTH, np.float32), np.zeros((WIDTH, len(vocabulary.masses)), np.float32), vocabulary.masses.astype(np.float32)]
 
     @property
     def weights(self) -> list[np.ndarray]:
-        return [self.embedding, *self.rest]
+        return [self.embedding, self.words, *self.rest]
 
     def _hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         position, inner, bias, _, _ = self.rest
@@ -109,12 +122,14 @@ class Network:
 
     def log_probabilities(self, around: np.ndarray, numbers: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
         """Of each word between its neighbours."""
-        classes, found = vocabulary.classes[numbers], np.zeros(len(numbers))
+        classes, found, all_hidden = vocabulary.classes[numbers], vocabulary.parts[numbers], np.zeros((len(numbers), WIDTH), np.float32)
         for i in range(0, len(numbers), STEP):
             rows = slice(i, i + STEP)
-            hidden = self._hidden(around[rows])[2]
-            found[rows] = _log_softmax_at(hidden @ self.rest[3] + self.rest[4], classes[rows])
-        return found + vocabulary.shares[numbers] + vocabulary.parts[numbers]
+            all_hidden[rows] = hidden = self._hidden(around[rows])[2]
+            found[rows] += _log_softmax_at(hidden @ self.rest[3] + self.rest[4], classes[rows])
+        for rows, words in vocabulary.by_class(numbers):
+            found[rows] += _log_softmax_at(all_hidden[rows] @ self.words[words].T + vocabulary.shares[words], numbers[rows] - words.start)
+        return found
 
 
 def _log_softmax_at(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -128,6 +143,7 @@ class Learner:
     def __init__(self, network: Network, vocabulary: Vocabulary, seed: int = 0):
         self.network, self.vocabulary, self.random, self.learned = network, vocabulary, np.random.default_rng(seed), 0
         self.adam, self.squares = Adam(network.rest, 0.003), np.full(len(network.embedding), 1e-6, np.float32)
+        self.word_squares = np.full(len(network.words), 0.1, np.float32)
 
     def learn(self, around: np.ndarray, numbers: np.ndarray) -> None:
         """One pass over the words in random order, at first in small steps."""
@@ -144,6 +160,14 @@ class Learner:
         error = softmax(hidden @ outer + base)
         error[np.arange(len(numbers)), self.vocabulary.classes[numbers]] -= 1
         to_hidden = error @ outer.T
+        for rows, words in self.vocabulary.by_class(numbers):
+            some, vectors = hidden[rows], self.network.words[words]
+            wrong = softmax(some @ vectors.T + self.vocabulary.shares[words])
+            wrong[np.arange(len(rows)), numbers[rows] - words.start] -= 1
+            to_hidden[rows] += wrong @ vectors
+            change = wrong.T @ some
+            self.word_squares[words] += (change * change).mean(1)
+            vectors -= 0.1 * change / np.sqrt(self.word_squares[words])[:, None]
         back = to_hidden * (1 - hidden * hidden)
         to_sum = back @ inner.T
         scale = np.float32(1 / len(numbers))
@@ -200,7 +224,7 @@ def fit(docs: DataFrame, text: str = "text", seed: int = 0) -> tuple[Vocabulary,
         def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary, start = shared.value
             own = Network.__new__(Network)
-            own.embedding, own.rest = start.embedding.copy(), [w.copy() for w in start.rest]
+            own.embedding, own.words, own.rest = start.embedding.copy(), start.words.copy(), [w.copy() for w in start.rest]
             learner = Learner(own, vocabulary, seed)
             for batch in batches:
                 for _, texts in parts(batch.column(0)):

@@ -149,6 +149,29 @@ def test_likelihood_prefers_the_usual_order(spark, odd_docs):
     assert likelihood.score(odd_docs.limit(0), likelihood.fit(odd_docs.limit(0))).count() == 0
 
 
+def test_likelihood_learns_from_all_documents(spark):
+    # Made-up texts whose words always stand in one order, among many more that teach nothing about it.
+    draw = random.Random(11)
+    names = [f"w{i}" for i in range(60)]
+    usual = [" ".join(names[(start + k) % 60] for k in range(40)) + f" u{i}" for i in range(1500) if (start := draw.randrange(60)) >= 0]
+    noise = spark.range(300_000).selectExpr("id as doc_id", "concat('n', id) as text", "cast(null as string) as source")
+    model = likelihood.fit(noise.union(spark.createDataFrame([(i, t, None) for i, t in enumerate(usual)], SCHEMA)))
+    shuffled = [" ".join(draw.sample(t.split(), 41)) for t in usual[:200]]
+    scored = likelihood.score(spark.createDataFrame([(i, t, None) for i, t in enumerate(usual[:200] + shuffled)], SCHEMA), model).toPandas()
+    assert scored[scored.doc_id < 200].per_word.mean() > scored[scored.doc_id >= 200].per_word.mean() + 1
+
+
 def test_vocabulary_grows_with_the_corpus(spark):
     docs = spark.range(60_000).selectExpr("id as doc_id", "concat('w', id, repeat(concat(' w', id), 400)) as text")
     assert len(likelihood.fit(docs)[0].words) > 1 << 15
+
+
+def test_likelihood_tells_words_of_one_frequency_apart(spark):
+    # Made-up texts on 40 topics with 100 words each, all about equally frequent.
+    draw = random.Random(13)
+    topics = [[f"t{t}w{i}" for i in range(100)] for t in range(40)]
+    texts = [" ".join(draw.choices(topics[i % 40], k=100)) for i in range(6000)]
+    mixed = [" ".join(draw.choice(draw.choice(topics)) for _ in range(100)) for _ in range(200)]
+    model = likelihood.fit(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA))
+    scored = likelihood.score(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts[:200] + mixed)], SCHEMA), model).toPandas()
+    assert scored[scored.doc_id < 200].per_word.mean() > scored[scored.doc_id >= 200].per_word.mean() + 1.5
