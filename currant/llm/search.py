@@ -127,7 +127,7 @@ def nearest(rows: DataFrame, queries: DataFrame, count: int = 20, recall: float
     sample = np.array(some["vector"].tolist(), np.float64).reshape(len(some), -1 if len(some) else 0)
     # Partitions grow in number and in size with the table.
     parts = 2 ** int(np.clip(np.log2(max(total, 1)) / 2 - 2, 0, 9))
-    shared = rows.sparkSession.sparkContext.broadcast((fit(sample, parts, recall, count, seed), sample))
+    shared = rows.sparkSession.sparkContext.broadcast((fit(sample, parts, recall, count, seed), sample, some["key"].to_numpy()))
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,20 +137,21 @@ def nearest(rows: DataFrame, queries: DataFrame, count: int = 20, recall: float
                 yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(part.astype(np.int32)), pa.array([v.tobytes() for v in vectors])], ["key", "part", "data"])
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        router, known = shared.value
+        router, known, known_keys = shared.value
         place = router.probabilities(known).argmax(1) if len(known) else np.zeros(0, np.int64)
         for batch in batches:
             for start in range(0, len(batch), 1024):
                 piece = batch.slice(start, 1024)
                 vectors = matrix(piece.column("vector"))
                 visited = np.argpartition(-router.probabilities(vectors), router.visits - 1, axis=1)[:, :router.visits]
-                # So many rows of the sample score above this in the visited partitions, the query itself apart.
+                # ``count`` rows of the sample reach this in the visited partitions, all those with the query's key apart.
                 least = np.full(len(vectors), -np.inf)
-                if len(known) > count:
+                if len(known) >= count:
                     open_parts = np.zeros((len(vectors), len(router.weights[3])), bool)
                     np.put_along_axis(open_parts, visited, True, 1)
                     scores = np.where(open_parts[:, place], vectors @ known.T, -np.inf)
-                    least = np.partition(scores, len(known) - count - 1, axis=1)[:, len(known) - count - 1]
+                    scores[piece.column("key").to_pandas().to_numpy()[:, None] == known_keys[None, :]] = -np.inf
+                    least = np.partition(scores, len(known) - count, axis=1)[:, len(known) - count]
                 yield pa.RecordBatch.from_arrays([
                     piece.column("key"), pa.ListArray.from_arrays(pa.array(np.arange(0, visited.size + 1, router.visits, dtype=np.int32)), pa.array(visited.astype(np.int32).ravel())),
                     pa.array([v.tobytes() for v in vectors]), pa.array(least)], ["key", "parts", "data", "least"])

@@ -49,6 +49,14 @@ def test_search_finds_nearly_all_nearest(spark, vectors):
     assert search.nearest(few.limit(0), few.limit(0)).count() == 0
 
 
+def test_search_finds_enough_beside_repeated_rows(spark):
+    # Query 0 stands there twice and query 1 thirty times, each among its own best.
+    ids = [0] * 2 + [1] * 30 + list(range(2, 25))
+    rows = spark.createDataFrame([(i, [100.0, float(i)] if i < 2 else [1.0, i / 100]) for i in ids], SCHEMA)
+    found = search.nearest(rows, rows.where("vec_id < 2"), count=20).groupBy("query_id").agg(F.collect_list("vec_id").alias("ids")).collect()
+    assert {r.query_id: sorted(r.ids) for r in found} == {0: [1] * 20, 1: [0, 0, *range(7, 25)]}
+
+
 def test_url_rules_equal_a_search_of_the_list(spark):
     allowed, blocked = ["org/", "com/fr/"], ["example.org/es/", "example.org/en/1", "com/de/"]
     hosts = ["example.org", "M.EXAMPLE.org", "notexample.org", "a.b.com", "com", "x.net", ""]
