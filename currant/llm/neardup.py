@@ -39,10 +39,9 @@ def _digest(shingles: np.ndarray) -> bytes | None:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
 
 
-def signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``key``, ``n_shingles``, ``node`` (a digest of the shingle set, null for an empty one) and ``signature`` of every document."""
-    source = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    kind = source.schema["key"].dataType.simpleString()
+def signatures(rows: DataFrame) -> DataFrame:
+    """``row``, ``key``, ``n_shingles``, ``node`` (a digest of the shingle set, null for an empty one) and ``signature`` of every document."""
+    kind = rows.schema["key"].dataType.simpleString()
     seeds = scattered(np.arange(1, COORDINATES + 1, dtype=np.uint64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,10 +58,10 @@ def signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
                             lists[held, i] = np.minimum.reduceat(((joined ^ seed) * (seed | np.uint64(1))) >> np.uint64(32), starts)
                 places = pa.array(np.arange(0, lists.size + 1, COORDINATES, dtype=np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("key").slice(at, len(texts)), pa.array(sizes.astype(np.int64)), pa.array(list(map(_digest, sets)), pa.binary()),
-                     pa.ListArray.from_arrays(places, pa.array(lists.ravel().view(np.int32)))], ["key", "n_shingles", "node", "signature"])
+                    [batch.column("row").slice(at, len(texts)), batch.column("key").slice(at, len(texts)), pa.array(sizes.astype(np.int64)), pa.array(list(map(_digest, sets)), pa.binary()),
+                     pa.ListArray.from_arrays(places, pa.array(lists.ravel().view(np.int32)))], ["row", "key", "n_shingles", "node", "signature"])
 
-    return source.mapInArrow(run, f"key {kind}, n_shingles long, node binary, signature array<int>")
+    return rows.mapInArrow(run, f"row long, key {kind}, n_shingles long, node binary, signature array<int>")
 
 
 def _likely_links(sets: DataFrame, similarity: float) -> DataFrame:
@@ -108,23 +107,20 @@ def common(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def _links(docs: DataFrame, sets: DataFrame, similarity: float, key: str, text: str) -> DataFrame:
+def _links(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Links between sets whose Jaccard similarity is high enough, as many as connect all such sets."""
     likely = components(_likely_links(sets, similarity))
-    members = likely.join(sets.select("node", "key", "n_shingles"), "node")
+    members = likely.join(sets.select("node", "first.row", "n_shingles"), "node")
     sizes = members.groupBy("root").agg(F.count("*").alias("together"), F.sum("n_shingles").alias("shingles"))
-    members = stored(members.join(sizes, "root").select("key", "node", "root", "together", "shingles"), "likely-duplicates")
+    members = stored(members.join(sizes, "root").select("row", "node", "root", "together", "shingles"), "likely-duplicates")
     # A merge join at every size: what small tables would broadcast grows with the corpus.
-    texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).join(members.hint("merge"), "key")
+    texts = rows.select("row", "text").join(members.hint("merge"), "row")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, some in parts(batch.column("text")):
-                sets = shingle_sets(some)
-                rows = batch.slice(at, len(some)).drop_columns(["key", "text"])
-                # Two rows may share a key but not a text.
-                own = pa.array([_digest(s) == node for s, node in zip(sets, rows.column("node").to_pylist())])
-                yield rows.append_column("shingles_held", pa.array([s.tobytes() for s in sets], pa.binary())).filter(own)
+                sets = pa.array([s.tobytes() for s in shingle_sets(some)], pa.binary())
+                yield batch.slice(at, len(some)).drop_columns(["row", "text"]).append_column("shingles_held", sets)
 
     held = texts.mapInArrow(full, "node binary, root binary, together long, shingles long, shingles_held binary")
     blocks = F.ceil(F.greatest(F.col("together") / BLOCK, F.col("shingles") / BLOCK_SHINGLES))
@@ -144,29 +140,43 @@ def _links(docs: DataFrame, sets: DataFrame, similarity: float, key: str, text:
     return map_groups(cells, "cell", compare, "a binary, b binary")
 
 
+def _numbered(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a number for each row in the column ``name``, written once so that all readers see the same."""
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _grouped(rows: DataFrame, similarity: float) -> DataFrame:
+    """``row``, ``key``, ``n_shingles``, ``component_id`` and ``kept`` for a table of ``row`` (unique), ``key`` and ``text``."""
+    signed = stored(signatures(rows), "signatures")
+    # Of several rows the one with the smallest key stands for all, those without a key last.
+    first = F.min(F.struct(F.col("key").isNull().alias("without"), "key", "row")).alias("first")
+    sets = stored(signed.where("node is not null").groupBy("node").agg(first, F.min("n_shingles").alias("n_shingles"), F.min("signature").alias("signature")), "shingle-sets")
+    roots = components(_links(rows, sets, similarity))
+    rooted = stored(sets.select("node", "first").join(roots, "node", "left").select("node", "first", F.coalesce("root", "node").alias("root")), "rooted-sets")
+    named = rooted.select("node", "root").join(rooted.groupBy("root").agg(F.min("first").alias("first")), "root").select("node", "first")
+    return (signed.drop("signature").join(named, "node", "left")
+            .select("row", "key", "n_shingles", F.coalesce("first.key", "key").alias("component_id"), (F.col("row") == F.coalesce("first.row", "row")).alias("kept")))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of near-duplicates: ``key``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
 
     Two documents are linked if the Jaccard similarity of their sets of five-word
     shingles is at least ``similarity``; ``component_id`` is the smallest key
-    that links reach, and ``kept`` marks its document.  A text with fewer words
-    is one shingle; null texts and texts without words are linked with nothing.
-    One row per input row: rows with equal keys count as documents of their own,
-    and those without a key are kept only if nothing else is in their group.
-    Other columns aren't read.
+    that links reach, and ``kept`` marks one document of each group, one with
+    that key.  A text with fewer words is one shingle; null texts and texts
+    without words are linked with nothing, and kept.  One row per input row: rows
+    with equal keys, or without one, count as documents of their own.  Other
+    columns aren't read.
     """
-    signed = stored(signatures(docs, key, text), "signatures")
-    sets = stored(signed.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.min("n_shingles").alias("n_shingles"), F.min("signature").alias("signature")), "shingle-sets")
-    roots = components(_links(docs, sets, similarity, key, text))
-    rooted = stored(sets.select("node", "key").join(roots, "node", "left").select("node", "key", F.coalesce("root", "node").alias("root")), "rooted-sets")
-    named = rooted.select("node", "root").join(rooted.groupBy("root").agg(F.min("key").alias("component_id")), "root").select("node", "component_id")
-    component = F.coalesce("component_id", "key")
-    return (signed.drop("signature").join(named, "node", "left")
-            .select(F.col("key").alias(key), "n_shingles", component.alias("component_id"), F.col("key").eqNullSafe(component).alias("kept")))
+    rows = _numbered(docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")), "row")
+    return _grouped(rows, similarity).select(F.col("key").alias(key), "n_shingles", "component_id", "kept")
 
 
 def deduplicated(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` with the documents that ``near_duplicates`` keeps, with the same columns."""
-    kept = near_duplicates(docs, similarity, key, text).where("kept")
-    name = unused(docs, "kept_key")
-    return docs.join(kept.select(F.col(key).alias(name)).distinct(), F.col(key).eqNullSafe(F.col(name)), "left_semi")
+    """The rows of ``docs`` that ``near_duplicates`` keeps, one of each group, with the same columns."""
+    name = unused(docs, "row")
+    numbered = _numbered(docs, name)
+    rows = numbered.select(F.col(name).alias("row"), F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    kept = _grouped(rows, similarity).where("kept").select(F.col("row").alias(name))
+    return numbered.join(kept, name, "left_semi").select(*[numbered[f"`{c}`"] for c in docs.columns])

@@ -82,11 +82,21 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
 
 def test_near_duplicates_of_odd_rows(odd_docs):
     found = neardup.near_duplicates(odd_docs).collect()
-    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found) == [(0, 0, True), (1, 1, True), (2, 2, True), (3, 3, True), (3, 3, True)]
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found) == [(0, 0, True), (1, 1, True), (2, 2, True), (3, 3, False), (3, 3, True)]
     assert neardup.deduplicated(odd_docs).columns == odd_docs.columns
     assert neardup.near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    # Made-up texts: a row landed three times, another text under its key, near copies without keys, and one under a key of its own.
+    text, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    rows = [(1, text, "x")] * 3 + [(1, other, "x"), (None, other + " end", "x"), (None, text + " end", "x"), (0, other, "x"), (None, "alone", "x"), (None, "alone", "x")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert sorted((r.doc_id is None, r.text) for r in neardup.deduplicated(docs).collect()) == [(False, text), (False, other), (True, "alone")]
+    unnamed = spark.createDataFrame([(None, text, "x"), (None, text + " end", "x"), (None, other, "x")], SCHEMA)
+    assert neardup.deduplicated(unnamed).count() == 2
+
+
 def test_shingle_hashes_do_not_depend_on_the_batch():
     texts = ["a b c d e f", "A  b\nc d e", "x", ""]
     together = shingles.shingle_sets(texts)
