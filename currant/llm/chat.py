@@ -28,15 +28,27 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     and ``<|end|>``.  The loss covers the assistant's texts with their end
     markers.  Speakers in ``fixed`` keep their own marker in every rendering and
     don't become the assistant.  A turn without a speaker is an unnamed user's;
-    a null text is empty.  Rows that are equal in all four columns are rendered
-    once; turns with equal numbers stand in the order of speaker and text, and
-    unnumbered ones first, in part 0.  A dialogue in which nobody takes part has
+    a null text is empty.  Numbered rows that are equal in all four columns are
+    rendered once, unnumbered ones as often as they occur; turns with equal
+    numbers stand in the order of speaker and text, and unnumbered ones first, in
+    part 0.  A dialogue in which nobody takes part has
     no row.  Part n holds the turns numbered from n * ``turns_per_part`` on, so a
-    very long dialogue is spread over many rows and tasks.
+    very long dialogue is spread over many rows and tasks.  Later parts begin with
+    the turns of ``fixed`` speakers that open the dialogue.
     """
-    said = turns.select(F.col(conversation).alias("talk"), F.col(turn).alias("turn"), F.col(speaker).alias("speaker"), F.col(text).alias("text")).distinct()
+    said = turns.select(F.col(conversation).alias("talk"), F.col(turn).alias("turn"), F.col(speaker).alias("speaker"), F.col(text).alias("text")).groupBy("talk", "turn", "speaker", "text").agg(F.count("*").alias("times"))
     part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).cast("long")
-    parts = said.groupBy("talk", part.alias("part")).agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
+    times = F.when(F.col("turn").isNull(), F.col("times")).otherwise(1).cast("int").alias("times")
+    parts = (said.groupBy("talk", part.alias("part")).agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text", times))).alias("turns"))
+             .withColumn("turns", F.flatten(F.transform("turns", lambda t: F.array_repeat(t, t["times"])))))
+    is_fixed = lambda t: F.coalesce(t["speaker"].isin(*fixed), F.lit(False))
+    # Unnumbered turns of others stand first, but don't tell where the dialogue begins.
+    begin = parts.select("talk", "part", F.filter("turns", lambda t: t["turn"].isNotNull() | is_fixed(t)).alias("turns"))
+    other = F.array_position(F.transform("turns", is_fixed), F.lit(False)).cast("int")
+    opening = F.when(other == 0, F.col("turns")).otherwise(F.slice("turns", F.lit(1), F.greatest(other - 1, F.lit(0))))
+    first = begin.groupBy(F.col("talk").alias("opened")).agg(F.min(F.struct("part", opening.alias("turns"))).alias("first"))
+    parts = (parts.join(first, F.col("talk").eqNullSafe(F.col("opened")))
+             .select("talk", "part", F.when(F.col("part") > F.col("first.part"), F.concat("first.turns", "turns")).otherwise(F.col("turns")).alias("turns")))
     people = turns.select(F.col(conversation).alias("of"), F.col(speaker).alias("assistant")).where(F.col("assistant").isNotNull() & ~F.col("assistant").isin(*fixed)).distinct()
 
     def rendered(t: Column) -> Column:

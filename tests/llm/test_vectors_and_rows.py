@@ -89,3 +89,13 @@ def test_each_speaker_is_the_assistant_once(spark):
     bob = next(r for r in rows if (r.part, r.assistant) == (0, "bob"))
     assert bob.prompt == "<|system|>\nBe brief.<|end|>\n<|user|>ann\nHi<|end|>\n<|assistant|>\nHi < |assistant|><|end|>\n<|user|>\n<|end|>\n"
     assert [bob.prompt[s.start:s.stop] for s in bob.learned] == ["Hi < |assistant|><|end|>"]
+
+
+def test_later_parts_keep_the_opening_and_unnumbered_turns_repeat(spark):
+    # A made-up dialogue.
+    turns = [(1, None, "ann", "Yes"), (1, None, "ann", "Yes"), (1, 0, "system", "Be brief."), (1, 1, "bob", "Hi"), (1, 2, "system", "Later."), (1, 300, "ann", "Bye")]
+    rows = chat.perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    ann = {r.part: r for r in rows if r.assistant == "ann"}
+    assert ann[0].prompt.count("Yes") == 2
+    assert ann[1].prompt == "<|system|>\nBe brief.<|end|>\n<|assistant|>\nBye<|end|>\n"
+    assert [ann[1].prompt[s.start:s.stop] for s in ann[1].learned] == ["Bye<|end|>"]
