@@ -172,8 +172,9 @@ def test_likelihood_learns_from_all_documents(spark):
 
 
 def test_vocabulary_grows_with_the_corpus(spark):
-    docs = spark.range(60_000).selectExpr("id as doc_id", "concat('w', id, repeat(concat(' w', id), 400)) as text")
-    assert len(likelihood.fit(docs)[0].words) > 1 << 15
+    counts = spark.range(60_000).selectExpr("id as word", "401L as times")
+    vocabulary, total = likelihood._vocabulary(counts)
+    assert total == 60_000 * 401 and len(vocabulary.words) == int(8 * total ** 0.5) > 1 << 15
 
 
 def test_likelihood_tells_words_of_one_frequency_apart(spark):
