@@ -1,7 +1,7 @@
 """The operators applied to whole tables of an intake folder.
 
 Each function takes a SparkSession and the folder that holds ``documents``,
-``embeddings``, ``pages``, ``labels`` and ``conversations``, and returns a table.
+``embeddings``, ``pages``, ``benchmark``, ``labels`` and ``conversations``, and returns a table.
 Vocabulary files come from the folder that the environment variable
 ``TOKENIZER_DIR`` names.
 """
@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from currant.llm import chat, encoding, likelihood, mixing, neardup, quality, search, tokencounts, urlfilter, vectordup
+from currant.llm import chat, encoding, lexical, likelihood, mixing, neardup, quality, search, tokencounts, urlfilter, vectordup
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -82,3 +82,8 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Pseudo-likelihood of every document under a model of the documents themselves."""
     documents = _read(spark, folder, "documents")
     return likelihood.score(documents, likelihood.fit(documents))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return lexical.best_documents(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import functools
+import hashlib
+import re
+from collections.abc import Iterator
 
 import numpy as np
 
 SIZE = 5
+#: Longer texts, in bytes, are read in pieces; longer words are hashed by their digest.
+AT_ONCE = 4_000_000
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
@@ -47,9 +52,32 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(starts, begin)
 
 
-def shingle_sets(texts: list[str]) -> list[np.ndarray]:
+def pieces(text: str, size: int) -> Iterator[str]:
+    """A long text in pieces of about ``size`` bytes.  Each begins with the last
+    four words of the one before, so that together they have the text's shingles."""
+    data = text.encode("utf-8", "replace")
+    held, new, start = [], 0, 0
+    while start < len(data):
+        end = re.compile(rb"[\x20\x09-\x0D]").search(data, start + size)
+        stop = end.start() if end else len(data)
+        words = data[start:stop].split()
+        start = stop
+        held += [hashlib.sha256(w.translate(LOWER)).hexdigest().encode() if len(w) > size else w for w in words]
+        new += len(words)
+        if new and (len(held) >= SIZE or start == len(data)):
+            yield b" ".join(held).decode("utf-8", "replace")
+            held, new = held[1 - SIZE:], 0
+
+
+def shingle_sets(texts: list[str], at_once: int = AT_ONCE) -> list[np.ndarray]:
     """The sorted distinct shingles of every text: hashes of five words in a
     row, or of all words if there are fewer; empty without words."""
+    if 4 * max(map(len, texts), default=0) > at_once:  # a character has at most four bytes
+        return [np.unique(np.concatenate([np.zeros(0, np.uint64), *(_sets([p])[0] for p in pieces(t, at_once))])) for t in texts]
+    return _sets(texts)
+
+
+def _sets(texts: list[str]) -> list[np.ndarray]:
     words, begin = word_hashes(texts)
     count = max(0, len(words) - SIZE + 1)
     with np.errstate(over="ignore"):
