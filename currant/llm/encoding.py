@@ -118,8 +118,8 @@ class Places(dict):
 class Encoder:
     """Encodes batches of texts; keeps the ids of about ``CACHED_WORDS`` pre-tokens between batches."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.merges = Merges(ranks)
+    def __init__(self, ranks: dict[bytes, int], classes: np.ndarray):
+        self.merges, self.classes = Merges(ranks), classes
         self.forget()
 
     def forget(self) -> None:
@@ -129,9 +129,15 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids begin (and the last ones end)."""
+        if max(map(len, texts), default=0) <= 2 * CHARS_AT_ONCE:
+            return self._encode(texts)
+        ids = [np.concatenate([self._encode([piece])[0] for piece in pretokens.pieces(text, CHARS_AT_ONCE)]) for text in texts]
+        return np.concatenate(ids), np.cumsum([0, *map(len, ids)])
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.place) > CACHED_WORDS:
             self.forget()
-        cut = pretokens.split(texts)
+        cut = pretokens.split(texts, self.classes)
         bounds, data, known = cut.starts.tolist(), cut.data, len(self.place)
         which = np.fromiter(map(self.place.__getitem__, (data[a:b] for a, b in zip(bounds, bounds[1:]))), np.int64, len(bounds) - 1)
         if len(self.place) > known:
@@ -146,7 +152,11 @@ def gathered(values: np.ndarray, ends: np.ndarray, which: np.ndarray) -> tuple[n
     """The slices ``values[ends[k]:ends[k + 1]]`` for all k in ``which``, joined, and where each begins."""
     lengths = ends[which + 1] - ends[which]
     starts = np.concatenate([[0], np.cumsum(lengths)])
-    return values[np.repeat(ends[which] - starts[:-1], lengths) + np.arange(starts[-1])], starts
+    joined = np.empty(starts[-1], values.dtype)
+    for a in range(0, len(which), CHARS_AT_ONCE):
+        b = min(a + CHARS_AT_ONCE, len(which))
+        joined[starts[a]:starts[b]] = values[np.repeat(ends[which[a:b]] - starts[a:b], lengths[a:b]) + np.arange(starts[a], starts[b])]
+    return joined, starts
 
 
 def parts(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
@@ -197,12 +207,13 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
     empty and has no ids.  Columns other than the two named aren't read.  No text
     is taken for a special token.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    shared = docs.sparkSession.sparkContext.broadcast((read_ranks(ranks_path), pretokens.class_table()))
     source = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     kind = source.schema["key"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, decoder = Encoder(ranks.value), Decoder(ranks.value)
+        ranks, classes = shared.value
+        encoder, decoder = Encoder(ranks, classes), Decoder(ranks)
         for batch in batches:
             for at, texts in parts(batch.column("text")):
                 ids, starts = encoder.encode(texts)

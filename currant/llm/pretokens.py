@@ -14,17 +14,15 @@ numbers instead of a loop over characters.
 from __future__ import annotations
 
 import functools
+import re
 import sys
-import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 # Character classes.  Letters that may end a contraction have classes of their own.
 LETTER, SINGLE, R_OR_V, ELL, E, NUMBER, OTHER, APOSTROPHE, BLANK, SPACE, BREAK = range(11)
-# The code points with the Unicode property White_Space, the blank itself apart.
-WHITE_SPACE = [*range(0x09, 0x0E), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-
 # States: an apostrophe would open a token / would join the token before it /
 # stands open / open with r or v / open with l / a contraction has just ended.
 OPEN, BOUND, QUOTE, QUOTE_RV, QUOTE_L, ENDED = range(6)
@@ -32,15 +30,16 @@ OPEN, BOUND, QUOTE, QUOTE_RV, QUOTE_L, ENDED = range(6)
 
 @functools.cache
 def class_table() -> np.ndarray:
-    """Class of every code point."""
+    """Class of every code point, as the tokenizer library has it: versions of
+    Unicode differ in their letters, so Python's own tables don't serve."""
+    import tiktoken
+    codes = np.array([*range(0xD800), *range(0xE000, sys.maxunicode + 1)], np.uint32)
+    every = codes.tobytes().decode("utf-32-le")
     table = np.full(sys.maxunicode + 1, OTHER, np.uint8)
-    for code in range(sys.maxunicode + 1):
-        kind = unicodedata.category(chr(code))[0]
-        if kind == "L":
-            table[code] = LETTER
-        elif kind == "N":
-            table[code] = NUMBER
-    table[WHITE_SPACE] = SPACE
+    for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER), (r"\s+", SPACE)):
+        matching = tiktoken.Encoding(pattern, pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+        found = bytes(matching.encode_ordinary(every)).decode()
+        table[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
     table[ord(" ")] = BLANK
     table[ord("'")] = APOSTROPHE
     table[[ord(c) for c in "stmd"]] = SINGLE
@@ -116,8 +115,24 @@ class Pretokens:
     first: np.ndarray
 
 
-def split(texts: list[str]) -> Pretokens:
-    """Split every text on its own; an empty text has no tokens."""
+#: Where a pre-token surely begins: at a blank between two words, or at a sign after a word.
+SURE = re.compile(r"(?<=[^\W_])(?= [^\W_])|(?<=[^\W_])(?=[,.;:!?\u3001\u3002\uff0c])")
+
+
+def pieces(text: str, size: int) -> Iterator[str]:
+    """A long text in pieces of about ``size`` characters that can be split one by one."""
+    start = 0
+    while len(text) - start > size:
+        found = SURE.search(text, start + size)
+        if not found:
+            break
+        yield text[start:found.start()]
+        start = found.start()
+    yield text[start:] if start else text
+
+
+def split(texts: list[str], classes: np.ndarray) -> Pretokens:
+    """Split every text on its own; an empty text has no tokens.  ``classes`` is the ``class_table``."""
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     joined = "".join(texts)
     if not joined:
@@ -128,7 +143,7 @@ def split(texts: list[str]) -> Pretokens:
     kinds = np.full(len(codes) + len(texts), BREAK, np.uint8)
     at = np.ones(len(kinds), bool)
     at[ends + np.arange(len(texts))] = False
-    kinds[at] = class_table()[codes]
+    kinds[at] = classes[codes]
     after = states(kinds)
 
     coarse = np.array([0, 0, 0, 0, 0, 1, 2, 2, 3, 3, 4], np.uint8)[kinds]  # letter, number, other, white, break

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from currant.llm import pretokens
-from currant.llm.encoding import Places, parts
+from currant.llm.encoding import CHARS_AT_ONCE, Places, parts
 from currant.llm.tables import stored
 
 
@@ -60,30 +60,32 @@ def count_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     as empty, with 0 tokens.  Other columns aren't read.
     """
     content, special = _read_vocabulary(vocabulary)
-    shared = docs.sparkSession.sparkContext.broadcast(content)
+    shared = docs.sparkSession.sparkContext.broadcast((content, pretokens.class_table()))
     marks = re.compile("|".join(map(re.escape, special)) or r"(?!)")
     source = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     kind = source.schema["key"].dataType.simpleString()
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A block for each batch of documents: its distinct words, and the (document, word) pairs with their numbers."""
-        task, number = TaskContext.get().partitionId(), itertools.count()
+        task, number, classes = TaskContext.get().partitionId(), itertools.count(), shared.value[1]
         for batch in batches:
             places, found, marked, sizes = Places(), [], [], []
             for at, texts in parts(batch.column("text")):
-                pieces = [marks.split(t) for t in texts]
-                flat = list(itertools.chain.from_iterable(pieces))
-                cut = pretokens.split(flat)
-                bounds, data = cut.starts.tolist(), cut.data
-                of = np.repeat(np.arange(len(texts)), [len(p) for p in pieces]) + at
-                words = np.fromiter(map(places.__getitem__, (data[a:b] for a, b in zip(bounds, bounds[1:]))), np.int64, len(bounds) - 1)
-                found.append(np.unique(np.repeat(of, np.diff(cut.first)) << 32 | words, return_counts=True))
-                marked += [len(p) - 1 for p in pieces]
+                between = [marks.split(t) for t in texts]
+                pieces = [(i, piece) for i, some in enumerate(between, at) for t in some for piece in pretokens.pieces(t, CHARS_AT_ONCE)]
+                for some in [pieces] if len(texts) > 1 else [[piece] for piece in pieces]:  # a long text comes alone
+                    of, flat = zip(*some)
+                    cut = pretokens.split(list(flat), classes)
+                    bounds, data = cut.starts.tolist(), cut.data
+                    words = np.fromiter(map(places.__getitem__, (data[a:b] for a, b in zip(bounds, bounds[1:]))), np.int64, len(bounds) - 1)
+                    found.append(np.unique(np.repeat(of, np.diff(cut.first)) << 32 | words, return_counts=True))
+                marked += [len(some) - 1 for some in between]
                 sizes += [len(t.encode()) for t in texts]
             if not marked:
                 continue
             pairs, times = map(np.concatenate, zip(*found))
-            pairs = (pairs >> 32) * max(len(places), 1) + (pairs & 0xFFFFFFFF)
+            order = np.argsort(pairs, kind="stable")
+            pairs, times = (pairs[order] >> 32) * max(len(places), 1) + (pairs[order] & 0xFFFFFFFF), times[order]
             one = pa.array([0, len(batch)], pa.int32())
             yield pa.RecordBatch.from_arrays([
                 pa.array([task << 32 | next(number)]), pa.ListArray.from_arrays(one, batch.column("key")),
@@ -95,7 +97,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(shared.value)
+        tokenizer = Tokenizer.from_str(shared.value[0])
         for batch in batches:
             yield pd.Series([len(e.ids) for e in tokenizer.encode_batch(batch.tolist(), add_special_tokens=False)], dtype="int32")
 

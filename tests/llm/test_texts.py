@@ -29,12 +29,48 @@ def odd_docs(spark):
 def test_pretokens_equal_the_pattern():
     draw = random.Random(1)
     texts = ["".join(draw.choices("'''srevltmdx  \n\t é7٣!,#–漢\U0001F600", k=draw.randint(0, 12))) for _ in range(20_000)]
-    cut = pretokens.split(texts)
+    cut = pretokens.split(texts, pretokens.class_table())
     for i, text in enumerate(texts):
         words = [cut.data[cut.starts[k]:cut.starts[k + 1]].decode() for k in range(cut.first[i], cut.first[i + 1])]
         assert words == regex.findall(PATTERN, text)
 
 
+def test_letters_and_numbers_are_those_of_both_libraries(spark):
+    from pyspark.sql import types as T
+    from tokenizers import Tokenizer
+    table = pretokens.class_table()
+    codes = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000 and (table[c] != pretokens.OTHER or c % 97 == 0)]
+    texts = ["".join(f"{chr(c)}'s " for c in codes[i:i + 500]) for i in range(0, len(codes), 500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType())]))
+    path = vocabulary("byte_bpe_multi_50k.tiktoken")
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=encoding.read_ranks(path), special_tokens={})
+    assert {r.doc_id: r.ids for r in encoding.encode(docs, path).collect()} == dict(enumerate(library.encode_ordinary_batch(texts)))
+    path = vocabulary("byte_bpe_50k.json")
+    counts = [len(e.ids) for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert {r.doc_id: r.n_tokens for r in tokencounts.count_tokens(docs, path).collect()} == dict(enumerate(counts))
+
+
+def test_long_texts_split_alike_in_pieces():
+    draw = random.Random(8)
+    for _ in range(2000):
+        text = "".join(draw.choices(["'s", "'re", "r", "e", "'", "  ", " ", "\n", "7", "é", "漢", ", ", ".", "_", "—"], k=draw.randint(0, 40)))
+        assert [w for piece in pretokens.pieces(text, draw.randint(1, 9)) for w in regex.findall(PATTERN, piece)] == regex.findall(PATTERN, text)
+
+
+def test_long_texts_have_the_ids_and_counts_of_short_ones(spark, monkeypatch):
+    text = "It's one, two  three\n\n<|endoftext|> 'll 漢字。 " * 60
+    path, counted = vocabulary("byte_bpe_multi_50k.tiktoken"), vocabulary("byte_bpe_50k.json")
+    encoder = encoding.Encoder(encoding.read_ranks(path), pretokens.class_table())
+    whole = encoder.encode([text, "", "x"])
+    docs = spark.createDataFrame([(1, text), (2, "x"), (3, None)], "doc_id long, text string")
+    tokens = sorted(map(tuple, tokencounts.count_tokens(docs, counted).collect()))
+    monkeypatch.setattr(encoding, "CHARS_AT_ONCE", 50)
+    monkeypatch.setattr(tokencounts, "CHARS_AT_ONCE", 50)
+    encoder.forget()
+    assert [a.tolist() for a in encoder.encode([text, "", "x"])] == [a.tolist() for a in whole]
+    assert sorted(map(tuple, tokencounts.count_tokens(docs, counted).collect())) == tokens
+
+
 def test_ids_equal_the_library_and_decode_to_the_text(spark, odd_docs):
     path = vocabulary("byte_bpe_multi_50k.tiktoken")
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=encoding.read_ranks(path), special_tokens={})
