@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from currant.plans import audits, detail, detail_fetch, history, insights, marts, reports, staging
+from currant.plans import audits, detail, detail_fetch, history, insights, marts, replay, reports, staging, teaching
 from currant.plans.common import following_run
 from currant.session import checkpoint_root, scratch_path
 from currant.sources.intake import INTAKE_TABLES, Intake
@@ -56,6 +56,10 @@ class Layers:
         records = staging.valid_plan_records(self.intake.plan_fetches)
         return staging.load_plan_details(self.intake.plan_detail_responses, records).rows
 
+    @cached_property
+    def disciplines(self) -> DataFrame:
+        return teaching.build_plan_disciplines(self.intake.plan_structure_responses)
+
     @cached_property
     def markup(self) -> DataFrame:
         return staging.load_markup(self.intake.markup_responses).rows.select(*staging.MARKUP_COLUMNS)
@@ -343,7 +347,7 @@ def unit_program_changes(spark, intake_dir):
 def duplicate_landings(spark, intake_dir):
     """Rows, distinct rows and exact repeats of each intake table."""
     intake = Intake(spark, intake_dir)
-    return audits.duplicate_landings({name: getattr(intake, name) for name in INTAKE_TABLES})
+    return audits.duplicate_landings({name: getattr(intake, name) for name in INTAKE_TABLES if name != "plan_structure_responses"})
 
 
 def late_landings(spark, intake_dir):
@@ -496,3 +500,41 @@ def metrics_by_unit(spark, intake_dir):
     """Approved-plan and incorrect-workload shares per structural unit of the plans' programs."""
     layers = Layers(spark, intake_dir)
     return reports.metrics_by_unit(layers.plans, layers.plan_workload, layers.wp_up_counts, layers.wps)
+
+
+# -- what plans teach ----------------------------------------------------------
+
+def build_plan_disciplines(spark: SparkSession, intake_dir: str) -> DataFrame:
+    """What each plan teaches, in which semesters and for how many credits."""
+    return Layers(spark, intake_dir).disciplines
+
+
+def plan_prerequisite_gaps(spark: SparkSession, intake_dir: str) -> DataFrame:
+    """Knowledge that a plan's programs require but that it never teaches, or too late."""
+    layers = Layers(spark, intake_dir)
+    return teaching.plan_prerequisite_gaps(layers.disciplines, layers.markup)
+
+
+def plan_workload_diagnosis(spark: SparkSession, intake_dir: str) -> DataFrame:
+    """Whether each plan's workload is wrong as declared, in its slots, or both."""
+    layers = Layers(spark, intake_dir)
+    return teaching.plan_workload_diagnosis(layers.details, layers.disciplines)
+
+
+def program_readiness(spark: SparkSession, intake_dir: str) -> DataFrame:
+    """What each program taught in the 2024 plans still lacks, and its editors."""
+    layers = Layers(spark, intake_dir)
+    return teaching.program_readiness(layers.intake.plan_fetches, layers.assessments, layers.markup, layers.wp_editor, year=2024)
+
+
+def dashboard_by_run(spark: SparkSession, intake_dir: str) -> DataFrame:
+    """The dashboard's four metrics for 2023 as they stood after each fetch run."""
+    intake = Intake(spark, intake_dir)
+    return replay.dashboard_by_run(intake.plan_fetches, intake.plan_detail_responses, year=2023)
+
+
+def load_reconciliation(spark: SparkSession, intake_dir: str) -> DataFrame:
+    """What became of every landed plan, unit and plan-detail row, per run."""
+    layers = Layers(spark, intake_dir)
+    return audits.load_reconciliation(layers.intake.plan_fetches, layers.intake.unit_fetches, layers.intake.plan_detail_responses,
+                                      layers.versions, staging.load_units_incremental(layers.intake.unit_fetches), layers.details)

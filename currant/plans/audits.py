@@ -12,7 +12,8 @@ from currant.operators.quality import unique_violations, width_violations
 from currant.plans.common import run_date
 from currant.plans.detail import EDITOR_FIELDS, EDITOR_WIDTHS, UNIT_TITLE_WIDTH, editor_tuples, state_codes
 from currant.plans.history import editor_observations, program_elements
-from currant.plans.staging import AP, PRACTICE_WIDTHS, WP, valid_plan_records
+from currant.plans.staging import AP, PRACTICE_WIDTHS, WP, described_plans, plan_records, valid_plan_records
+from currant.plans.teaching import latest_per_plan
 
 MAX_DELAY_SECONDS = 3600
 
@@ -43,6 +44,33 @@ def duplicate_landings(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def fates(source: str, rows: DataFrame, rejected: Column, columns: list[str], stored: DataFrame) -> DataFrame:
+    """What became of one source's landed rows in each run.
+
+    Of the distinct rows, those with ``rejected`` were set aside, and one stands
+    behind each row of ``stored``, whose ``update_ts`` is the fetch time of its
+    origin.  All others were known already.  Repeats are found by digest."""
+    per_row = (rows.groupBy(run_date(F.col("fetch_ts")).alias("run_date"), row_digest(rows.select(*columns)).alias("_d"))
+               .agg(F.count("*").alias("n"), F.max(rejected).alias("rejected")))
+    landed = per_row.groupBy("run_date").agg(F.sum("n").alias("landed"), F.count("*").alias("different"), F.count_if("rejected").alias("rejected"))
+    kept = stored.groupBy(run_date(F.col("update_ts")).alias("run_date")).agg(F.count("*").alias("stored"))
+    return (landed.join(kept, "run_date", "left").withColumn("stored", F.coalesce("stored", F.lit(0)))
+            .select(F.lit(source).alias("source"), "run_date", "landed", (F.col("landed") - F.col("different")).alias("repeated"), "rejected", "stored",
+                    (F.col("different") - F.col("rejected") - F.col("stored")).alias("known")))
+
+
+def load_reconciliation(plan_fetches: DataFrame, unit_fetches: DataFrame, plan_detail_responses: DataFrame,
+                        versions: DataFrame, unit_listings: DataFrame, details: DataFrame) -> DataFrame:
+    """Accounts for every landed plan, unit and plan-detail row, run by run:
+    repeated, rejected, stored or already known.
+
+    The last three tables are what the staging loads stored of the first three."""
+    responses = described_plans(plan_detail_responses, versions)
+    return (fates("plans", plan_records(plan_fetches), ~F.col("valid"), plan_fetches.columns, versions)
+            .unionByName(fates("units", unit_fetches, F.col("position").isNull(), unit_fetches.columns, unit_listings))
+            .unionByName(fates("plan_details", responses, ~F.col("usable"), plan_detail_responses.columns, details)))
+
+
 def late_landings(plan_fetches: DataFrame, max_delay: int = MAX_DELAY_SECONDS) -> DataFrame:
     """Per fetch run: rows, rows landed more than ``max_delay`` seconds after
     their fetch, and the worst delay in whole seconds (rounded down)."""
@@ -211,10 +239,7 @@ def plan_detail_drift(plan_detail_responses: DataFrame, details: DataFrame) -> D
     response when its ap_isu_id, on_check, laboriousness or fields of study
     (compared as JSON values) differ from the stored row.
     """
-    from currant.operators.merge import last_per_key
-    from currant.plans.staging import valid_object
-    ok = plan_detail_responses.where((F.col("status_code") == 200) & F.coalesce(valid_object(), F.lit(False)))
-    latest = last_per_key(ok.select(F.col("request_id").alias("id"), "fetch_ts", "body"), ["id"], ["fetch_ts", "body"])
+    latest = latest_per_plan(plan_detail_responses).withColumnRenamed("plan_id", "id")
     f = F.from_json("body", J.PLAN_DETAIL)
     latest = latest.select("id", F.col("fetch_ts").alias("latest_fetch_ts"),
                            J.as_integer(f["ap_isu_id"]).alias("latest_ap_isu_id"),

@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Credits that a plan of each degree level must have.
+EXPECTED_CREDITS = {"bachelor": 240, "master": 120}
+
+
 @dataclass
 class Loaded:
     """What a load produces: the rows to store and the rows it set aside."""

@@ -69,13 +69,14 @@ unit_rows AS (
 _DETAIL = """
 staged_plans AS (SELECT DISTINCT id FROM valid_plans WHERE id > 7220),
 usable_details AS (
-    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY fetch_ts, body) AS rn
-    FROM plan_detail_responses
-    WHERE status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
-      AND request_id IN (SELECT id FROM staged_plans)
+    SELECT *, row_number() OVER (PARTITION BY body_id ORDER BY fetch_ts, body) AS rn
+    FROM (SELECT *, {body_id} AS body_id FROM plan_detail_responses
+          WHERE status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+            AND request_id IN (SELECT id FROM staged_plans))
+    WHERE body_id IS NOT NULL
 ),
 details AS (
-    SELECT request_id AS id, {ap} AS ap_isu_id, {on_check} AS on_check, {lab} AS laboriousness,
+    SELECT body_id AS id, {ap} AS ap_isu_id, {on_check} AS on_check, {lab} AS laboriousness,
            CASE WHEN json_type(json_extract(body, '$.academic_plan_in_field_of_study')) <> 'NULL'
                 THEN CAST(json_extract(body, '$.academic_plan_in_field_of_study') AS VARCHAR) END AS fields,
            fetch_ts AS update_ts
@@ -116,7 +117,7 @@ wp_status AS (
     SELECT w.wp_id, w.update_ts, s.cop_state, w.wp_description
     FROM wps w JOIN states s ON w.wp_status = s.id
 )""".format(ap=_as_bigint(_str("body", "ap_isu_id")), on_check=_str("body", "on_check"),
-            lab=_as_int(_str("body", "laboriousness")), year=_as_int(_str("j.value", "year")),
+            lab=_as_int(_str("body", "laboriousness")), body_id=_as_bigint(_str("body", "id")), year=_as_int(_str("j.value", "year")),
             qual=_str("j.value", "qualification"), run_ts=_RUN_TS,
             wtitle=_str("wp", "title"), wcode=_str("wp", "discipline_code"))
 
@@ -753,3 +754,129 @@ SELECT coalesce(a.unit_id, w.unit_id) AS unit_id, coalesce(a.plans, 0) AS plans,
        CASE WHEN coalesce(w.workload_rows, 0) > 0 THEN w.incorrect_rows / w.workload_rows END AS incorrect_share
 FROM approval a FULL JOIN workload w ON a.unit_id IS NOT DISTINCT FROM w.unit_id
 """
+
+# The disciplines of each plan's latest structure.
+_DISCIPLINES = """
+structures AS (
+    SELECT plan_id, body FROM (
+        SELECT plan_id, body, row_number() OVER (PARTITION BY plan_id ORDER BY fetch_ts DESC, body DESC) AS rn
+        FROM (SELECT *, {plan_id} AS plan_id FROM plan_structure_responses
+              WHERE status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT')
+        WHERE plan_id IS NOT NULL)
+    WHERE rn = 1
+),
+slots AS (
+    SELECT plan_id, {name_b} AS block_name, {name_m} AS module_name, {slot_id} AS slot_id, {change} AS change_type,
+           CASE WHEN json_type(s.value, '$.ze_v_sem') = 'ARRAY'
+                THEN list_transform(json_extract_string(s.value, '$.ze_v_sem[*]'), lambda x: coalesce({number}, 0)) END AS credits,
+           s.value AS slot
+    FROM structures, json_each(body, '$.discipline_blocks_in_academic_plan') b,
+         json_each(b.value, '$.modules_in_discipline_block') m, json_each(m.value, '$.slots') s
+),
+disciplines AS (
+    SELECT DISTINCT plan_id, block_name, module_name, slot_id, change_type, {wp_id} AS wp_id,
+           CAST(list_min(list_filter(range(1, len(credits) + 1), lambda i: credits[i] > 0)) AS INTEGER) AS first_semester,
+           CAST(list_max(list_filter(range(1, len(credits) + 1), lambda i: credits[i] > 0)) AS INTEGER) AS last_semester,
+           CAST(CASE WHEN credits IS NOT NULL THEN coalesce(list_sum(credits), 0) END AS INTEGER) AS credits
+    FROM slots LEFT JOIN LATERAL (SELECT value FROM json_each(slot, '$.work_programs')) p ON true
+)""".format(plan_id=_as_bigint(_str("body", "id")), name_b=_str("b.value", "name"), name_m=_str("m.value", "name"),
+            slot_id=_as_bigint(_str("s.value", "id")), change=_str("s.value", "change_type"), number=_as_int("x"),
+            wp_id=_as_bigint(_str("p.value", "id")))
+
+BUILD_PLAN_DISCIPLINES = _with(_DISCIPLINES) + " SELECT * FROM disciplines"
+
+PLAN_PREREQUISITE_GAPS = _with(_DISCIPLINES, _MARKUP) + """,
+programs AS (
+    SELECT plan_id, wp_id, min(first_semester) AS s, max(last_semester) AS e FROM disciplines
+    WHERE wp_id IS NOT NULL GROUP BY ALL HAVING s IS NOT NULL
+),
+required AS (SELECT DISTINCT m.id AS wp_id, {item} AS item_id FROM markup m, json_each(m.prerequisites) j),
+taught AS (SELECT DISTINCT m.id AS wp_id, {item} AS item_id FROM markup m, json_each(m.outcomes) j)
+SELECT p.plan_id, p.wp_id, r.item_id, p.s AS start_semester, min(o.e) AS taught_semester,
+       CASE WHEN min(o.e) IS NULL THEN 'never_taught' ELSE 'taught_too_late' END AS problem
+FROM programs p JOIN required r ON r.wp_id = p.wp_id AND r.item_id IS NOT NULL
+LEFT JOIN (SELECT plan_id, programs.wp_id, item_id, e FROM programs JOIN taught ON taught.wp_id = programs.wp_id) o
+  ON o.plan_id = p.plan_id AND o.item_id = r.item_id AND o.wp_id <> p.wp_id
+GROUP BY p.plan_id, p.wp_id, r.item_id, p.s
+HAVING min(o.e) IS NULL OR min(o.e) >= p.s
+""".format(item=_as_bigint(_str("j.value", "item.id")))
+
+PLAN_WORKLOAD_DIAGNOSIS = _with(_VALID_PLANS, _UNITS_FULL, _DETAIL, _DISCIPLINES) + """,
+totals AS (
+    SELECT plan_id, coalesce(sum(credits) FILTER (WHERE slot_id IS NOT NULL), 0) AS block_credits
+    FROM (SELECT plan_id, slot_id, max(credits) AS credits FROM disciplines GROUP BY ALL) GROUP BY plan_id
+),
+levels AS (
+    SELECT DISTINCT d.id AS plan_id, {qual} AS qualification, d.laboriousness
+    FROM details d, json_each(d.fields) j WHERE json_type(d.fields) = 'ARRAY'
+),
+compared AS (
+    SELECT l.*, CASE qualification WHEN 'bachelor' THEN 240 WHEN 'master' THEN 120 END AS expected,
+           CAST(block_credits AS BIGINT) AS block_credits
+    FROM levels l LEFT JOIN totals t ON t.plan_id = l.plan_id
+)
+SELECT plan_id, qualification, laboriousness, expected, block_credits,
+       CASE WHEN expected IS NULL THEN 'no_rule' WHEN block_credits IS NULL THEN 'no_blocks'
+            WHEN laboriousness = expected AND block_credits = expected THEN 'correct'
+            WHEN block_credits = expected THEN 'declared_wrong'
+            WHEN laboriousness = expected THEN 'blocks_wrong' ELSE 'both_wrong' END AS finding
+FROM compared
+""".format(qual=_str("j.value", "qualification"))
+
+PROGRAM_READINESS = _with(_VALID_PLANS, _UNITS_FULL, _EDITOR_LINKS, _ASSESSMENTS, _MARKUP) + """,
+latest AS (
+    SELECT id, fetch_ts, page, position FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetch_ts DESC, page DESC, position DESC) AS rn FROM valid_plans)
+    WHERE rn = 1 AND json_type(academic_plan_in_field_of_study) = 'ARRAY'
+      AND EXISTS (SELECT 1 FROM json_each(academic_plan_in_field_of_study) j WHERE {year} = 2024)
+),
+listed AS (
+    SELECT DISTINCT e.* FROM plan_elements e JOIN latest l
+      ON e.plan_id = l.id AND e.fetch_ts = l.fetch_ts AND e.page = l.page AND e.position = l.position
+    WHERE e.wp_id IS NOT NULL
+),
+states AS (
+    SELECT *, row_number() OVER (PARTITION BY wp_id ORDER BY fetch_ts DESC, page DESC, position DESC, pos DESC) AS rn,
+           (SELECT count(DISTINCT plan_id) FROM listed o WHERE o.wp_id = l.wp_id) AS plans
+    FROM listed l
+),
+checked AS (
+    SELECT wp_id, plans, status, coalesce(description <> '', false) AS annotated, coalesce(status = 'AC', false) AS approved,
+           wp_id IN (SELECT wp_id FROM assessments WHERE wp_id IS NOT NULL) AS assessed,
+           EXISTS (SELECT 1 FROM markup m WHERE m.id = wp_id AND json_type(m.prerequisites) = 'ARRAY' AND json_array_length(m.prerequisites) > 0
+                   AND json_type(m.outcomes) = 'ARRAY' AND json_array_length(m.outcomes) > 0) AS marked_up
+    FROM states WHERE rn = 1
+)
+SELECT *, 4 - annotated::INTEGER - approved::INTEGER - assessed::INTEGER - marked_up::INTEGER AS missing,
+       coalesce((SELECT list_sort(list(DISTINCT e.editor_id)) FROM wp_editor e WHERE e.wp_id = c.wp_id AND e.editor_id IS NOT NULL), []::BIGINT[]) AS editor_ids
+FROM checked c
+""".format(year=_as_bigint(_str("j.value", "year")))
+
+DASHBOARD_BY_RUN = _with(_VALID_PLANS) + """,
+runs AS (SELECT DISTINCT CAST(fetch_ts AS DATE) AS run_date FROM plan_fetches),
+programs AS (
+    SELECT run_date, count(*) AS programs, count(*) FILTER (WHERE description <> '') AS annotated, count(*) FILTER (WHERE status = 'AC') AS approved
+    FROM (SELECT r.run_date, e.*, row_number() OVER (PARTITION BY r.run_date, wp_id ORDER BY fetch_ts DESC, page DESC, position DESC, pos DESC) AS rn
+          FROM runs r JOIN plan_elements e ON CAST(e.fetch_ts AS DATE) <= r.run_date AND e.wp_id IS NOT NULL)
+    WHERE rn = 1 GROUP BY run_date
+),
+responses AS (
+    SELECT *, {plan_id} AS plan_id FROM plan_detail_responses WHERE status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+),
+states AS (
+    SELECT * FROM (SELECT r.run_date, d.*, row_number() OVER (PARTITION BY r.run_date, plan_id ORDER BY fetch_ts DESC, body DESC) AS rn
+                   FROM runs r JOIN responses d ON CAST(d.fetch_ts AS DATE) <= r.run_date AND plan_id IS NOT NULL)
+    WHERE rn = 1
+),
+plans AS (
+    SELECT run_date, count(*) AS plan_fields, count(*) FILTER (WHERE {on_check} = 'verified') AS verified,
+           count(*) FILTER (WHERE NOT coalesce({load} = CASE {qual} WHEN 'bachelor' THEN 240 WHEN 'master' THEN 120 END, false)) AS incorrect
+    FROM states, json_each(body, '$.academic_plan_in_field_of_study') j WHERE {year} = 2023 GROUP BY run_date
+)
+SELECT run_date, coalesce(programs, 0) AS programs, coalesce(annotated, 0) AS annotated, annotated / programs AS annotation_share,
+       coalesce(approved, 0) AS approved, approved / programs AS approval_share,
+       coalesce(plan_fields, 0) AS plan_fields, coalesce(verified, 0) AS verified, verified / plan_fields AS verified_share,
+       coalesce(incorrect, 0) AS incorrect, incorrect / plan_fields AS incorrect_share
+FROM runs LEFT JOIN programs USING (run_date) LEFT JOIN plans USING (run_date)
+""".format(plan_id=_as_bigint(_str("body", "id")), on_check=_str("body", "on_check"), load=_as_int(_str("body", "laboriousness")),
+           qual=_str("j.value", "qualification"), year=_as_bigint(_str("j.value", "year")))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from currant.operators.merge import new_versions
-from currant.plans import audits, detail, history, marts, reports, staging
+from currant.plans import audits, detail, history, marts, reports, staging, teaching
 from currant.plans.common import following_run, run_date
 from currant.session import scratch_path
 from currant.sources.intake import Intake
@@ -35,6 +35,7 @@ STAGING_TABLES = ["stg_work_programs", "stg_practice", "stg_su_wp", "stg_evaluat
                   "stg_up_detail", "stg_wp_detail"]
 DETAIL_TABLES = ["dds_editors", "dds_states", "dds_units", "dds_up", "dds_wp", "dds_wp_editor", "dds_wp_up"]
 MART_TABLES = ["cdm_up_lab", "cdm_wp_statuses", "cdm_su_wp_statuses", "cdm_up_wp_statuses"]
+TEACHING_TABLES = ["dds_plan_disciplines", "report_prerequisite_gaps"]
 HISTORY_TABLES = ["hist_plan_versions", "hist_wp_status", "hist_editors", "hist_markup"]
 REPORT_TABLES = ["report_state_counts", "report_workload_check", "report_annotation_trend",
                  "report_approval_trend", "report_unmarked_count", "report_markup_worklist"]
@@ -222,10 +223,18 @@ class Run:
         self.steps([(name, lambda name=name, build=build: self.wh.replace(name, build()))
                     for name, build in jobs.items()])
 
+    # -- what plans teach ---------------------------------------------------
+    def teaching(self) -> None:
+        self.step("dds_plan_disciplines", lambda: self.wh.replace(
+            "dds_plan_disciplines", teaching.build_plan_disciplines(self.intake.plan_structure_responses)))
+        self.step("report_prerequisite_gaps", lambda: self.wh.replace(
+            "report_prerequisite_gaps", teaching.plan_prerequisite_gaps(self.wh.read("dds_plan_disciplines"), self.wh.read("stg_wp_markup"))))
+
     def daily(self) -> None:
         self.staging()
         self.detail_layer()
         self.markup()
+        self.teaching()
         self.marts()
         self.reports()
         self.histories()
@@ -272,7 +281,7 @@ def daily_refresh_job(spark: SparkSession, intake_dir: str) -> DataFrame:
     run = _fresh_run(spark, intake_dir, "daily-refresh")
     run.daily()
     return table_counts(run.wh, STAGING_TABLES + DETAIL_TABLES + ["stg_wp_markup"] + MART_TABLES + REPORT_TABLES
-                        + HISTORY_TABLES)
+                        + TEACHING_TABLES + HISTORY_TABLES)
 
 
 def markup_refresh_cycle(run: Run) -> DataFrame:

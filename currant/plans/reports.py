@@ -77,7 +77,7 @@ def report_markup_worklist(markup: DataFrame, wp_up: DataFrame, plans: DataFrame
             .orderBy(F.col("discipline_code").desc_nulls_first()))
 
 
-def _share(num: str, den: str) -> Column:
+def share(num: str, den: str) -> Column:
     return F.when(F.col(den) > 0, F.col(num) / F.col(den)).cast("double")
 
 
@@ -87,21 +87,21 @@ def approved_plan_share(plans: DataFrame, year: int = 2023, approved_value: str
         F.max(F.coalesce(F.col("on_check") == approved_value, F.lit(False))).alias("_ok"))
     return (per_plan.agg(F.count("*").alias("plans"), F.count_if("_ok").alias("approved"))
             .select(F.col("plans").cast("bigint"), F.col("approved").cast("bigint"),
-                    _share("approved", "plans").alias("share")))
+                    share("approved", "plans").alias("share")))
 
 
 def incorrect_workload_share(plan_workload: DataFrame, year: int = 2023) -> DataFrame:
     rows = plan_workload.where(F.col("year") == year)
     return (rows.agg(F.count("*").alias("total"), F.count_if(~workload_correct()).alias("incorrect"))
             .select(F.col("total").cast("bigint"), F.col("incorrect").cast("bigint"),
-                    _share("incorrect", "total").alias("share")))
+                    share("incorrect", "total").alias("share")))
 
 
 def workload_check_by_degree(plan_workload: DataFrame) -> DataFrame:
     return (plan_workload.groupBy("year", "qualification")
             .agg(F.count("*").alias("total"), F.count_if(~workload_correct()).alias("incorrect"))
             .select("year", "qualification", "total", "incorrect",
-                    _share("incorrect", "total").alias("share")))
+                    share("incorrect", "total").alias("share")))
 
 
 def approval_share_by_degree(plan_workload: DataFrame, approved_value: str = APPROVED_PLAN) -> DataFrame:
@@ -109,7 +109,7 @@ def approval_share_by_degree(plan_workload: DataFrame, approved_value: str = APP
     approved = F.when(F.col("on_check") == approved_value, F.col("app_isu_id"))
     return (plan_workload.groupBy("year", "qualification")
             .agg(F.count_distinct("app_isu_id").alias("plans"), F.count_distinct(approved).alias("approved"))
-            .select("year", "qualification", "plans", "approved", _share("approved", "plans").alias("share")))
+            .select("year", "qualification", "plans", "approved", share("approved", "plans").alias("share")))
 
 
 def approval_share_by_programme(plans: DataFrame, plan_descriptions: DataFrame,
@@ -121,7 +121,7 @@ def approval_share_by_programme(plans: DataFrame, plan_descriptions: DataFrame,
                 .agg(F.max(F.coalesce(F.col("on_check") == approved_value, F.lit(False))).alias("_ok")))
     return (per_plan.groupBy("edu_program_id", "year")
             .agg(F.count("*").alias("plans"), F.count_if("_ok").alias("approved"))
-            .select("edu_program_id", "year", "plans", "approved", _share("approved", "plans").alias("share")))
+            .select("edu_program_id", "year", "plans", "approved", share("approved", "plans").alias("share")))
 
 
 def plan_metrics(plans: DataFrame, plan_workload: DataFrame, by: list[str],
@@ -156,9 +156,9 @@ def plan_metrics(plans: DataFrame, plan_workload: DataFrame, by: list[str],
             .select(*[F.coalesce(f"_a_{c}", f"_w_{c}").alias(c) for c in by],
                     z("plans").alias("plans"), z("approved").alias("approved"),
                     z("workload_rows").alias("workload_rows"), z("incorrect_rows").alias("incorrect_rows"))
-            .select(*by, "plans", "approved", _share("approved", "plans").alias("approved_share"),
+            .select(*by, "plans", "approved", share("approved", "plans").alias("approved_share"),
                     "workload_rows", "incorrect_rows",
-                    _share("incorrect_rows", "workload_rows").alias("incorrect_share")))
+                    share("incorrect_rows", "workload_rows").alias("incorrect_share")))
 
 
 def metrics_by_unit(plans: DataFrame, plan_workload: DataFrame, wp_up: DataFrame, wps: DataFrame,
@@ -219,8 +219,8 @@ def metrics_by_academic_year(plans: DataFrame, plan_workload: DataFrame, as_of:
     z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
     return (out.select("academic_year", z("plans").alias("plans"), z("approved").alias("approved"),
                        z("workload_rows").alias("workload_rows"), z("incorrect_rows").alias("incorrect_rows"))
-            .select("academic_year", "plans", "approved", _share("approved", "plans").alias("approved_share"),
-                    "workload_rows", "incorrect_rows", _share("incorrect_rows", "workload_rows").alias("incorrect_share"))
+            .select("academic_year", "plans", "approved", share("approved", "plans").alias("approved_share"),
+                    "workload_rows", "incorrect_rows", share("incorrect_rows", "workload_rows").alias("incorrect_share"))
             .orderBy("academic_year"))
 
 
@@ -229,4 +229,4 @@ def description_coverage(plans: DataFrame, plan_descriptions: DataFrame) -> Data
     desc = plan_descriptions.select(F.col("id").alias("app_isu_id"), F.lit(True).alias("_d")).distinct()
     rows = ids.join(desc, "app_isu_id", "left")
     return (rows.groupBy("year").agg(F.count("*").alias("plans"), F.count_if(F.col("_d").isNotNull()).alias("described"))
-            .select("year", "plans", "described", _share("described", "plans").alias("share")))
+            .select("year", "plans", "described", share("described", "plans").alias("share")))

@@ -278,25 +278,35 @@ def load_evaluation_tools(assessment_pages: DataFrame, target: DataFrame | None
 
 # -- plan details -------------------------------------------------------------
 
+def described_plans(plan_detail_responses: DataFrame, versions: DataFrame, min_id: int = MIN_DETAIL_ID) -> DataFrame:
+    """The responses with ``body_id``, the plan that a successful response
+    describes, and ``usable``: whether it answers for a staged plan above ``min_id``."""
+    body_id = F.when((F.col("status_code") == 200) & valid_object(), J.as_integer(F.from_json("body", "struct<id:string>")["id"]))
+    staged = versions.where(F.col("id") > min_id).select(F.col("id").alias("request_id"), F.lit(True).alias("_staged")).distinct()
+    return (plan_detail_responses.withColumn("body_id", body_id).join(staged, "request_id", "left")
+            .withColumn("usable", F.col("body_id").isNotNull() & F.col("_staged").isNotNull()).drop("_staged"))
+
+
 def load_plan_details(plan_detail_responses: DataFrame, versions: DataFrame,
                       target: DataFrame | None = None, min_id: int = MIN_DETAIL_ID) -> Loaded:
-    """Details of staged plans with id above ``min_id``, from the earliest
-    usable response; a plan with a stored detail is never refreshed.  Only the
-    ids of ``versions`` are read, so valid plan records serve as well."""
-    staged = versions.where(F.col("id") > min_id).select(F.col("id").alias("request_id")).distinct()
-    ok = (F.col("status_code") == 200) & F.coalesce(valid_object(), F.lit(False))
-    usable = plan_detail_responses.where(ok).join(staged, "request_id", "left_semi")
-    first = first_per_key(usable.select("request_id", "fetch_ts", "body"),
-                          ["request_id"], ["fetch_ts", "body"])
+    """Details of plans, from the earliest usable response about each; a plan
+    with a stored detail is never refreshed.
+
+    A response answers a request for a staged plan with id above ``min_id``, but
+    the plan it describes is the one its body names.  Only the ids of
+    ``versions`` are read, so valid plan records serve as well."""
+    responses = described_plans(plan_detail_responses, versions, min_id)
+    first = first_per_key(responses.where("usable").select("body_id", "fetch_ts", "body"),
+                          ["body_id"], ["fetch_ts", "body"])
     f = F.from_json("body", J.PLAN_DETAIL)
     rows = first.select(
-        F.col("request_id").alias("id"),
+        F.col("body_id").alias("id"),
         J.as_integer(f["ap_isu_id"]).alias("ap_isu_id"),
         f["on_check"].alias("on_check"),
         J.as_int(f["laboriousness"]).alias("laboriousness"),
         f[AP].alias(AP),
         F.col("fetch_ts").alias("update_ts"))
-    quarantine = plan_detail_responses.where((F.col("status_code") == 200) & ~F.coalesce(valid_object(), F.lit(False)))
+    quarantine = responses.where("status_code = 200 and body_id is null").select(*plan_detail_responses.columns)
     return Loaded(new_keys(target, rows, ["id"]), quarantine)
 
 

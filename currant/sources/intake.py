@@ -46,6 +46,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "plan_detail_responses": _struct(
         ("fetch_ts", _TS), ("request_id", T.LongType()), ("status_code", T.IntegerType()),
         ("body", T.StringType())),
+    "plan_structure_responses": _struct(
+        ("fetch_ts", _TS), ("request_id", T.LongType()), ("status_code", T.IntegerType()),
+        ("body", T.StringType())),
     "assessment_pages": _struct(
         ("fetch_ts", _TS), ("page", T.IntegerType()), ("body", T.StringType())),
     "markup_responses": _struct(
