@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from currant.plans import audits, detail, detail_fetch, history, insights, marts, replay, reports, staging, teaching
+from currant.plans import audits, detail, detail_fetch, history, insights, known_history, marts, page_fetch, replay, reports, staging, teaching
 from currant.plans.common import following_run
 from currant.session import checkpoint_root, scratch_path
 from currant.sources.intake import INTAKE_TABLES, Intake
@@ -161,6 +161,18 @@ def fetch_plan_details(spark: SparkSession, intake_dir: str) -> DataFrame:
     return detail_fetch.fetch_plan_details(plan_ids, intake.plan_detail_responses, warehouse)
 
 
+def fetch_assessment_pages(spark: SparkSession, intake_dir: str) -> DataFrame:
+    """Every page of the assessment endpoint that each run requests, with the landed response."""
+    warehouse = Warehouse(spark, scratch_path(spark, "assessment-pages"))
+    return page_fetch.fetch_assessment_pages(Intake(spark, intake_dir).assessment_pages, warehouse)
+
+
+def fetch_responses(spark: SparkSession, intake_dir: str) -> DataFrame:
+    """All requests of all runs, for plan details and for assessment pages, with their landed responses."""
+    details, pages = fetch_plan_details(spark, intake_dir), fetch_assessment_pages(spark, intake_dir)
+    return details.select("run_date", "path", "body").unionByName(pages.select("run_date", "path", "body"))
+
+
 def load_wp_details(spark, intake_dir):
     """Distinct complete work-program rows of the staged plan arrays."""
     layers = Layers(spark, intake_dir)
@@ -538,3 +550,17 @@ def load_reconciliation(spark: SparkSession, intake_dir: str) -> DataFrame:
     layers = Layers(spark, intake_dir)
     return audits.load_reconciliation(layers.intake.plan_fetches, layers.intake.unit_fetches, layers.intake.plan_detail_responses,
                                       layers.versions, staging.load_units_incremental(layers.intake.unit_fetches), layers.details)
+
+
+# -- changes and what was known ------------------------------------------------
+
+def plan_version_changes(spark: SparkSession, intake_dir: str) -> DataFrame:
+    """What changed between consecutive versions of each plan, with old and new values."""
+    return history.plan_version_changes(Intake(spark, intake_dir).plan_fetches)
+
+
+def plan_history_as_known(spark: SparkSession, intake_dir: str) -> DataFrame:
+    """The history of plans with the landing days on which each interval was known."""
+    warehouse = Warehouse(spark, scratch_path(spark, "known-history"))
+    known_history.extend_known_history(Intake(spark, intake_dir).plan_fetches, warehouse)
+    return known_history.known_history(warehouse)

@@ -7,7 +7,7 @@ each run where an entity appears with its previous such run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from currant.functions import jsontext as J
@@ -139,3 +139,55 @@ def markup_history(markup_responses: DataFrame) -> DataFrame:
                  carry=["title", "discipline_code", "prerequisites", "outcomes"])
             .select(F.col("id").alias("wp_id"), "title", "discipline_code", "prerequisites", "outcomes",
                     "valid_from", "valid_to", "is_current"))
+
+
+def _plain(value: Column) -> Column:
+    """A JSON value for readers: strings as text, null as NULL, anything else as JSON text."""
+    text = F.to_json(value)
+    return F.when(text.startswith('"'), F.try_variant_get(value, "$", "string")).when(text != "null", text)
+
+
+def _comparable(value: Column) -> Column:
+    """A text that equal JSON values share; an integer equals itself in quotes, and a missing value null."""
+    return F.coalesce(F.regexp_replace(F.to_json(value), r'^"(-?[0-9]+)"$', "$1"), F.lit("null"))
+
+
+def plan_version_changes(plan_fetches: DataFrame) -> DataFrame:
+    """What changed between consecutive versions of each plan: programs and
+    fields of study added or removed, and the properties edited, with old and new values.
+
+    Each element is followed through its plan's numbered versions.  It was added
+    where the version before lacks it, removed where the next one does, and
+    compared key by key where its text differs.  So versions aren't joined.
+    """
+    recs = (valid_plan_records(plan_fetches).select("id", *RECORD_ORDER, "ap_key", "wp_key").distinct()
+            .withColumn("_d", payload_digest(F.col("ap_key"), F.col("wp_key"))))
+    order = RECORD_ORDER + ["_d"]
+    versions = (scd2(recs, ["id"], order, ["_d"], "fetch_ts", carry=["ap_key", "wp_key", *RECORD_ORDER])
+                .withColumn("n", F.row_number().over(Window.partitionBy("id").orderBy(*order))))
+    parts = F.explode(F.array(F.struct(F.lit("program").alias("part"), F.lit("$.id").alias("path"), F.col("wp_key").alias("items")),
+                              F.struct(F.lit("field").alias("part"), F.lit("$.ap_isu_id").alias("path"), F.col("ap_key").alias("items"))))
+    listed = (versions.select("id", "n", "valid_from", "valid_to", parts.alias("p"))
+              .select("id", "n", "valid_from", "valid_to", "p.part", F.posexplode(J.elements("p.items", "array<variant>")).alias("pos", "e")))
+    key = F.when(F.col("part") == "program", F.try_variant_get("e", "$.id", "string")).otherwise(F.try_variant_get("e", "$.ap_isu_id", "string"))
+    elements = (listed.withColumn("element_id", J.as_integer(key)).where(F.col("element_id").isNotNull())
+                .groupBy("id", "part", "element_id", "n", "valid_from", "valid_to").agg(F.max_by(F.to_json("e"), "pos").alias("text")))
+    through = Window.partitionBy("id", "part", "element_id").orderBy("n")
+    seen = elements.select("*", F.lag("n").over(through).alias("last_n"), F.lag("text").over(through).alias("old"), F.lead("n").over(through).alias("next_n"))
+    came = (F.col("n") > 1) & ~F.coalesce(F.col("last_n") == F.col("n") - 1, F.lit(False))
+    went = F.col("valid_to").isNotNull() & ~F.coalesce(F.col("next_n") == F.col("n") + 1, F.lit(False))
+    edited = (F.col("last_n") == F.col("n") - 1) & (F.col("old") != F.col("text"))
+
+    properties = "map<string,variant>"
+    old, new = F.from_json("old", properties), F.from_json("text", properties)
+    keys = F.array_distinct(F.concat(F.map_keys(old), F.map_keys(new)))
+    compared = F.transform(keys, lambda k: F.struct(k.alias("property"), F.try_element_at(old, k).alias("a"), F.try_element_at(new, k).alias("b")))
+    nothing = F.lit(None).cast("string")
+    row = lambda change, at: F.struct(at.alias("valid_from"), F.lit(change).alias("change"), nothing.alias("property"), nothing.alias("old_value"), nothing.alias("new_value"))
+    edits = F.transform(F.filter(compared, lambda c: _comparable(c["a"]) != _comparable(c["b"])), lambda c: F.struct(
+        F.col("valid_from"), F.lit("edited").alias("change"), c["property"].alias("property"), _plain(c["a"]).alias("old_value"), _plain(c["b"]).alias("new_value")))
+    none = F.filter(F.array(row("", F.col("valid_from"))), lambda _: F.lit(False))
+    changes = F.concat(F.when(came, F.array(row("added", F.col("valid_from")))).otherwise(none),
+                       F.when(went, F.array(row("removed", F.col("valid_to")))).otherwise(none), F.when(edited, edits).otherwise(none))
+    return (seen.where(came | went | edited).select(F.col("id").alias("plan_id"), "part", "element_id", F.explode(changes).alias("c"))
+            .select("plan_id", "c.valid_from", "part", "element_id", "c.change", "c.property", "c.old_value", "c.new_value"))

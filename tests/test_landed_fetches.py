@@ -5,9 +5,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from currant.plans.detail_fetch import fetch_plan_details
+from currant.plans.page_fetch import fetch_assessment_pages
 from currant.sources.fetch import fetch_landed
 from currant.sources.store import Warehouse
-from tests.intake import frame, ts
+from tests.intake import frame, js, ts
 
 
 def test_two_actions_and_a_rerun_call_once_per_request(spark, tmp_path):
@@ -52,3 +53,27 @@ def test_no_responses_land_nothing(spark, tmp_path):
     plans = spark.createDataFrame([(8001,)], "id long")
     got = fetch_plan_details(plans, frame(spark, "plan_detail_responses", []), Warehouse(spark, str(tmp_path / "w")))
     assert got.columns == ["run_date", "request_id", "path", "status_code", "body"] and got.count() == 0
+
+
+def _pages(spark, pages):
+    """Assessment pages from (day, page, body), made up for the tests."""
+    return frame(spark, "assessment_pages", [{"fetch_ts": ts(f"2024-01-{d:02} 04:00:00"), "page": p, "body": b if b is None or isinstance(b, str) else js(b)} for d, p, b in pages])
+
+
+def test_pages_are_requested_until_the_last(spark, tmp_path):
+    more, last = {"count": 5, "next": "x"}, {"count": 5, "next": None}
+    runs = {
+        1: ([{"count": "21", "next": None}, more, last, more], 3),  # 21 records need three pages, whatever the first two say
+        2: ([{"count": 20, "next": "x"}, last, more, more, last, more], 5),  # beyond them, on to the last
+        3: ([more, more, "[truncated", more], 5),  # a broken page isn't the last one; page 5 isn't answered
+        4: (["{", last], 2), 5: ([last], 1), 6: ([{"count": 30, "next": "x"}], 4), 7: ([None, {"next": None}], 2), 8: ([{"count": -50}], 1)}
+    landed = [(day, page + 1, body) for day, (bodies, _) in runs.items() for page, body in enumerate(bodies)]
+    landed += [(9, 2, last), (10, 1, more), (10, 3, last)]  # a first page without an answer, and a gap
+    expected = {day: n for day, (_, n) in runs.items()} | {9: 1, 10: 2}
+    warehouse = Warehouse(spark, str(tmp_path / "w"))
+    fetch_assessment_pages(_pages(spark, [r for r in landed if r[0] < 4]), warehouse)
+    for _ in range(2):
+        got = fetch_assessment_pages(_pages(spark, landed + landed[:3]), warehouse).collect()
+        assert sorted((r.run_date.day, r.page) for r in got) == [(day, p + 1) for day, n in sorted(expected.items()) for p in range(n)]
+    assert {r.page: (r.path, r.body is None) for r in got if r.run_date.day == 6} == {p: (f"/api/tools/?page={p}", p > 1) for p in range(1, 5)}
+    assert fetch_assessment_pages(_pages(spark, []), Warehouse(spark, str(tmp_path / "e"))).count() == 0
