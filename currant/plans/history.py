@@ -91,20 +91,21 @@ def _set_changes(members: DataFrame, appearances: DataFrame, key: str) -> DataFr
     """Added and removed members between each run and the key's previous run.
 
     ``appearances`` holds (key, run) for every run where the key appears (an
-    empty set included); ``members`` holds (key, run, wp_id).
+    empty set included); ``members`` holds (key, run, wp_id).  Each key's runs
+    are numbered.  A member was added where the run before lacks it, and removed
+    where the next one does.
     """
-    w = Window.partitionBy(key).orderBy("run")
-    pairs = (appearances.distinct().withColumn("prev", F.lag("run").over(w))
-             .where(F.col("prev").isNotNull()))
-    cur = members.distinct()
-    prev = cur.select(key, F.col("run").alias("prev"), "wp_id")
-    added = (pairs.join(cur, [key, "run"])
-             .join(prev, [key, "prev", "wp_id"], "left_anti")
-             .select(key, "run", "wp_id", F.lit("added").alias("change")))
-    removed = (pairs.join(prev, [key, "prev"])
-               .join(cur, [key, "run", "wp_id"], "left_anti")
-               .select(key, "run", "wp_id", F.lit("removed").alias("change")))
-    return added.unionByName(removed).withColumnRenamed("run", "run_date")
+    runs = Window.partitionBy(key).orderBy("run")
+    numbered = appearances.distinct().select(key, "run", F.row_number().over(runs).alias("n"), F.lead("run").over(runs).alias("next_run"))
+    through = Window.partitionBy(key, "wp_id").orderBy("n")
+    seen = (members.distinct().join(numbered, [key, "run"])
+            .select(key, "wp_id", "run", "n", "next_run", F.lag("n").over(through).alias("last_n"), F.lead("n").over(through).alias("next_n")))
+    added = (F.col("n") > 1) & ~F.coalesce(F.col("last_n") == F.col("n") - 1, F.lit(False))
+    removed = F.col("next_run").isNotNull() & ~F.coalesce(F.col("next_n") == F.col("n") + 1, F.lit(False))
+    changes = F.array(F.when(added, F.struct(F.col("run").alias("run_date"), F.lit("added").alias("change"))),
+                      F.when(removed, F.struct(F.col("next_run").alias("run_date"), F.lit("removed").alias("change"))))
+    return (seen.where(added | removed).select(key, "wp_id", F.explode(changes).alias("c")).where(F.col("c").isNotNull())
+            .select(key, "c.run_date", "wp_id", "c.change"))
 
 
 def plan_program_changes(plan_fetches: DataFrame) -> DataFrame:

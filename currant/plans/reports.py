@@ -170,17 +170,16 @@ def metrics_by_unit(plans: DataFrame, plan_workload: DataFrame, wp_up: DataFrame
     the NULL unit only when none of their programs has one."""
     links = wp_up.select("wp_id", F.col("up_id").alias("app_isu_id")).distinct()
     units = wps.select("wp_id", "unit_id").distinct()
-    attach = links.join(units, "wp_id").select("app_isu_id", "unit_id").distinct()
-    with_unit = attach.where(F.col("unit_id").isNotNull())
-    unitless = attach.join(with_unit.select("app_isu_id"), "app_isu_id", "left_anti").distinct()
-    return plan_metrics(plans, plan_workload, ["unit_id"], attach=with_unit.unionByName(unitless),
-                        approved_value=approved_value)
+    attach = links.join(units, "wp_id").groupBy("app_isu_id").agg(F.collect_set("unit_id").alias("units"))
+    # Every metric reads the fields' units, so they are written once.
+    attach = attach.select("app_isu_id", F.explode_outer("units").alias("unit_id")).checkpoint()
+    return plan_metrics(plans, plan_workload, ["unit_id"], attach=attach, approved_value=approved_value)
 
 
 def _faculty(plan_descriptions: DataFrame) -> DataFrame:
     return plan_descriptions.select(
         F.col("id").alias("app_isu_id"),
-        F.lower(F.regexp_replace("faculty_name", r"^\s+|\s+$", "")).alias("faculty"))
+        F.lower(F.regexp_replace("faculty_name", r"(?U)^\s+|\s+$", "")).alias("faculty"))
 
 
 def metrics_by_faculty(plans: DataFrame, plan_workload: DataFrame, plan_descriptions: DataFrame,

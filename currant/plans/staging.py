@@ -8,7 +8,7 @@ adds nothing and a restart after a stop simply repeats the last load.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from currant.functions import jsontext as J
@@ -119,7 +119,6 @@ def at_earliest_times(versions: DataFrame, times: DataFrame) -> DataFrame:
 def _changes_against_latest(valid: DataFrame, history: DataFrame | None) -> DataFrame:
     """Versions where the payload differs from the plan's previous payload,
     the first one compared with the latest stored version."""
-    from pyspark.sql import Window
     recs = (valid.select("id", "fetch_ts", "page", "position", "ap_key", "wp_key").distinct()
             .withColumn("_d", payload_digest(F.col("ap_key"), F.col("wp_key"))))
     w = Window.partitionBy("id").orderBy("fetch_ts", "page", "position", "_d")
@@ -196,24 +195,26 @@ def load_units_incremental(unit_fetches: DataFrame, history: DataFrame | None =
 
     A listing (one unit in one run) is stored whole when its first program
     (lowest position) equals, as a JSON value, no row stored so far for that
-    unit.  Whether a run is stored depends on which earlier runs were, so the
-    heavy part runs as joins (which earlier runs of the unit contain each
-    listing's first program) and only the short per-unit sequence of runs is
-    folded in order with a higher-order function, never the rows themselves.
+    unit.  Whether a run is stored depends on which earlier runs were.  So joins
+    find the unbroken spans of runs that list each first program, and only the
+    short sequence of a unit's runs is folded in order with a higher-order
+    function, never the rows themselves.
     """
     rows = (_listing_rows(unit_fetches)
             .withColumn("run", run_date(F.col("fetch_ts")))
             .withColumn("wp_key", json_key("wp_list")))
     listings = (rows.groupBy("fak_id", "run")
                 .agg(F.min_by("wp_key", F.struct("position", "wp_key")).alias("first_key"),
-                     F.min("fetch_ts").alias("update_ts")))
-    keys = rows.select("fak_id", F.col("run").alias("run_j"), "wp_key").distinct()
-    earlier = (listings.join(keys, (listings.fak_id == keys.fak_id)
-                             & listings.first_key.eqNullSafe(keys.wp_key)
-                             & (keys.run_j < listings.run))
-               .groupBy(listings.fak_id, listings.run)
-               .agg(F.collect_set("run_j").alias("earlier")))
-    info = listings.join(earlier, ["fak_id", "run"], "left")
+                     F.min("fetch_ts").alias("update_ts"))
+                .withColumn("n", F.row_number().over(Window.partitionBy("fak_id").orderBy("run"))))
+    firsts = listings.select("fak_id", F.col("first_key").alias("wp_key")).distinct()
+    listed = (rows.join(firsts, (rows.fak_id == firsts.fak_id) & rows.wp_key.eqNullSafe(firsts.wp_key), "left_semi")
+              .select("fak_id", "run", "wp_key").distinct().join(listings.select("fak_id", "run", "n"), ["fak_id", "run"]))
+    series = F.col("n") - F.row_number().over(Window.partitionBy("fak_id", "wp_key").orderBy("n"))
+    spans = (listed.withColumn("series", series).groupBy("fak_id", "wp_key", "series").agg(F.struct(F.min("n").alias("first"), F.max("n").alias("last")).alias("span"))
+             .groupBy(F.col("fak_id").alias("_fak"), "wp_key").agg(F.collect_list("span").alias("spans")))
+    info = (listings.join(spans, (listings.fak_id == spans._fak) & listings.first_key.eqNullSafe(spans.wp_key), "left")
+            .select("fak_id", "run", "first_key", "n", "spans"))
     if history is not None:
         stored = history.select("fak_id", json_key("wp_list").alias("wp_key")).distinct()
         seen = info.join(stored, (info.fak_id == stored.fak_id)
@@ -224,12 +225,12 @@ def load_units_incremental(unit_fetches: DataFrame, history: DataFrame | None =
         info = info.withColumn("in_history", F.lit(None).cast("boolean"))
     seq = (info.groupBy("fak_id")
            .agg(F.array_sort(F.collect_list(F.struct(
-               "run", F.coalesce("in_history", F.lit(False)).alias("in_history"),
-               F.coalesce("earlier", F.array().cast("array<date>")).alias("earlier")))).alias("seq")))
+               "n", "run", F.coalesce("in_history", F.lit(False)).alias("in_history"), "spans"))).alias("seq")))
+    among = lambda acc, spans: F.exists(acc, lambda j: F.exists(spans, lambda s: j["n"].between(s["first"], s["last"])))
     stored_runs = seq.select("fak_id", F.explode(F.aggregate(
-        "seq", F.array().cast("array<date>"),
-        lambda acc, x: F.when(x["in_history"] | F.exists(x["earlier"], lambda j: F.array_contains(acc, j)),
-                              acc).otherwise(F.array_append(acc, x["run"])))).alias("run"))
+        "seq", F.array().cast("array<struct<n:int,run:date>>"),
+        lambda acc, x: F.when(x["in_history"] | among(acc, x["spans"]), acc)
+        .otherwise(F.array_append(acc, F.struct(x["n"], x["run"]))))).alias("stored")).select("fak_id", "stored.run")
     return (rows.join(stored_runs, ["fak_id", "run"], "left_semi")
             .join(listings.select("fak_id", "run", "update_ts"), ["fak_id", "run"])
             .select("fak_id", "fak_title", "wp_list", "update_ts"))
