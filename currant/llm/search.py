@@ -3,8 +3,8 @@
 A sample's neighbour graph is cut into partitions of equal size, so that
 neighbours mostly share one.  A small network learns, from a vector's
 direction, in which partitions its neighbours lie.  It deals every row to its
-most probable partition and sends each query to several, whose rows are ranked
-by exact inner products.
+most probable partition, with a correction that keeps partitions alike in size,
+and sends each query to several, whose rows are ranked by exact inner products.
 """
 
 from __future__ import annotations
@@ -101,6 +101,9 @@ def fit(vectors: np.ndarray, parts: int, recall: float, near: int, seed: int = 0
             back = error @ outer.T * (1 - hidden * hidden)
             adam.step([x.T @ back, back.sum(0), hidden.T @ error + 1e-5 * outer, error.sum(0)])
     router = Router(weights, parts)
+    for _ in range(100):  # the more rows a partition draws beyond its share, the less probable it becomes
+        load = np.bincount(router.probabilities(vectors).argmax(1), minlength=parts) * parts / len(vectors)
+        base -= 0.2 * np.log(np.maximum(load, 0.1))
     likely = router.probabilities(vectors)
     own, tested = likely.argmax(1), np.flatnonzero(held_out)
     place = (-likely[tested]).argsort(1).argsort(1)  # place[i, p]: how many partitions the i-th query visits before p
@@ -143,21 +146,35 @@ def nearest(rows: DataFrame, queries: DataFrame, count: int = 20, recall: float
             for start in range(0, len(batch), 1024):
                 piece = batch.slice(start, 1024)
                 vectors = matrix(piece.column("vector"))
-                visited = np.argpartition(-router.probabilities(vectors), router.visits - 1, axis=1)[:, :router.visits]
+                order = (-router.probabilities(vectors)).argsort(1)
+                others = np.tile(sizes.value, (len(piece), 1))
+                for i, own in enumerate(piece.column("own").to_pylist()):
+                    for held in own or []:
+                        others[i, held["part"]] -= held["rows"]
+                # The most probable partitions, and more until they hold enough rows besides those with the query's key.
+                enough = (np.cumsum(np.take_along_axis(others, order, 1), 1) < count).sum(1) + 1
+                visits = np.clip(enough, router.visits, order.shape[1])
+                visited = np.arange(order.shape[1]) < visits[:, None]
                 # ``count`` rows of the sample reach this in the visited partitions, all those with the query's key apart.
                 least = np.full(len(vectors), -np.inf)
                 if len(known) >= count:
                     open_parts = np.zeros((len(vectors), len(router.weights[3])), bool)
-                    np.put_along_axis(open_parts, visited, True, 1)
+                    np.put_along_axis(open_parts, order, visited, 1)
                     scores = np.where(open_parts[:, place], vectors @ known.T, -np.inf)
                     scores[piece.column("key").to_pandas().to_numpy()[:, None] == known_keys[None, :]] = -np.inf
                     least = np.partition(scores, len(known) - count, axis=1)[:, len(known) - count]
                 yield pa.RecordBatch.from_arrays([
-                    piece.column("key"), pa.ListArray.from_arrays(pa.array(np.arange(0, visited.size + 1, router.visits, dtype=np.int32)), pa.array(visited.astype(np.int32).ravel())),
+                    piece.column("key"), pa.ListArray.from_arrays(pa.array(np.cumsum([0, *visits]).astype(np.int32)), pa.array(order[visited].astype(np.int32))),
                     pa.array([v.tobytes() for v in vectors]), pa.array(least)], ["key", "parts", "data", "least"])
 
     index = stored(usable.mapInArrow(dealt, f"key {kind}, part int, data binary"), "vector-index")
+    # One number for each partition.
+    held = {r.part: r.n for r in index.groupBy("part").agg(F.count("*").alias("n")).collect()}
+    sizes = rows.sparkSession.sparkContext.broadcast(np.array([held.get(p, 0) for p in range(parts)], np.int64))
     asked = with_vectors(queries, key, vector).groupBy("key").agg(F.min("vector").alias("vector"))
+    own = (index.join(asked.select("key"), "key", "left_semi").groupBy("key", "part").agg(F.count("*").alias("rows"))
+           .groupBy("key").agg(F.collect_list(F.struct("part", "rows")).alias("own")))
+    asked = asked.join(own, "key", "left")
     visits = stored(asked.mapInArrow(sent, f"key {kind}, parts array<int>, data binary, least double").withColumn("part", F.explode("parts")).drop("parts"), "query-visits")
     # One row for each partition, at most 512.
     blocks = F.broadcast(index.groupBy("part").agg(F.ceil(F.count("*") / ROWS).alias("row_blocks"))

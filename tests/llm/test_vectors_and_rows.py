@@ -99,3 +99,19 @@ def test_later_parts_keep_the_opening_and_unnumbered_turns_repeat(spark):
     assert ann[0].prompt.count("Yes") == 2
     assert ann[1].prompt == "<|system|>\nBe brief.<|end|>\n<|assistant|>\nBye<|end|>\n"
     assert [ann[1].prompt[s.start:s.stop] for s in ann[1].learned] == ["Bye<|end|>"]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_every_query_finds_enough_rows_beside_outliers(spark, seed):
+    # Most vectors point one way, and eight the other.
+    random = np.random.default_rng(seed)
+    middle = random.normal(size=16)
+    vectors = middle + random.normal(size=(400, 16)) * 0.3
+    vectors[:8] = -middle + random.normal(size=(8, 16)) * 0.3
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = search.nearest(table, table, 20).toPandas()
+    assert (found.groupby("query_id").size() == 20).all() and found["query_id"].nunique() == 400
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([len(set(rows["vec_id"]) & set(best[q])) / 20 for q, rows in found.groupby("query_id")]) > 0.9
