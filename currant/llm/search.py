@@ -46,7 +46,7 @@ def neighbour_graph(vectors: np.ndarray, count: int) -> np.ndarray:
     for start in range(0, len(vectors), 128):
         scores = vectors[start:start + 128] @ vectors.T
         scores[np.arange(len(scores)), start + np.arange(len(scores))] = -np.inf
-        found.append(np.argpartition(-scores, count - 1, axis=1)[:, :count])
+        found.append(np.argpartition(-scores, count - 1, axis=1)[:, :count].copy())  # not the whole block
     return np.concatenate(found)
 
 
