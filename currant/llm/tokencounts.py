@@ -1,8 +1,8 @@
 """Token counts of documents under a byte-level BPE vocabulary, without their ids.
 
 Documents are reduced to how often each pre-token occurs in them.  Every
-distinct pre-token of the corpus is encoded once, for its number of pieces, and
-these numbers go back to the documents by a join.
+distinct pre-token is encoded once, for its number of pieces, and these numbers
+go back to the documents by a join.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ from currant.llm import pretokens
 from currant.llm.encoding import CHARS_AT_ONCE, Places, parts
 from currant.llm.tables import stored
 
+#: Tasks for whose documents a pre-token is encoded together; so no row grows with the corpus.
+TASKS = 64
+
 
 def _packed(values: np.ndarray) -> bytes:
     """Small non-negative integers as compressed bytes, after their number."""
@@ -115,7 +118,10 @@ def count_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
                 yield pa.RecordBatch.from_arrays([keys, sizes, pa.array(totals.astype(np.int64) + marked.to_numpy())], ["key", "n_bytes", "n_tokens"])
 
     blocks = stored(source.mapInArrow(frequencies, f"block long, keys array<{kind}>, sizes array<long>, marked array<long>, words array<string>, pairs binary, times binary"), "word-frequencies")
-    places = blocks.select("block", F.posexplode("words").alias("at", "word")).groupBy("word").agg(F.collect_list(F.struct("block", "at")).alias("places"))
+    # The places of a frequent word are spread over several rows, each for the blocks of TASKS tasks.
+    some = F.floor(F.shiftright("block", 32) / TASKS)
+    places = (blocks.select("block", F.posexplode("words").alias("at", "word"))
+              .groupBy("word", some.alias("tasks")).agg(F.collect_list(F.struct("block", "at")).alias("places")))
     counted = places.select("places", F.pandas_udf(pieces, "int")("word").alias("pieces"))
     numbers = (counted.select(F.explode("places").alias("place"), "pieces")
                .groupBy(F.col("place.block").alias("block")).agg(F.collect_list(F.struct("place.at", "pieces")).alias("numbers")))

@@ -81,7 +81,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, odd_docs):
     assert encoding.encode(odd_docs.limit(0), path).count() == 0
 
 
-def test_token_counts_equal_the_library(odd_docs):
+def test_token_counts_equal_the_library(odd_docs, monkeypatch):
     from tokenizers import Tokenizer
     path = vocabulary("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
@@ -89,6 +89,8 @@ def test_token_counts_equal_the_library(odd_docs):
     expected = [(len((text or "").encode()), len(library.encode(text or "", add_special_tokens=False).ids)) for _, text, _ in ODD]
     assert sorted((r.n_bytes, r.n_tokens) for r in counted) == sorted(expected)
     assert tokencounts.count_tokens(odd_docs.limit(0), path).count() == 0
+    monkeypatch.setattr(tokencounts, "TASKS", 2)
+    assert sorted(map(str, tokencounts.count_tokens(odd_docs.repartition(5), path).collect())) == sorted(map(str, counted))
 
 
 def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
