@@ -1,10 +1,11 @@
 """Scores documents by a masked pseudo-likelihood.
 
 Every word is predicted from the words on both sides of it by a small window
-network, and the log-probabilities are summed.  The network predicts the word's
-frequency class and then the word among those of its class.  It learns from all
-documents: tasks train copies of it side by side, and what they changed is
-averaged after each round.
+network, and the log-probabilities are summed.  The words are the leaves of a
+Huffman tree, and the network predicts the branch taken at every node on the way
+to the word, so that each word costs a few small choices and probabilities still
+sum to one.  It learns from all documents: tasks train copies of it side by
+side, and what they changed is averaged after each round.
 """
 
 from __future__ import annotations
@@ -19,17 +20,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from currant.llm.encoding import parts
-from currant.llm.shingles import word_hashes
+from currant.llm.shingles import AT_ONCE, pieces, word_hashes
 from currant.llm.tables import map_groups, stored
-from currant.llm.training import Adam, softmax
+from currant.llm.training import Adam
 
 #: Words with a number of their own: at least so many, and more with the square root of the corpus' length.
 WORDS, GROWTH = 1 << 15, 8
-WIDTH, SIDE = 32, 2
+#: Length of the vectors, neighbours on each side, and branches of a node.
+WIDTH, SIDE, BRANCHES = 32, 2, 32
 #: Each document is learned from in one round.  The first ones are short, so that the copies start alike; sixteenths of the documents.
 ROUNDS = ((0, 1), (1, 4), (4, 16))
-#: Words of one training step at most, words of one class that are compared at once, and weights that are averaged together.
-STEP, ROWS, CHUNK = 8192, 2048, 1 << 15
+#: A copy learns from about so many words, and so many for each one of the vocabulary: what the copies write stays in proportion to the corpus.
+SHARE, SHARE_EACH = 1 << 20, 64
+#: Words of one training step at most, and weights that are averaged together.
+STEP, CHUNK = 1 << 14, 1 << 15
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -37,149 +41,277 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, times = np.unique(np.concatenate([word_hashes(texts)[0] for _, texts in parts(batch.column(0))] or [np.zeros(0, np.uint64)]), return_counts=True)
+            hashes = [some[2 * SIDE if more else 0:] for _, texts in parts(batch.column(0)) for some, _, more, _ in _hashed(texts)]
+            found, times = np.unique(np.concatenate(hashes or [np.zeros(0, np.uint64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times.astype(np.int64))], ["word", "times"])
 
     return docs.select(F.col(text).cast("string").alias("text")).mapInArrow(run, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
 
 
+def _hashed(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, bool, bool]]:
+    """The texts' hashed words, where each text begins, and whether words come before and after these.
+
+    A long text comes alone and in pieces; each begins with the last ``2 * SIDE`` words of the one before."""
+    if len(texts) > 1 or len(texts[0]) <= AT_ONCE:
+        yield *word_hashes(texts), False, False
+        return
+    before, last = False, None
+    for piece in pieces(texts[0], AT_ONCE):
+        if last is not None:
+            yield *word_hashes([last]), before, True
+            before = True
+        last = piece
+    yield *word_hashes([last or ""]), before, False
+
+
 @dataclass
 class Vocabulary:
-    """Numbers, classes and log-shares of words.  Frequent words have a number each; the others share the rest by hash."""
+    """Numbers of words and their ways through the tree.  Frequent words have a leaf each; the others share the rest by hash."""
 
     words: np.ndarray
     numbers: np.ndarray
     others: int
-    classes: np.ndarray
-    masses: np.ndarray
+    nodes: np.ndarray
+    branches: np.ndarray
     shares: np.ndarray
     parts: np.ndarray
 
     @classmethod
     def of(cls, words: np.ndarray, times: np.ndarray, other_words: np.ndarray, other_times: np.ndarray) -> Vocabulary:
-        """From the frequent words, in that order, and how many others share each further number and occur under it."""
-        counts = np.concatenate([times, np.maximum(other_times, 1)]).astype(np.float64)
-        # Small classes of frequent words and larger ones of rare words.
-        weights = np.sqrt(counts)
-        classes = ((np.cumsum(weights) - weights / 2) / weights.sum() * int(np.sqrt(len(counts) / 2) + 1)).astype(np.int64)
-        classes = np.unique(classes, return_inverse=True)[1]
-        masses = np.bincount(classes, counts)
+        """From the frequent words, and how many others share each further leaf and occur under it."""
+        nodes, branches, shares = _tree(np.concatenate([times, np.maximum(other_times, 1)]).astype(np.float64))
+        # Numbered from left to right, so that the words below each node follow each other.
+        across = np.lexsort(branches[::-1])
+        numbers = np.argsort(across)
         order = np.argsort(words)
         part = -np.log(np.concatenate([np.ones(len(times)), np.maximum(other_words, 1)]))
-        return cls(words[order], order, len(other_times), classes, np.log(masses / masses.sum()), np.log(counts / masses[classes]).astype(np.float32), part)
+        return cls(words[order], np.concatenate([numbers[:len(words)][order], numbers[len(words):]]).astype(np.int32), len(other_times),
+                   nodes[:, across], branches[:, across], shares, part[across])
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
-        """The number of each hashed word; the one after the last stands for what lies outside a text."""
+        """The number of each hashed word."""
         other = len(self.words) + (hashes & np.uint64(self.others - 1)).astype(np.int64)
-        if not len(self.words):
-            return other
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, self.numbers[at], other)
-
-    def by_class(self, numbers: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
-        """Places in ``numbers`` of words of one class, and the numbers that the class has."""
-        classes = self.classes[numbers]
-        order = np.argsort(classes, kind="stable")
-        ends = np.searchsorted(self.classes, np.arange(len(self.masses) + 1))
-        starts = np.searchsorted(classes[order], np.arange(len(self.masses) + 1))
-        for k in np.flatnonzero(np.diff(starts)):
-            for at in range(starts[k], starts[k + 1], ROWS):
-                yield order[at:min(at + ROWS, starts[k + 1])], slice(ends[k], ends[k + 1])
-
-
-def windows(numbers: np.ndarray, begin: np.ndarray, outside: int) -> np.ndarray:
-    """The ``SIDE`` neighbours on both sides of every word within its text."""
-    text = np.repeat(np.arange(len(begin) - 1), np.diff(begin))
-    around = np.full((len(numbers), 2 * SIDE), outside)
-    for i in range(1, SIDE + 1):
-        same = text[i:] == text[:-i]
-        around[i:, SIDE - i][same] = numbers[:-i][same]
-        around[:-i, SIDE + i - 1][same] = numbers[i:][same]
-    return around
+        if len(self.words):
+            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+            other = np.where(self.words[at] == hashes, at, other)
+        return self.numbers[other]
+
+    def streams(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The texts' words by number, and where each text begins and the last one ends.
+
+        ``SIDE`` places before and after every text are only context, as are the
+        words that a piece of a long text repeats: these hold ``~number``."""
+        for hashes, begin, before, after in _hashed(texts):
+            stream = np.full(len(hashes) + 2 * SIDE * (len(begin) - 1), ~len(self.parts), np.int32)
+            stream[np.arange(len(hashes)) + np.repeat(np.arange(len(begin) - 1) * 2 * SIDE + SIDE, np.diff(begin))] = self.number(hashes)
+            if before:
+                stream = _edged(stream[SIDE:], True, False)
+            if after:
+                stream = _edged(stream[:-SIDE], False, True)
+            yield stream, begin + 2 * SIDE * np.arange(len(begin)) if len(begin) > 2 else np.array([0, len(stream)])
+
+
+def _tree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The Huffman tree of the counts: node and branch of every leaf at each level (node -1 below the leaf), and the log-share of each branch."""
+    size = len(counts)
+    first = (size - 2) % (BRANCHES - 1) + 2 if size > 1 else 1
+    root = size + (size - first) // (BRANCHES - 1)
+    order = np.argsort(counts, kind="stable")
+    weights = counts[order].tolist() + [0.0] * (root + 1 - size)
+    parent, branch, leaf, node = [root] * (root + 1), [0] * (root + 1), 0, size
+    for new in range(size, root + 1):
+        for i in range(first if new == size else BRANCHES):
+            if leaf < size and (node == new or weights[leaf] <= weights[node]):
+                child, leaf = leaf, leaf + 1
+            else:
+                child, node = node, node + 1
+            parent[child], branch[child] = new, i
+            weights[new] += weights[child]
+    depth = [0] * (root + 1)
+    for child in range(root - 1, -1, -1):
+        depth[child] = depth[parent[child]] + 1
+    parent, branch, depth, weights = map(np.array, (parent, branch, depth, weights))
+    shares = np.full((root + 1 - size, BRANCHES), -1e9, np.float32)
+    shares[parent[:root] - size, branch[:root]] = np.log(weights[:root] / weights[parent[:root]])
+    nodes, branches = np.full((depth[:size].max(), size), -1, np.int32), np.zeros((depth[:size].max(), size), np.int32)
+    leaves, at = order, np.arange(size)
+    while len(at):
+        nodes[depth[at] - 1, leaves], branches[depth[at] - 1, leaves] = parent[at] - size, branch[at]
+        below = parent[at] != root
+        leaves, at = leaves[below], parent[at][below]
+    return nodes, branches, shares
+
+
+def _edged(stream: np.ndarray, left: bool, right: bool) -> np.ndarray:
+    """A copy in which the first or last ``SIDE`` places are only context."""
+    stream = stream.copy()
+    for edge in [stream[:SIDE]] * left + [stream[-SIDE:]] * right:
+        edge[edge >= 0] = ~edge[edge >= 0]
+    return stream
 
 
 class Network:
-    """Embeddings of the neighbours, weighted by position, a hidden layer, and the scores of the classes and of the words in each.
+    """Embeddings of the neighbours, weighted by position, a hidden layer, and a vector for each branch of the tree.
 
     Before it has learned anything, words have their shares of the corpus."""
 
     def __init__(self, vocabulary: Vocabulary, seed: int = 0):
         random = np.random.default_rng(seed)
-        self.embedding = (random.normal(size=(len(vocabulary.classes) + 1, WIDTH)) * 0.1).astype(np.float32)
-        self.words = np.zeros((len(vocabulary.classes), WIDTH), np.float32)
-        self.rest = [np.ones((2 * SIDE, WIDTH), np.float32), (random.normal(size=(WIDTH, WIDTH)) / np.sqrt(WIDTH)).astype(np.float32),
-                     np.zeros(WIDTH, np.float32), np.zeros((WIDTH, len(vocabulary.masses)), np.float32), vocabulary.masses.astype(np.float32)]
-
-    @property
-    def weights(self) -> list[np.ndarray]:
-        return [self.embedding, self.words, *self.rest]
-
-    def _hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        position, inner, bias, _, _ = self.rest
-        seen = self.embedding[around]
-        summed = np.einsum("npw,pw->nw", seen, position)
+        self.weights = [(random.normal(size=(len(vocabulary.parts) + 1, WIDTH)) * 0.1).astype(np.float32),
+                        np.zeros((len(vocabulary.shares), BRANCHES, WIDTH), np.float32),
+                        np.ones((2 * SIDE + 1, WIDTH), np.float32), (random.normal(size=(WIDTH, WIDTH)) / np.sqrt(WIDTH)).astype(np.float32), np.zeros(WIDTH, np.float32)]
+        self.weights[2][SIDE] = 0  # a word doesn't see itself
+
+    def copy(self) -> Network:
+        """One that can be trained apart from this."""
+        other = Network.__new__(Network)
+        other.weights = [w.copy() for w in self.weights]
+        return other
+
+    def hidden(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What is seen at every place, its weighted sum around each place, and the hidden layer there."""
+        embedding, _, position, inner, bias = self.weights
+        seen = embedding.take(numbers, 0)
+        summed = np.zeros_like(seen)
+        for i, here, there in _neighbours(len(numbers)):
+            summed[here] += seen[there] * position[i]
         return seen, summed, np.tanh(summed @ inner + bias)
 
-    def log_probabilities(self, around: np.ndarray, numbers: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-        """Of each word between its neighbours."""
-        classes, found, all_hidden = vocabulary.classes[numbers], vocabulary.parts[numbers], np.zeros((len(numbers), WIDTH), np.float32)
-        for i in range(0, len(numbers), STEP):
-            rows = slice(i, i + STEP)
-            all_hidden[rows] = hidden = self._hidden(around[rows])[2]
-            found[rows] += _log_softmax_at(hidden @ self.rest[3] + self.rest[4], classes[rows])
-        for rows, words in vocabulary.by_class(numbers):
-            found[rows] += _log_softmax_at(all_hidden[rows] @ self.words[words].T + vocabulary.shares[words], numbers[rows] - words.start)
+    def log_probabilities(self, stream: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+        """Of each word of a stream between its neighbours; 0 where a place is only context."""
+        found = np.zeros(len(stream))
+        for at in range(SIDE, len(stream) - SIDE, STEP):
+            run = _edged(stream[at - SIDE:at + STEP + SIDE], True, True)
+            hidden = self.hidden(np.maximum(run, ~run))[2]
+            rows = np.argsort(run)[np.count_nonzero(run < 0):]
+            some = vocabulary.parts[run[rows]]
+            for choice in choices(vocabulary, self.weights[1], run[rows], hidden.take(rows, 0)):
+                some[choice.rows] += choice.scores - np.log(choice.sums[choice.place])
+            found[at - SIDE + rows] = some
         return found
 
 
-def _log_softmax_at(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    scores -= scores.max(1, keepdims=True)
-    return scores[np.arange(len(scores)), chosen] - np.log(np.exp(scores).sum(1))
+def _neighbours(length: int) -> Iterator[tuple[int, slice, slice]]:
+    """For each position of the window, places and those of their neighbours there."""
+    for i in range(2 * SIDE + 1):
+        if i != SIDE:
+            yield i, slice(max(0, SIDE - i), length + min(0, SIDE - i)), slice(max(0, i - SIDE), length + min(0, i - SIDE))
+
+
+@dataclass
+class Choice:
+    """The branches that some words take at one level, in blocks of rows that stand at one node."""
+
+    rows: np.ndarray
+    place: np.ndarray
+    branches: np.ndarray
+    nodes: np.ndarray
+    hidden: np.ndarray
+    vectors: np.ndarray
+    scores: np.ndarray
+    powers: np.ndarray
+    sums: np.ndarray
+
+
+def choices(vocabulary: Vocabulary, vectors: np.ndarray, numbers: np.ndarray, hidden: np.ndarray) -> Iterator[Choice]:
+    """The choices at every level for words in ascending order."""
+    for level_nodes, level_branches in zip(vocabulary.nodes, vocabulary.branches):
+        nodes = level_nodes[numbers]
+        rows = np.flatnonzero(nodes >= 0)
+        if not len(rows):
+            return
+        nodes = nodes[rows]
+        starts = np.flatnonzero(np.concatenate([[True], nodes[1:] != nodes[:-1]]))
+        sizes = np.diff(starts, append=len(nodes))
+        height = min(max(len(nodes) // len(starts), 4), 256)
+        blocks = -(-sizes // height)
+        place = np.arange(len(nodes)) + np.repeat((np.cumsum(blocks) - blocks) * height - starts, sizes)
+        of_block = np.repeat(nodes[starts], blocks)
+        held = np.zeros((len(of_block) * height, WIDTH), np.float32)
+        held[place] = hidden.take(rows, 0)
+        held, own = held.reshape(-1, height, WIDTH), vectors[of_block]
+        scores = held @ own.transpose(0, 2, 1)
+        # Within these limits no power overflows, and no sum of powers vanishes.
+        np.clip(scores, -40, 40, out=scores)
+        scores += vocabulary.shares[of_block][:, None]
+        scores = scores.reshape(-1, BRANCHES)
+        branches = level_branches[numbers[rows]]
+        chosen = scores[place, branches]
+        powers = np.exp(scores, out=scores)
+        yield Choice(rows, place, branches, of_block, held, own, chosen, powers, powers @ np.ones(BRANCHES, np.float32))
+
+
+def _sums(rows: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The sum of every run of rows.  Most runs are short; ``np.add.reduceat`` is slow for these."""
+    sizes = np.diff(firsts, append=len(rows))
+    found = rows[firsts]
+    for i in range(1, 8):
+        some = np.flatnonzero((sizes > i) & (sizes <= 8))
+        found[some] += rows[firsts[some] + i]
+    for k in np.flatnonzero(sizes > 8).tolist():
+        found[k] = rows[firsts[k]:firsts[k] + sizes[k]].sum(0)
+    return found
 
 
 class Learner:
-    """Trains a network in place, on one batch of texts after the other."""
-
-    def __init__(self, network: Network, vocabulary: Vocabulary, seed: int = 0):
-        self.network, self.vocabulary, self.random, self.learned = network, vocabulary, np.random.default_rng(seed), 0
-        self.adam, self.squares = Adam(network.rest, 0.003), np.full(len(network.embedding), 1e-6, np.float32)
-        self.word_squares = np.full(len(network.words), 0.1, np.float32)
-
-    def learn(self, around: np.ndarray, numbers: np.ndarray) -> None:
-        """One pass over the words in random order, at first in small steps."""
-        order, at = self.random.permutation(len(numbers)), 0
-        while at < len(order):
-            rows = order[at:at + min(STEP, 256 + self.learned // 16)]
-            self._step(around[rows], numbers[rows])
-            at += len(rows)
-            self.learned += len(rows)
-
-    def _step(self, around: np.ndarray, numbers: np.ndarray) -> None:
-        position, inner, _, outer, base = self.network.rest
-        seen, summed, hidden = self.network._hidden(around)
-        error = softmax(hidden @ outer + base)
-        error[np.arange(len(numbers)), self.vocabulary.classes[numbers]] -= 1
-        to_hidden = error @ outer.T
-        for rows, words in self.vocabulary.by_class(numbers):
-            some, vectors = hidden[rows], self.network.words[words]
-            wrong = softmax(some @ vectors.T + self.vocabulary.shares[words])
-            wrong[np.arange(len(rows)), numbers[rows] - words.start] -= 1
-            to_hidden[rows] += wrong @ vectors
-            change = wrong.T @ some
-            self.word_squares[words] += (change * change).mean(1)
-            vectors -= 0.1 * change / np.sqrt(self.word_squares[words])[:, None]
-        back = to_hidden * (1 - hidden * hidden)
+    """Trains a network in place, on one stream after the other."""
+
+    def __init__(self, network: Network, vocabulary: Vocabulary):
+        self.network, self.vocabulary, self.learned = network, vocabulary, 0
+        self.adam = Adam(network.weights[2:], 0.003)
+        self.squares = np.full(len(network.weights[0]), 1e-6, np.float32)
+        self.branch_squares = np.full(network.weights[1].shape[:2], 0.1, np.float32)
+
+    def learn(self, stream: np.ndarray) -> None:
+        """One pass over the words, at first in small steps."""
+        at = SIDE
+        while at < len(stream) - SIDE:
+            size = min(STEP, 256 + self.learned // 16)
+            self._step(_edged(stream[at - SIDE:at + size + SIDE], True, True))
+            at += size
+            self.learned += size
+
+    def gradients(self, run: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, list[np.ndarray]]:
+        """Of the summed negative log-probability: nodes with the steps of their vectors, every place's embedding, and the other weights."""
+        embedding, vectors, position, inner, _ = self.network.weights
+        seen, summed, hidden = self.network.hidden(np.maximum(run, ~run))
+        rows = np.argsort(run)[np.count_nonzero(run < 0):]
+        to_rows, of_nodes = np.zeros((len(rows), WIDTH), np.float32), []
+        for choice in choices(self.vocabulary, vectors, run[rows], hidden.take(rows, 0)):
+            # Rows that only fill a block up have no error.
+            scale = np.zeros(len(choice.sums), np.float32)
+            scale[choice.place] = 1 / choice.sums[choice.place]
+            error = choice.powers * scale[:, None]
+            error[choice.place, choice.branches] -= 1
+            error = error.reshape(len(choice.nodes), -1, BRANCHES)
+            to_rows[choice.rows] += (error @ choice.vectors).reshape(-1, WIDTH).take(choice.place, 0)
+            firsts = np.flatnonzero(np.diff(choice.nodes, prepend=-1))
+            of_nodes.append((choice.nodes[firsts], _sums(error.transpose(0, 2, 1) @ choice.hidden, firsts)))
+        back = np.zeros_like(hidden)
+        back[rows] = to_rows
+        back *= 1 - hidden * hidden
         to_sum = back @ inner.T
-        scale = np.float32(1 / len(numbers))
-        steps = [np.einsum("npw,nw->pw", seen, to_sum) * scale, summed.T @ back * scale, back.sum(0) * scale, hidden.T @ error * scale, error.sum(0) * scale]
+        to_seen, to_position = np.zeros_like(seen), np.zeros_like(position)
+        for i, here, there in _neighbours(len(run)):
+            to_seen[there] += to_sum[here] * position[i]
+            to_position[i] = np.einsum("nw,nw->w", to_sum[here], seen[there])
+        return of_nodes, to_seen, [to_position, summed.T @ back, back.sum(0)]
+
+    def _step(self, run: np.ndarray) -> None:
+        if (run < 0).all():
+            return
+        of_nodes, to_seen, rest = self.gradients(run)
+        for nodes, change in of_nodes:
+            self.branch_squares[nodes] += np.einsum("nbw,nbw->nb", change, change) / WIDTH
+            self.network.weights[1][nodes] -= 0.1 * change / np.sqrt(self.branch_squares[nodes])[:, :, None]
         # The steps of every neighbour, added up.
-        near = around.ravel()
+        near = np.maximum(run, ~run)
         order = np.argsort(near)
-        words, starts = np.unique(near[order], return_index=True)
-        to_words = np.add.reduceat((to_sum[:, None, :] * position).reshape(-1, WIDTH)[order], starts)
-        self.squares[words] += (to_words * to_words).mean(1)
-        self.network.embedding[words] -= 0.05 * to_words / np.sqrt(self.squares[words])[:, None]
-        self.adam.step(steps)
+        firsts = np.flatnonzero(np.diff(near[order], prepend=-1))
+        words, change = near[order][firsts], _sums(to_seen.take(order, 0), firsts)
+        self.squares[words] += np.einsum("nw,nw->n", change, change) / WIDTH
+        self.network.weights[0][words] -= 0.05 * change / np.sqrt(self.squares[words])[:, None]
+        self.adam.step([step / np.float32(np.count_nonzero(run >= 0)) for step in rest])
 
 
 def _vocabulary(counts: DataFrame) -> tuple[Vocabulary, int]:
@@ -205,54 +337,82 @@ def _averaged(changes: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
     """The mean change of every weight over the copies that changed it."""
     found = []
     for start, stop in zip(starts, starts[1:]):
-        some = [np.frombuffer(c, np.float32) for c in changes["change"].iloc[start:stop]]
-        found.append((sum(some) / np.maximum(sum((c != 0).astype(np.float32) for c in some), 1)).astype(np.float32).tobytes())
+        total, copies = np.float32(0), np.float32(0)
+        for change in changes["change"].iloc[start:stop]:
+            some = np.frombuffer(change, np.float16).astype(np.float32)
+            total, copies = total + some, copies + (some != 0)
+        found.append((total / np.maximum(copies, 1)).astype(np.float16).tobytes())
     return pd.DataFrame({"place": changes["place"].iloc[starts[:-1]].to_numpy(), "change": found})
 
 
-def fit(docs: DataFrame, text: str = "text", seed: int = 0) -> tuple[Vocabulary, Network]:
-    """Count the words of all documents, and train the network on all of them."""
+def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", seed: int = 0) -> tuple[Vocabulary, Network]:
+    """Count the words of all documents, and train the network on all of them.
+
+    Which copy of the network learns from a document follows from its key and
+    text, and how many copies there are from the number of words: neither the
+    cores nor the files matter, except for rows that repeat."""
     vocabulary, total = _vocabulary(stored(count_words(docs, text), "word-counts"))
     network = Network(vocabulary, seed)
     body = F.col(text).cast("string")
     context = docs.sparkSession.sparkContext
-    # A copy for each core at most: what they write doesn't grow with the number of files.
-    copies = min(context.defaultParallelism, 1 + (total >> 18))
+    place = F.xxhash64(F.lit(seed), F.col(key).cast("string"), body)
     for first, end in ROUNDS:
         shared = context.broadcast((vocabulary, network))
+        copies = max(1, round(total * (end - first) / 16 / max(SHARE, SHARE_EACH * len(vocabulary.parts))))
+
+        def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vocabulary = shared.value[0]
+            for batch in batches:
+                places = pd.Series(batch.column("place").to_numpy())
+                # Rows that repeat are spread over the copies.
+                places = (places // 16 + places.groupby(places).cumcount()).to_numpy()
+                for at, texts in parts(batch.column("text")):
+                    for stream, begin in vocabulary.streams(texts):
+                        some = places[at:at + len(texts)]
+                        words = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(4 * begin.astype(np.int64)), pa.py_buffer(stream)])
+                        yield pa.RecordBatch.from_arrays([pa.array(some % copies), pa.array(some), words.cast(pa.binary())], ["copy", "place", "words"])
 
         def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary, start = shared.value
-            own = Network.__new__(Network)
-            own.embedding, own.words, own.rest = start.embedding.copy(), start.words.copy(), [w.copy() for w in start.rest]
-            learner = Learner(own, vocabulary, seed)
+            copy, learner = None, None
             for batch in batches:
-                for _, texts in parts(batch.column(0)):
-                    hashes, begin = word_hashes(texts)
-                    numbers = vocabulary.number(hashes)
-                    learner.learn(windows(numbers, begin, len(vocabulary.classes)), numbers)
-            for i, (new, old) in enumerate(zip(own.weights, start.weights)):
-                for at in range(0, new.size, CHUNK):
-                    change = new.ravel()[at:at + CHUNK] - old.ravel()[at:at + CHUNK]
-                    if change.any():
-                        yield pa.RecordBatch.from_arrays([pa.array([i << 40 | at]), pa.array([change.tobytes()])], ["place", "change"])
-
-        place = F.pmod(F.xxhash64(F.lit(seed), body), F.lit(16))
-        some = docs.select(body.alias("text")).where(body.isNotNull() & (place >= first) & (place < end)).coalesce(copies)
+                of_rows, words = batch.column("copy").to_numpy(), batch.column("words")
+                firsts = np.flatnonzero(np.diff(of_rows, prepend=-1)).tolist()
+                for i, j in zip(firsts, [*firsts[1:], len(of_rows)]):
+                    if of_rows[i] != copy:
+                        if learner:
+                            yield from _changes(learner.network, start)
+                        copy, learner = of_rows[i], Learner(start.copy(), vocabulary)
+                    learner.learn(np.frombuffer(b"".join(words.slice(i, j - i).to_pylist()), np.int32))
+            if learner:
+                yield from _changes(learner.network, start)
+
+        some = (docs.select(place.alias("place"), body.alias("text")).where(F.col("text").isNotNull() & F.pmod("place", F.lit(16)).between(first, end - 1))
+                .mapInArrow(numbered, "copy long, place long, words binary").repartitionById(copies, F.col("copy").cast("int")).sortWithinPartitions("copy", "place"))
         changes = stored(map_groups(some.mapInArrow(trained, "place long, change binary"), "place", _averaged, "place long, change binary"), "weight-changes")
         for row in changes.toLocalIterator():
-            change, at = np.frombuffer(row.change, np.float32), row.place & (1 << 40) - 1
+            change, at = np.frombuffer(row.change, np.float16), row.place & (1 << 40) - 1
             network.weights[row.place >> 40].reshape(-1)[at:at + len(change)] += change
         shared.unpersist()
     return vocabulary, network
 
 
+def _changes(new: Network, old: Network) -> Iterator[pa.RecordBatch]:
+    """What a copy has changed, in pieces with a place each."""
+    for i, (after, before) in enumerate(zip(new.weights, old.weights)):
+        for at in range(0, after.size, CHUNK):
+            change = (after.ravel()[at:at + CHUNK] - before.ravel()[at:at + CHUNK]).astype(np.float16)
+            if change.any():
+                yield pa.RecordBatch.from_arrays([pa.array([i << 40 | at]), pa.array([change.tobytes()])], ["place", "change"])
+
+
 def score(docs: DataFrame, model: tuple[Vocabulary, Network], key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_words``, ``log_likelihood`` (the sum over all words of the
     whole text) and ``per_word`` (its mean).
 
     Null texts and those without words have 0 words, a sum of 0 and no mean.
-    One row per input row; only the two columns are read."""
+    One row per input row, repeated ones too; only the two columns are read.
+    Very long texts are read in pieces, with the same result."""
     source = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     kind = source.schema["key"].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -261,11 +421,11 @@ def score(docs: DataFrame, model: tuple[Vocabulary, Network], key: str = "doc_id
         vocabulary, network = shared.value
         for batch in batches:
             for at, texts in parts(batch.column("text")):
-                hashes, begin = word_hashes(texts)
-                numbers = vocabulary.number(hashes)
-                found = network.log_probabilities(windows(numbers, begin, len(vocabulary.classes)), numbers, vocabulary)
-                sums = np.concatenate([[0], np.cumsum(found)])[begin]
-                yield pa.RecordBatch.from_arrays([batch.column("key").slice(at, len(texts)), pa.array(np.diff(begin)), pa.array(np.diff(sums))], ["key", "n_words", "log_likelihood"])
+                words, sums = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+                for stream, begin in vocabulary.streams(texts):
+                    words += np.diff(np.concatenate([[0], np.cumsum(stream >= 0)])[begin])
+                    sums += np.add.reduceat(network.log_probabilities(stream, vocabulary), begin[:-1])
+                yield pa.RecordBatch.from_arrays([batch.column("key").slice(at, len(texts)), pa.array(words), pa.array(sums)], ["key", "n_words", "log_likelihood"])
 
     scored = source.mapInArrow(run, f"key {kind}, n_words long, log_likelihood double")
     return scored.withColumn("per_word", F.try_divide("log_likelihood", "n_words")).withColumnRenamed("key", key)
