@@ -34,6 +34,8 @@ ROUNDS = ((0, 1), (1, 4), (4, 16))
 SHARE, SHARE_EACH = 1 << 20, 64
 #: Words of one training step at most, and weights that are averaged together.
 STEP, CHUNK = 1 << 14, 1 << 15
+#: Rows that are multiplied at once: so few that BLAS starts no threads for them, as each task has one core.
+BLOCK = 256
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -150,6 +152,16 @@ def _edged(stream: np.ndarray, left: bool, right: bool) -> np.ndarray:
     return stream
 
 
+def _run(stream: np.ndarray, at: int, size: int) -> np.ndarray:
+    """``size`` places of a stream with their context, filled up to whole blocks."""
+    some = _edged(stream[at - SIDE:at + size + SIDE], True, True)
+    return np.concatenate([some, np.full(-len(some) % BLOCK, ~0, np.int32)])
+
+
+def _blocks(rows: np.ndarray) -> np.ndarray:
+    return rows.reshape(-1, BLOCK, rows.shape[1])
+
+
 class Network:
     """Embeddings of the neighbours, weighted by position, a hidden layer, and a vector for each branch of the tree.
 
@@ -175,13 +187,13 @@ class Network:
         summed = np.zeros_like(seen)
         for i, here, there in _neighbours(len(numbers)):
             summed[here] += seen[there] * position[i]
-        return seen, summed, np.tanh(summed @ inner + bias)
+        return seen, summed, np.tanh((_blocks(summed) @ inner).reshape(-1, WIDTH) + bias)
 
     def log_probabilities(self, stream: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
         """Of each word of a stream between its neighbours; 0 where a place is only context."""
         found = np.zeros(len(stream))
         for at in range(SIDE, len(stream) - SIDE, STEP):
-            run = _edged(stream[at - SIDE:at + STEP + SIDE], True, True)
+            run = _run(stream, at, STEP)
             hidden = self.hidden(np.maximum(run, ~run))[2]
             rows = np.argsort(run)[np.count_nonzero(run < 0):]
             some = vocabulary.parts[run[rows]]
@@ -223,7 +235,7 @@ def choices(vocabulary: Vocabulary, vectors: np.ndarray, numbers: np.ndarray, hi
         nodes = nodes[rows]
         starts = np.flatnonzero(np.concatenate([[True], nodes[1:] != nodes[:-1]]))
         sizes = np.diff(starts, append=len(nodes))
-        height = min(max(len(nodes) // len(starts), 4), 256)
+        height = min(max(len(nodes) // len(starts), 4), BLOCK)
         blocks = -(-sizes // height)
         place = np.arange(len(nodes)) + np.repeat((np.cumsum(blocks) - blocks) * height - starts, sizes)
         of_block = np.repeat(nodes[starts], blocks)
@@ -234,11 +246,11 @@ def choices(vocabulary: Vocabulary, vectors: np.ndarray, numbers: np.ndarray, hi
         # Within these limits no power overflows, and no sum of powers vanishes.
         np.clip(scores, -40, 40, out=scores)
         scores += vocabulary.shares[of_block][:, None]
-        scores = scores.reshape(-1, BRANCHES)
         branches = level_branches[numbers[rows]]
-        chosen = scores[place, branches]
+        chosen = scores.reshape(-1, BRANCHES)[place, branches]
         powers = np.exp(scores, out=scores)
-        yield Choice(rows, place, branches, of_block, held, own, chosen, powers, powers @ np.ones(BRANCHES, np.float32))
+        sums = (powers @ np.ones(BRANCHES, np.float32)).ravel()
+        yield Choice(rows, place, branches, of_block, held, own, chosen, powers.reshape(-1, BRANCHES), sums)
 
 
 def _sums(rows: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -267,7 +279,7 @@ class Learner:
         at = SIDE
         while at < len(stream) - SIDE:
             size = min(STEP, 256 + self.learned // 16)
-            self._step(_edged(stream[at - SIDE:at + size + SIDE], True, True))
+            self._step(_run(stream, at, size))
             at += size
             self.learned += size
 
@@ -281,7 +293,8 @@ class Learner:
             # Rows that only fill a block up have no error.
             scale = np.zeros(len(choice.sums), np.float32)
             scale[choice.place] = 1 / choice.sums[choice.place]
-            error = choice.powers * scale[:, None]
+            error = choice.powers
+            error *= scale[:, None]
             error[choice.place, choice.branches] -= 1
             error = error.reshape(len(choice.nodes), -1, BRANCHES)
             to_rows[choice.rows] += (error @ choice.vectors).reshape(-1, WIDTH).take(choice.place, 0)
@@ -290,12 +303,12 @@ class Learner:
         back = np.zeros_like(hidden)
         back[rows] = to_rows
         back *= 1 - hidden * hidden
-        to_sum = back @ inner.T
+        to_sum = (_blocks(back) @ inner.T).reshape(-1, WIDTH)
         to_seen, to_position = np.zeros_like(seen), np.zeros_like(position)
         for i, here, there in _neighbours(len(run)):
             to_seen[there] += to_sum[here] * position[i]
             to_position[i] = np.einsum("nw,nw->w", to_sum[here], seen[there])
-        return of_nodes, to_seen, [to_position, summed.T @ back, back.sum(0)]
+        return of_nodes, to_seen, [to_position, (_blocks(summed).transpose(0, 2, 1) @ _blocks(back)).sum(0), back.sum(0)]
 
     def _step(self, run: np.ndarray) -> None:
         if (run < 0).all():
@@ -303,14 +316,16 @@ class Learner:
         of_nodes, to_seen, rest = self.gradients(run)
         for nodes, change in of_nodes:
             self.branch_squares[nodes] += np.einsum("nbw,nbw->nb", change, change) / WIDTH
-            self.network.weights[1][nodes] -= 0.1 * change / np.sqrt(self.branch_squares[nodes])[:, :, None]
+            change *= (0.1 / np.sqrt(self.branch_squares[nodes]))[:, :, None]
+            self.network.weights[1][nodes] -= change
         # The steps of every neighbour, added up.
         near = np.maximum(run, ~run)
         order = np.argsort(near)
         firsts = np.flatnonzero(np.diff(near[order], prepend=-1))
         words, change = near[order][firsts], _sums(to_seen.take(order, 0), firsts)
         self.squares[words] += np.einsum("nw,nw->n", change, change) / WIDTH
-        self.network.weights[0][words] -= 0.05 * change / np.sqrt(self.squares[words])[:, None]
+        change *= (0.05 / np.sqrt(self.squares[words]))[:, None]
+        self.network.weights[0][words] -= change
         self.adam.step([step / np.float32(np.count_nonzero(run >= 0)) for step in rest])
 
 

@@ -78,8 +78,9 @@ def test_gradients_equal_small_differences(model):
     vocabulary, network = model
     learner = likelihood.Learner(network.copy(), vocabulary)
     stream, _ = next(vocabulary.streams([" ".join(random.Random(3).choices(NAMES, k=40))]))
-    of_nodes, to_seen, rest = learner.gradients(stream)
-    near = np.maximum(stream, ~stream)
+    run = likelihood._run(stream, likelihood.SIDE, len(stream))
+    of_nodes, to_seen, rest = learner.gradients(run)
+    near = np.maximum(run, ~run)
     embedding, vectors = np.zeros_like(network.weights[0]), np.zeros_like(network.weights[1])
     np.add.at(embedding, near, to_seen)
     for nodes, change in of_nodes:
