@@ -1,8 +1,10 @@
 """Generic operators: closure, trends, buckets, nested arrays, store and merges."""
 
 import datetime as dt
+import random
 import tempfile
 from collections import deque
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from currant.operators.graph import transitive_closure
 from currant.operators.merge import JobFailed, conflicting_keys, fail_if_any, upsert_last
 from currant.operators.nested import zip_explode
 from currant.operators.trends import cumulative_share, running_counts
+from currant.session import checkpoint_root
 from currant.sources.store import Warehouse
 
 
@@ -43,6 +46,28 @@ def test_closure_with_cycles_matches_bfs(spark):
     assert got == bfs_closure([e for e in edges if e[0] != e[1]])
 
 
+def test_closure_of_a_long_chain_and_of_no_edges(spark):
+    edges = [(f"n{i}", f"n{i + 1}") for i in range(10)]
+    got = {(r.src, r.dst): r.steps for r in transitive_closure(spark.createDataFrame(edges, "src string, dst string")).collect()}
+    assert got == bfs_closure(edges)
+    assert transitive_closure(spark.createDataFrame([], "src long, dst long")).count() == 0
+    assert transitive_closure(spark.createDataFrame(edges, "src string, dst string"), max_rounds=2).count() == 10 + 9
+
+
+def test_closure_writes_little_for_many_pairs(spark):
+    draw = random.Random(3)
+    edges = [(i, draw.randrange(1200)) for i in range(1200) for _ in range(5)]
+    edges = [(a, b) for a, b in edges if a != b]
+    root = Path(checkpoint_root(spark))
+    size = lambda: sum(p.stat().st_size for p in root.rglob("*") if p.is_file())
+    before = size()
+    closure = transitive_closure(spark.createDataFrame(edges, "src long, dst long"))
+    written = size() - before
+    expected = bfs_closure(edges)
+    assert {(r.src, r.dst): r.steps for r in closure.toPandas().itertuples()} == expected
+    assert written < 4 * len(expected)
+
+
 def test_prerequisite_closure_matches_bfs(spark, sf001):
     from currant import jobs
     from currant.plans.insights import requirement_edges
