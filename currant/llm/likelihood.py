@@ -10,7 +10,7 @@ side, and what they changed is averaged after each round.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,8 +34,16 @@ ROUNDS = ((0, 1), (1, 4), (4, 16))
 SHARE, SHARE_EACH = 1 << 20, 64
 #: Words of one training step at most, and weights that are averaged together.
 STEP, CHUNK = 1 << 14, 1 << 15
+#: Steps that are scored together: with more words at each node, fewer vectors are read for each word.
+SCORED = 4
 #: Rows that are multiplied at once: so few that BLAS starts no threads for them, as each task has one core.
 BLOCK = 256
+#: Heights of blocks for nodes with fewer rows.
+HEIGHTS = np.array([1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, BLOCK])
+#: Rows and nodes that are treated together: about as many as a core's cache holds.
+PART, NODES = 8 * BLOCK, 64
+#: Positions of the window but for the word itself.
+NEIGHBOURS = [i for i in range(2 * SIDE + 1) if i != SIDE]
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -55,7 +63,11 @@ def _hashed(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, bool, bo
 
     A long text comes alone and in pieces; each begins with the last ``2 * SIDE`` words of the one before."""
     if len(texts) > 1 or len(texts[0]) <= AT_ONCE:
-        yield *word_hashes(texts), False, False
+        # Few texts at a time, so that what is hashed stays in a core's cache.
+        found = [word_hashes(texts[i:i + 64]) for i in range(0, len(texts), 64)]
+        before = np.cumsum([0, *(len(hashes) for hashes, _ in found)])
+        begin = [first[:-1] + words for (_, first), words in zip(found, before)]
+        yield np.concatenate([hashes for hashes, _ in found]), np.concatenate([*begin, before[-1:]]), False, False
         return
     before, last = False, None
     for piece in pieces(texts[0], AT_ONCE):
@@ -94,7 +106,9 @@ class Vocabulary:
         """The number of each hashed word."""
         other = len(self.words) + (hashes & np.uint64(self.others - 1)).astype(np.int64)
         if len(self.words):
-            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+            # Searching in ascending order is several times as fast.
+            order, at = np.argsort(hashes), np.empty(len(hashes), np.int64)
+            at[order] = np.minimum(np.searchsorted(self.words, hashes[order]), len(self.words) - 1)
             other = np.where(self.words[at] == hashes, at, other)
         return self.numbers[other]
 
@@ -181,41 +195,45 @@ class Network:
         return other
 
     def hidden(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """What is seen at every place, its weighted sum around each place, and the hidden layer there."""
+        """What is seen at every place and ``SIDE`` more on both ends, its weighted sum around each place, and the hidden layer there."""
         embedding, _, position, inner, bias = self.weights
-        seen = embedding.take(numbers, 0)
-        summed = np.zeros_like(seen)
-        for i, here, there in _neighbours(len(numbers)):
-            summed[here] += seen[there] * position[i]
-        return seen, summed, np.tanh((_blocks(summed) @ inner).reshape(-1, WIDTH) + bias)
+        seen = np.zeros((len(numbers) + 2 * SIDE, WIDTH), np.float32)
+        seen[SIDE:-SIDE] = embedding.take(numbers, 0)
+        summed, hidden = np.empty((2, len(numbers), WIDTH), np.float32)
+        for at in range(0, len(numbers), PART):
+            some = summed[at:at + PART]
+            np.multiply(seen[at:at + len(some)], position[0], out=some)
+            for i in NEIGHBOURS[1:]:
+                some += seen[at + i:at + i + len(some)] * position[i]
+            inside = (_blocks(some) @ inner).reshape(-1, WIDTH)
+            inside += bias
+            np.tanh(inside, out=hidden[at:at + PART])
+        return seen, summed, hidden
 
     def log_probabilities(self, stream: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
         """Of each word of a stream between its neighbours; 0 where a place is only context."""
         found = np.zeros(len(stream))
-        for at in range(SIDE, len(stream) - SIDE, STEP):
-            run = _run(stream, at, STEP)
+        for at in range(SIDE, len(stream) - SIDE, SCORED * STEP):
+            run = _run(stream, at, SCORED * STEP)
             hidden = self.hidden(np.maximum(run, ~run))[2]
             rows = np.argsort(run)[np.count_nonzero(run < 0):]
             some = vocabulary.parts[run[rows]]
             for choice in choices(vocabulary, self.weights[1], run[rows], hidden.take(rows, 0)):
-                some[choice.rows] += choice.scores - np.log(choice.sums[choice.place])
+                some[choice.rows] += choice.scores - np.log(choice.sums)
             found[at - SIDE + rows] = some
         return found
 
 
-def _neighbours(length: int) -> Iterator[tuple[int, slice, slice]]:
-    """For each position of the window, places and those of their neighbours there."""
-    for i in range(2 * SIDE + 1):
-        if i != SIDE:
-            yield i, slice(max(0, SIDE - i), length + min(0, SIDE - i)), slice(max(0, i - SIDE), length + min(0, i - SIDE))
-
-
 @dataclass
 class Choice:
-    """The branches that some words take at one level, in blocks of rows that stand at one node."""
+    """The branches that some words take at one level.
+
+    Each node has a block of rows, or one node has all blocks, and more may
+    follow unless this is the ``last`` choice there.  What is left of a block
+    repeats the node's last row; ``spare`` tells where."""
 
     rows: np.ndarray
-    place: np.ndarray
+    spare: np.ndarray
     branches: np.ndarray
     nodes: np.ndarray
     hidden: np.ndarray
@@ -223,34 +241,48 @@ class Choice:
     scores: np.ndarray
     powers: np.ndarray
     sums: np.ndarray
+    last: bool
 
 
 def choices(vocabulary: Vocabulary, vectors: np.ndarray, numbers: np.ndarray, hidden: np.ndarray) -> Iterator[Choice]:
-    """The choices at every level for words in ascending order."""
+    """The choices at every level for words in ascending order; all those at one node come together."""
     for level_nodes, level_branches in zip(vocabulary.nodes, vocabulary.branches):
-        nodes = level_nodes[numbers]
-        rows = np.flatnonzero(nodes >= 0)
-        if not len(rows):
+        nodes = level_nodes.take(numbers)
+        firsts = np.flatnonzero(np.concatenate([[True], nodes[1:] != nodes[:-1]])[:len(nodes)])
+        sizes = np.diff(firsts, append=len(nodes))[nodes[firsts] >= 0]
+        firsts = firsts[nodes[firsts] >= 0]
+        if not len(firsts):
             return
-        nodes = nodes[rows]
-        starts = np.flatnonzero(np.concatenate([[True], nodes[1:] != nodes[:-1]]))
-        sizes = np.diff(starts, append=len(nodes))
-        height = min(max(len(nodes) // len(starts), 4), BLOCK)
-        blocks = -(-sizes // height)
-        place = np.arange(len(nodes)) + np.repeat((np.cumsum(blocks) - blocks) * height - starts, sizes)
-        of_block = np.repeat(nodes[starts], blocks)
-        held = np.zeros((len(of_block) * height, WIDTH), np.float32)
-        held[place] = hidden.take(rows, 0)
-        held, own = held.reshape(-1, height, WIDTH), vectors[of_block]
-        scores = held @ own.transpose(0, 2, 1)
-        # Within these limits no power overflows, and no sum of powers vanishes.
-        np.clip(scores, -40, 40, out=scores)
-        scores += vocabulary.shares[of_block][:, None]
-        branches = level_branches[numbers[rows]]
-        chosen = scores.reshape(-1, BRANCHES)[place, branches]
-        powers = np.exp(scores, out=scores)
-        sums = (powers @ np.ones(BRANCHES, np.float32)).ravel()
-        yield Choice(rows, place, branches, of_block, held, own, chosen, powers.reshape(-1, BRANCHES), sums)
+        level = level_branches.take(numbers)
+        for some, height, at, last in _alike(sizes):
+            first, size = firsts[some, None], sizes[some, None]
+            rows = (first + np.minimum(at, size - 1)).reshape(-1, height)
+            of_block = nodes[first[:, 0]]
+            held, own, branches = hidden.take(rows, 0), vectors[of_block], level.take(rows)
+            scores = held @ own.transpose(0, 2, 1)
+            # Within these limits no power overflows, and no sum of powers vanishes.
+            np.clip(scores, -40, 40, out=scores)
+            scores += vocabulary.shares[of_block][:, None]
+            chosen = scores.reshape(-1).take(np.arange(0, scores.size, BRANCHES).reshape(rows.shape) + branches)
+            powers = np.exp(scores, out=scores)
+            yield Choice(rows, (at >= size).reshape(rows.shape), branches, of_block, held, own, chosen, powers, powers @ np.ones(BRANCHES, np.float32), last)
+
+
+def _alike(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray, bool]]:
+    """Nodes with about equally many rows, the height of their blocks, which of each one's rows to take, and whether these are the last."""
+    kinds = np.searchsorted(HEIGHTS, sizes)
+    order = np.argsort(kinds, kind="stable")
+    ends = np.searchsorted(kinds[order], np.arange(len(HEIGHTS)), "right").tolist()
+    for height, start, end in zip(HEIGHTS.tolist(), [0, *ends], ends):
+        together = min(NODES, PART // height)
+        for at in range(start, end, together):
+            yield order[at:min(at + together, end)], height, np.arange(height), True
+    for node in order[ends[-1]:]:
+        size = int(sizes[node])
+        height = -(-size // -(-size // BLOCK))
+        for at in range(0, size, PART // BLOCK * height):
+            stop = min(at + PART // BLOCK * height, -(-size // height) * height)
+            yield np.array([node]), height, np.arange(at, stop), stop >= size
 
 
 def _sums(rows: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -283,41 +315,53 @@ class Learner:
             at += size
             self.learned += size
 
-    def gradients(self, run: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, list[np.ndarray]]:
-        """Of the summed negative log-probability: nodes with the steps of their vectors, every place's embedding, and the other weights."""
+    def gradients(self, run: np.ndarray, use: Callable[[tuple[np.ndarray, np.ndarray]], None] | None = None) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, list[np.ndarray]]:
+        """Of the summed negative log-probability: nodes with the steps of their vectors, every place's embedding, and the other weights.
+
+        ``use`` takes the nodes' steps one by one instead; no node comes twice, or is read again."""
         embedding, vectors, position, inner, _ = self.network.weights
         seen, summed, hidden = self.network.hidden(np.maximum(run, ~run))
         rows = np.argsort(run)[np.count_nonzero(run < 0):]
-        to_rows, of_nodes = np.zeros((len(rows), WIDTH), np.float32), []
+        to_rows, of_nodes, held = np.zeros((len(rows), WIDTH), np.float32), [], 0
         for choice in choices(self.vocabulary, vectors, run[rows], hidden.take(rows, 0)):
-            # Rows that only fill a block up have no error.
-            scale = np.zeros(len(choice.sums), np.float32)
-            scale[choice.place] = 1 / choice.sums[choice.place]
             error = choice.powers
-            error *= scale[:, None]
-            error[choice.place, choice.branches] -= 1
-            error = error.reshape(len(choice.nodes), -1, BRANCHES)
-            to_rows[choice.rows] += (error @ choice.vectors).reshape(-1, WIDTH).take(choice.place, 0)
-            firsts = np.flatnonzero(np.diff(choice.nodes, prepend=-1))
-            of_nodes.append((choice.nodes[firsts], _sums(error.transpose(0, 2, 1) @ choice.hidden, firsts)))
+            error *= (1 / choice.sums)[:, :, None]
+            error.reshape(-1)[np.arange(0, error.size, BRANCHES) + choice.branches.ravel()] -= 1
+            to_rows[choice.rows] += error @ choice.vectors
+            error[choice.spare] = 0
+            change = error.transpose(0, 2, 1) @ choice.hidden
+            if len(change) > len(choice.nodes):
+                change = change.sum(0, keepdims=True)
+            change += held
+            held = 0 if choice.last else change
+            if choice.last:
+                (use or of_nodes.append)((choice.nodes, change))
         back = np.zeros_like(hidden)
         back[rows] = to_rows
-        back *= 1 - hidden * hidden
-        to_sum = (_blocks(back) @ inner.T).reshape(-1, WIDTH)
-        to_seen, to_position = np.zeros_like(seen), np.zeros_like(position)
-        for i, here, there in _neighbours(len(run)):
-            to_seen[there] += to_sum[here] * position[i]
-            to_position[i] = np.einsum("nw,nw->w", to_sum[here], seen[there])
-        return of_nodes, to_seen, [to_position, (_blocks(summed).transpose(0, 2, 1) @ _blocks(back)).sum(0), back.sum(0)]
+        to_seen, to_position, to_inner = np.zeros_like(seen), np.zeros_like(position), np.zeros_like(inner)
+        for at in range(0, len(run), PART):
+            some, here = back[at:at + PART], hidden[at:at + PART]
+            some *= 1 - here * here
+            to_inner += (_blocks(summed[at:at + PART]).transpose(0, 2, 1) @ _blocks(some)).sum(0)
+            to_sum = (_blocks(some) @ inner.T).reshape(-1, WIDTH)
+            for i in NEIGHBOURS:
+                there = slice(at + i, at + i + len(some))
+                to_seen[there] += to_sum * position[i]
+                to_position[i] += np.einsum("nw,nw->w", to_sum, seen[there])
+        return of_nodes, to_seen[SIDE:-SIDE], [to_position, to_inner, back.sum(0)]
+
+    def _move(self, step: tuple[np.ndarray, np.ndarray]) -> None:
+        """Change the vectors of some nodes."""
+        nodes, change = step
+        squares = self.branch_squares[nodes] + change * change @ np.full(WIDTH, 1 / WIDTH, np.float32)
+        self.branch_squares[nodes] = squares
+        change *= (0.1 / np.sqrt(squares))[:, :, None]
+        self.network.weights[1][nodes] -= change
 
     def _step(self, run: np.ndarray) -> None:
         if (run < 0).all():
             return
-        of_nodes, to_seen, rest = self.gradients(run)
-        for nodes, change in of_nodes:
-            self.branch_squares[nodes] += np.einsum("nbw,nbw->nb", change, change) / WIDTH
-            change *= (0.1 / np.sqrt(self.branch_squares[nodes]))[:, :, None]
-            self.network.weights[1][nodes] -= change
+        _, to_seen, rest = self.gradients(run, self._move)
         # The steps of every neighbour, added up.
         near = np.maximum(run, ~run)
         order = np.argsort(near)

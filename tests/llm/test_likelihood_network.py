@@ -94,3 +94,29 @@ def test_gradients_equal_small_differences(model):
                 sums.append(-moved.log_probabilities(stream, vocabulary).sum())
             if i != 2 or at // likelihood.WIDTH != likelihood.SIDE:
                 assert gradient.ravel()[at] == pytest.approx((sums[0] - sums[1]) / 0.02, rel=0.03, abs=0.02)
+
+
+def test_few_rows_are_added_to_fill_blocks_up(model):
+    """However unequal the nodes are: most words here stand at one, the others at many."""
+    vocabulary, network = model
+    numbers = np.sort(np.concatenate([np.full(5000, vocabulary.number(word_hashes(["w280"])[0])[0]), np.arange(294)]))
+    hidden = np.zeros((len(numbers), likelihood.WIDTH), np.float32)
+    blocks = sum(np.prod(choice.hidden.shape[:2]) for choice in likelihood.choices(vocabulary, network.weights[1], numbers, hidden))
+    assert blocks < 1.1 * np.count_nonzero(vocabulary.nodes[:, numbers] >= 0)
+
+
+def test_gradients_of_a_node_with_many_words_are_whole(model):
+    """One step over so many words that the root's come in several parts."""
+    vocabulary, network = model
+    stream, _ = next(vocabulary.streams([" ".join(random.Random(4).choices(NAMES, k=5000))]))
+    run = likelihood._run(stream, likelihood.SIDE, len(stream))
+    of_nodes, _, _ = likelihood.Learner(network.copy(), vocabulary).gradients(run)
+    touched = np.concatenate([nodes for nodes, _ in of_nodes])
+    assert len(np.unique(touched)) == len(touched)
+    root = vocabulary.nodes[0, 0]
+    change = next(change[list(nodes).index(root)] for nodes, change in of_nodes if root in nodes)
+    hidden = network.hidden(np.maximum(run, ~run))[2][run >= 0]
+    scores = hidden @ network.weights[1][root].T + vocabulary.shares[root]
+    error = np.exp(scores) / np.exp(scores).sum(1, keepdims=True)
+    error[np.arange(len(error)), vocabulary.branches[0, run[run >= 0]]] -= 1
+    assert np.allclose(change, error.T @ hidden, atol=0.01)
